@@ -1,0 +1,570 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+Each constant is a standalone query over the raw line tables registered as
+views named ``console_lines``, ``metric_lines`` and ``population_lines``. The
+tests run it next to the Spark job and compare the rows. The SQL is written
+for clarity, not speed: it deduplicates whole tables first and parses with
+RE2 regexes.
+"""
+
+from __future__ import annotations
+
+# --- shared fragments -------------------------------------------------------------
+
+_MEAS = (r"(?s)^(\S+)\s+(\S+)\s+\[([^\]\s]*)\]\s+(\S+)\s+"
+         r"<MEASUREMENT-(\d+)>\s+<STEP-(\d+)>\s+\[(.+)\]")
+_PAIR = r"\{(\w+),([-.0-9]+)\}"
+_DECIMAL = r"-?(\d+\.?\d*|\.\d+)"
+
+ANY_DEPTH = "path LIKE '/data/evo/logs/%' AND path LIKE '%/console.log'"
+FIXED_DEPTH = r"regexp_full_match(path, '/data/evo/logs/[^/]+/[^/]+/[^/]+/console\.log')"
+WITH_ROTATED = (r"path LIKE '/data/evo/logs/%' AND "
+                r"regexp_full_match(string_split(path, '/')[-1], 'console\.log(\.\d+)?')")
+
+
+def metric(name: str) -> str:
+    """SQL for the value of the last ``{name,number}`` pair of an entry's payload."""
+    return (f"CAST(regexp_extract_all(payload, '\\{{{name},([-.0-9]+)\\}}', 1)[-1] AS DOUBLE)")
+
+
+def entries_ctes(files: str = ANY_DEPTH, p: str = "") -> str:
+    """CTEs ``<p>cand`` (parsed measurement lines, copies removed) and ``<p>ent`` (accepted)."""
+    return f"""
+{p}src AS (SELECT DISTINCT path, line_no, line FROM console_lines WHERE {files}),
+{p}g AS (
+  SELECT path, line_no, line,
+         regexp_extract(line, '{_MEAS}', ['d', 't', 'lvl', 'origin', 'tick', 'step', 'payload']) AS m
+  FROM {p}src WHERE regexp_matches(line, '{_MEAS}')),
+{p}cand AS (
+  SELECT path, line_no, line,
+         split_part(substr(path, 16), '/', 1) AS series,
+         string_split(path, '/')[-3] AS experiment,
+         string_split(path, '/')[-2] AS node,
+         m.origin AS origin, m.d || ' ' || m.t AS clock_text,
+         CAST(m.tick AS BIGINT) AS tick, CAST(m.step AS BIGINT) AS step, m.payload AS payload,
+         coalesce(list_bool_or(list_transform(regexp_extract_all(m.payload, '{_PAIR}', 2),
+                  lambda x: NOT regexp_full_match(x, '{_DECIMAL}'))), false) AS bad
+  FROM {p}g),
+{p}ent AS (SELECT * FROM {p}cand WHERE NOT bad)
+"""
+
+
+def entries_cte(files: str = ANY_DEPTH) -> str:
+    """A WITH clause defining ``cand`` and ``ent`` for the chosen files."""
+    return "WITH " + entries_ctes(files)
+
+
+def _m_of_t(files: str = ANY_DEPTH) -> str:
+    return entries_cte(files) + f""",
+bf AS (SELECT series, experiment, tick, {metric('best_fitness')} AS v FROM ent),
+m AS (SELECT series, experiment, tick, max(v) AS value FROM bf WHERE v IS NOT NULL
+      GROUP BY series, experiment, tick)
+"""
+
+
+# --- console logs -----------------------------------------------------------------
+
+BEST_FITNESS_CHART = _m_of_t() + """
+SELECT series, tick, avg(value) AS value FROM m GROUP BY series, tick ORDER BY series, tick
+"""
+
+ROTATED_LOGS_BEST_FITNESS_CURVE = _m_of_t(WITH_ROTATED) + """
+SELECT series, tick, avg(value) AS value FROM m GROUP BY series, tick ORDER BY series, tick
+"""
+
+BEST_FITNESS_POOLED_CHART = entries_cte(FIXED_DEPTH) + f"""
+SELECT series, tick, max(v) AS value
+FROM (SELECT series, tick, {metric('best_fitness')} AS v FROM ent) WHERE v IS NOT NULL
+GROUP BY series, tick ORDER BY series, tick
+"""
+
+ENERGY_POOLED_CHART = entries_cte(FIXED_DEPTH) + f"""
+SELECT series, tick, avg(v) AS value
+FROM (SELECT series, tick, {metric('total_energy')} AS v FROM ent) WHERE v IS NOT NULL
+GROUP BY series, tick ORDER BY series, tick
+"""
+
+ENERGY_CURVE = entries_cte(FIXED_DEPTH) + f"""
+SELECT series, tick, avg(e) AS value FROM (
+  SELECT series, experiment, tick, avg(v) AS e
+  FROM (SELECT series, experiment, tick, {metric('total_energy')} AS v FROM ent) WHERE v IS NOT NULL
+  GROUP BY series, experiment, tick)
+GROUP BY series, tick ORDER BY series, tick
+"""
+
+CHART_SERIES = _m_of_t() + """
+, curve AS (SELECT series, tick, avg(value) AS value FROM m GROUP BY series, tick)
+SELECT series, list(tick ORDER BY tick) AS xs, list(value ORDER BY tick) AS ys
+FROM curve GROUP BY series ORDER BY series
+"""
+
+def _rates_ctes(p: str = "") -> str:
+    return entries_ctes(FIXED_DEPTH, p) + f"""
+, {p}rp AS (
+  SELECT CAST(series AS BIGINT) AS nodes_count, experiment, node, tick, {metric('reproduction')} AS v
+  FROM {p}ent WHERE regexp_full_match(series, '\\d+'))
+, win AS (SELECT * FROM {p}rp WHERE v IS NOT NULL AND tick > 50 AND tick < 250)
+, rates AS (SELECT nodes_count, experiment, sum(v) / 200.0 AS value, count(DISTINCT tick) AS ticks
+            FROM win GROUP BY nodes_count, experiment)
+"""
+
+
+_RATES = "WITH " + _rates_ctes()
+
+REPRODUCTION_THROUGHPUT_CHART = _RATES + """
+SELECT nodes_count, avg(value) AS value FROM rates GROUP BY nodes_count ORDER BY nodes_count
+"""
+
+EXPERIMENT_THROUGHPUT = _RATES + """
+SELECT nodes_count, experiment, value, ticks FROM rates
+"""
+
+NODE_THROUGHPUT = _RATES + """
+, nodes AS (SELECT nodes_count, experiment, node, sum(v) AS total FROM win
+            GROUP BY nodes_count, experiment, node)
+SELECT nodes_count, experiment, node, total / 200.0 AS value,
+       CASE WHEN sum(total) OVER (PARTITION BY nodes_count, experiment) = 0 THEN NULL
+            ELSE total / sum(total) OVER (PARTITION BY nodes_count, experiment) END AS share
+FROM nodes
+"""
+
+SCALING_EFFICIENCY = _RATES + """
+, tp AS (SELECT nodes_count, avg(value) AS value FROM rates GROUP BY nodes_count)
+, base AS (SELECT nodes_count AS b, value AS vb FROM tp ORDER BY nodes_count LIMIT 1)
+SELECT nodes_count, value AS throughput,
+       CASE WHEN vb <> 0 THEN value / vb END AS speedup,
+       CASE WHEN vb <> 0 THEN value / vb * b / nodes_count END AS efficiency
+FROM tp, base ORDER BY nodes_count
+"""
+
+MEASUREMENT_ENTRIES = entries_cte() + f"""
+SELECT path, line_no, series, experiment, node, tick, step,
+       map_from_entries(list_transform(
+         list_distinct(regexp_extract_all(payload, '{_PAIR}', 1)),
+         lambda k: {{'key': k, 'value': CAST(regexp_extract_all(payload, '\\{{' || k || ',([-.0-9]+)\\}}', 1)[-1] AS DOUBLE)}})) AS metrics
+FROM ent
+"""
+
+CONSOLE_REJECTS = entries_cte() + f"""
+SELECT path, line_no,
+       CASE WHEN bad THEN 'bad_number' ELSE 'missing_best_fitness' END AS reason, line
+FROM cand WHERE bad OR {metric('best_fitness')} IS NULL
+"""
+
+METRIC_SAMPLES = entries_cte() + f"""
+SELECT path, line_no, series, experiment, tick, v AS value
+FROM (SELECT *, {metric('total_energy')} AS v FROM ent) WHERE v IS NOT NULL
+"""
+
+EXPERIMENT_TICK_STATS = entries_cte() + f"""
+SELECT series, experiment, tick, min(v) AS min_value, max(v) AS max_value, avg(v) AS avg_value,
+       sum(v) AS sum_value, count(*) AS entries
+FROM (SELECT *, {metric('best_fitness')} AS v FROM ent) WHERE v IS NOT NULL
+GROUP BY series, experiment, tick
+"""
+
+ISLAND_BEST_FITNESS_CURVES = entries_cte() + f"""
+SELECT series, experiment, node, origin, tick, max(v) AS value, count(*) AS entries
+FROM (SELECT *, {metric('best_fitness')} AS v FROM ent) WHERE v IS NOT NULL
+GROUP BY series, experiment, node, origin, tick
+"""
+
+ENERGY_FITNESS_CORRELATION = entries_cte() + f"""
+, pt AS (SELECT series, experiment, tick, avg({metric('total_energy')}) AS e,
+                max({metric('best_fitness')}) AS m
+         FROM ent GROUP BY series, experiment, tick)
+SELECT series, experiment,
+       count(*) FILTER (WHERE e IS NOT NULL AND m IS NOT NULL) AS pairs,
+       CASE WHEN count(*) FILTER (WHERE e IS NOT NULL AND m IS NOT NULL) >= 2
+             AND var_samp(e) FILTER (WHERE e IS NOT NULL AND m IS NOT NULL) > 0
+             AND var_samp(m) FILTER (WHERE e IS NOT NULL AND m IS NOT NULL) > 0
+            THEN corr(e, m) FILTER (WHERE e IS NOT NULL AND m IS NOT NULL) END AS correlation
+FROM pt GROUP BY series, experiment
+"""
+
+MEASUREMENT_CLOCK_SKEW = entries_cte() + """
+, c AS (SELECT series, experiment, tick, strptime(clock_text, '%Y-%m-%d %H:%M:%S.%g') AS clock FROM ent)
+SELECT series, experiment, tick, count(*) AS entries, min(clock) AS first_clock,
+       max(clock) AS last_clock, date_diff('millisecond', min(clock), max(clock)) AS skew_ms
+FROM c GROUP BY series, experiment, tick
+"""
+
+LONG_RUN_HOURLY_SUMMARY = entries_cte() + f"""
+SELECT series, experiment, CAST(floor((tick - 1) / 3600) AS BIGINT) AS hour, count(*) AS entries,
+       max({metric('best_fitness')}) AS best, avg({metric('total_energy')}) AS mean_energy,
+       coalesce(sum({metric('reproduction')}), 0) AS reproduction
+FROM ent GROUP BY ALL
+"""
+
+EXPERIMENT_SUMMARY = entries_cte() + f"""
+, e AS (SELECT *, {metric('best_fitness')} AS v FROM ent)
+, last AS (SELECT series, experiment, max(tick) AS last_tick FROM e GROUP BY ALL)
+SELECT e.series, e.experiment, count(DISTINCT node) AS nodes,
+       count(DISTINCT (node, origin)) AS islands, count(*) AS entries, min(tick) AS first_tick,
+       max(tick) AS last_tick, count(DISTINCT tick) AS ticks,
+       max(v) FILTER (WHERE tick = last.last_tick) AS final_best, max(v) AS overall_best
+FROM e JOIN last USING (series, experiment) GROUP BY e.series, e.experiment
+"""
+
+TIME_TO_TARGET = _m_of_t() + """
+SELECT series, experiment, min(tick) FILTER (WHERE value >= -500) AS first_tick,
+       arg_min(value, tick) FILTER (WHERE value >= -500) AS best_at_first
+FROM m GROUP BY series, experiment
+"""
+
+RUNNING_BEST_FITNESS_CURVE = _m_of_t() + """
+, b AS (SELECT series, experiment, tick,
+               max(value) OVER (PARTITION BY series, experiment ORDER BY tick) AS bsf FROM m)
+SELECT series, tick, avg(bsf) AS value FROM b GROUP BY series, tick ORDER BY series, tick
+"""
+
+BEST_FITNESS_SPREAD = _m_of_t() + """
+SELECT series, tick, count(*) AS experiments, avg(value) AS mean_value,
+       stddev_samp(value) AS stddev_value, min(value) AS min_value, max(value) AS max_value
+FROM m GROUP BY series, tick
+"""
+
+FITNESS_PLATEAUS = _m_of_t() + """
+, b AS (SELECT series, experiment, tick,
+               max(value) OVER (PARTITION BY series, experiment ORDER BY tick) AS bsf FROM m)
+, f AS (SELECT *, lag(bsf) OVER (PARTITION BY series, experiment ORDER BY tick) AS prev FROM b)
+, imp AS (SELECT *, (prev IS NULL OR bsf > prev) AS improves FROM f)
+, grp AS (SELECT *, sum(CASE WHEN improves THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY series, experiment ORDER BY tick) AS g FROM imp)
+, runs AS (SELECT series, experiment, min(tick) AS start_tick, max(tick) AS end_tick,
+                  count(*) AS ticks, max(bsf) AS level
+           FROM grp WHERE NOT improves GROUP BY series, experiment, g)
+SELECT * FROM runs WHERE end_tick - start_tick + 1 >= 20
+"""
+
+SERIES_COMPARISON = _m_of_t() + ", " + _rates_ctes("fx_") + """
+, curve AS (SELECT series, tick, avg(value) AS value FROM m GROUP BY series, tick)
+, s AS (SELECT series, max(tick) AS last_tick, arg_max(value, tick) AS final_value,
+               max(value) AS best_value FROM curve GROUP BY series)
+, x AS (SELECT series, count(DISTINCT experiment) AS experiments FROM m GROUP BY series)
+, tp AS (SELECT nodes_count, avg(value) AS throughput FROM rates GROUP BY nodes_count)
+SELECT s.series, x.experiments, s.last_tick, s.final_value, s.best_value, tp.throughput
+FROM s JOIN x USING (series)
+LEFT JOIN tp ON regexp_full_match(s.series, '\\d+') AND tp.nodes_count = TRY_CAST(s.series AS BIGINT)
+"""
+
+METRIC_NAME_CATALOG = entries_cte() + f"""
+, pairs AS (
+  SELECT DISTINCT path, line_no, series, experiment, k AS metric,
+         CAST(regexp_extract_all(payload, '\\{{' || k || ',([-.0-9]+)\\}}', 1)[-1] AS DOUBLE) AS value
+  FROM (SELECT *, unnest(list_distinct(regexp_extract_all(payload, '{_PAIR}', 1))) AS k FROM ent))
+SELECT series, metric, count(*) AS entries, count(DISTINCT experiment) AS experiments,
+       min(value) AS min_value, max(value) AS max_value
+FROM pairs GROUP BY series, metric
+"""
+
+# --- metric files -----------------------------------------------------------------
+
+_READINGS = r"""
+WITH src AS (SELECT DISTINCT path, line_no, line FROM metric_lines WHERE path LIKE '/data/evo/results/%'),
+f AS (SELECT path, line_no, line, string_split(line, ',') AS parts FROM src),
+c AS (
+  SELECT path, line_no, line,
+    CASE WHEN len(parts) < 2 THEN 'too_few_fields'
+         WHEN NOT regexp_full_match(trim(parts[1]), '[+-]?\d+') THEN 'bad_timestamp'
+         WHEN NOT regexp_full_match(trim(parts[2]),
+              '[+-]?(((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)|(?i:nan|inf|infinity))') THEN 'bad_value'
+    END AS reason,
+    parts
+  FROM f),
+readings AS (
+  SELECT path, line_no, split_part(substr(path, 19), '/', 1) AS series,
+         string_split(path, '/')[-5] AS experiment, string_split(path, '/')[-4] AS host,
+         string_split(path, '/')[-3] AS node, string_split(path, '/')[-2] AS population,
+         string_split(path, '/')[-1] AS metric,
+         CAST(trim(parts[1]) AS BIGINT) AS timestamp, CAST(trim(parts[2]) AS DOUBLE) AS value
+  FROM c WHERE reason IS NULL),
+latest AS (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY path, timestamp ORDER BY line_no DESC) = 1),
+secs AS (SELECT *, timestamp - min(timestamp) OVER (PARTITION BY path) AS second FROM latest)
+"""
+
+METRIC_READINGS = _READINGS + """
+SELECT path, line_no, series, experiment, host, node, population, metric, timestamp, value FROM readings
+"""
+
+METRIC_REJECTS = _READINGS + """
+SELECT path, line_no, reason, line FROM c WHERE reason IS NOT NULL
+"""
+
+METRIC_READINGS_UPSERT = _READINGS + """
+SELECT path, timestamp, value, line_no FROM latest
+"""
+
+METRIC_FILE_SECONDS = _READINGS + """
+SELECT path, series, experiment, population, metric, second, value FROM secs
+"""
+
+_EXACT = r"regexp_full_match(path, '/data/evo/results/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+/{metric}')"
+
+MIN_FITNESS_CHART = _READINGS + f"""
+, kept AS (SELECT * FROM secs WHERE {_EXACT.format(metric='fitness')} AND value > -10000 AND NOT isnan(value))
+SELECT series, second AS tick, avg(mn) AS value
+FROM (SELECT series, experiment, second, min(value) AS mn FROM kept GROUP BY ALL)
+GROUP BY series, second ORDER BY series, tick
+"""
+
+_PANEL = _READINGS + f"""
+, a AS (SELECT * FROM secs WHERE {_EXACT.format(metric='agents_count')} AND isfinite(value))
+, pe AS (SELECT series, experiment, second, min(value) AS mn, max(value) AS mx, avg(value) AS av,
+                sum(value) AS tot FROM a GROUP BY ALL)
+, panel AS (SELECT series, second AS tick,
+                   CAST(trunc(round(avg(mn), 9)) AS BIGINT) AS min_agents,
+                   CAST(trunc(round(avg(mx), 9)) AS BIGINT) AS max_agents,
+                   CAST(trunc(round(avg(av), 9)) AS BIGINT) AS avg_agents,
+                   CAST(trunc(round(avg(tot), 9)) AS BIGINT) AS total_agents
+            FROM pe GROUP BY series, second)
+"""
+
+AGENTS_COUNT_PANEL = _PANEL + "SELECT * FROM panel ORDER BY series, tick\n"
+AGENTS_COUNT_MIN = _PANEL + "SELECT series, tick, min_agents AS value FROM panel ORDER BY series, tick\n"
+AGENTS_COUNT_MAX = _PANEL + "SELECT series, tick, max_agents AS value FROM panel ORDER BY series, tick\n"
+AGENTS_COUNT_AVG = _PANEL + "SELECT series, tick, avg_agents AS value FROM panel ORDER BY series, tick\n"
+AGENTS_COUNT_TOTAL = _PANEL + "SELECT series, tick, total_agents AS value FROM panel ORDER BY series, tick\n"
+
+EMPTY_POPULATIONS_CHART = _READINGS + f"""
+, a AS (SELECT * FROM secs WHERE {_EXACT.format(metric='agents_count')})
+, pe AS (SELECT series, experiment, second,
+                count(*) FILTER (WHERE value < 10 AND NOT isnan(value)) AS n FROM a GROUP BY ALL)
+SELECT series, second AS tick, CAST(trunc(round(avg(n), 9)) AS BIGINT) AS value
+FROM pe GROUP BY series, second ORDER BY series, tick
+"""
+
+POPULATION_EXTINCTIONS = _READINGS + """
+, a AS (SELECT * FROM secs WHERE metric = 'agents_count')
+, z AS (SELECT path, series, experiment, population, min(second) FILTER (WHERE value = 0) AS first_zero,
+               count(*) AS seconds FROM a GROUP BY ALL)
+SELECT path, series, experiment, population, first_zero,
+       CASE WHEN first_zero IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM a WHERE a.path = z.path AND a.second > z.first_zero
+                         AND NOT isnan(a.value) AND a.value > 0) END AS recovered,
+       seconds
+FROM z
+"""
+
+FITNESS_AGENTS_ALIGNMENT = _READINGS + """
+, fs AS (SELECT regexp_replace(path, '/[^/]*$', '') AS folder, second, value FROM secs WHERE metric = 'fitness')
+, ag AS (SELECT regexp_replace(path, '/[^/]*$', '') AS folder, second, value FROM secs WHERE metric = 'agents_count')
+SELECT coalesce(fs.folder, ag.folder) AS folder, coalesce(fs.second, ag.second) AS second,
+       fs.value AS fitness, ag.value AS agents_count
+FROM fs FULL OUTER JOIN ag ON fs.folder = ag.folder AND fs.second = ag.second
+"""
+
+FINAL_POPULATION_FITNESS = _READINGS + """
+, k AS (SELECT * FROM secs WHERE metric = 'fitness' AND value > -10000 AND NOT isnan(value))
+SELECT path, series, experiment, population, max(second) AS last_second,
+       arg_max(value, second) AS last_value, min(value) AS min_value, count(*) AS kept
+FROM k GROUP BY ALL
+"""
+
+METRIC_FILE_COVERAGE = _READINGS + """
+, v AS (SELECT path, line_no, CAST(trim(parts[1]) AS BIGINT) AS ts FROM c WHERE reason IS NULL)
+, per_ts AS (SELECT path, ts, count(*) AS n FROM v GROUP BY ALL)
+, t AS (SELECT path, sum(n - 1) AS corrected, min(ts) AS first_ts, max(ts) AS last_ts,
+               count(*) AS distinct_ts FROM per_ts GROUP BY path)
+, o AS (SELECT path, count(*) FILTER (WHERE ts < prev) AS unordered
+        FROM (SELECT path, ts, lag(ts) OVER (PARTITION BY path ORDER BY line_no) AS prev FROM v)
+        GROUP BY path)
+, r AS (SELECT path, count(*) AS rows, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+        FROM c GROUP BY path)
+SELECT r.path, rows, rejected, CAST(coalesce(corrected, 0) AS BIGINT) AS corrected, first_ts, last_ts,
+       coalesce(distinct_ts, 0) AS distinct_ts, last_ts - first_ts + 1 - distinct_ts AS gaps,
+       coalesce(unordered, 0) AS unordered
+FROM r LEFT JOIN t USING (path) LEFT JOIN o USING (path)
+"""
+
+# --- population monitor logs ------------------------------------------------------
+
+_POP = r"(?s)^\d{4}-\d{2}-\d{2}\s+(\d{2}):(\d{2}):(\d{2})\.\d{3}\s+\[\w+\]\s+<\d+\.(\d+)\.\d+>\s+\[(.*)\]"
+_COUNTER = r"\{(\w+),([0-9]+)\}"
+
+_POINTS = f"""
+WITH src AS (SELECT DISTINCT path, line_no, line FROM population_lines),
+g AS (SELECT path, line_no, regexp_extract(line, '{_POP}', ['h', 'mi', 's', 'pop', 'payload']) AS m
+      FROM src WHERE regexp_matches(line, '{_POP}')),
+e AS (SELECT path, line_no, m.pop AS population,
+             CAST(m.h AS BIGINT) * 3600 + CAST(m.mi AS BIGINT) * 60 + CAST(m.s AS BIGINT) AS epoch,
+             m.payload AS payload FROM g),
+points AS (
+  SELECT path, line_no, population, k AS metric, epoch,
+         CAST(regexp_extract_all(payload, '\\{{' || k || ',([0-9]+)\\}}', 1)[-1] AS DOUBLE) AS value
+  FROM (SELECT *, unnest(list_distinct(regexp_extract_all(payload, '{_COUNTER}', 1))) AS k FROM e))
+"""
+
+POPULATION_POINTS = _POINTS + "SELECT path, line_no, population, metric, epoch, value FROM points\n"
+
+POPULATION_TIMELINES = _POINTS + """
+SELECT path, population, metric, list(epoch ORDER BY line_no) AS xs, list(value ORDER BY line_no) AS ys
+FROM points GROUP BY path, population, metric
+"""
+
+POPULATION_ENERGY_EXPORT = _POINTS + """
+SELECT path, population, line_no, metric, epoch, value FROM points WHERE metric = 'total_energy'
+"""
+
+POPULATION_COUNTER_TOTALS = _POINTS + """
+SELECT path, population, count(DISTINCT line_no) AS lines,
+  coalesce(sum(value) FILTER (WHERE metric = 'reproduction'), 0) AS reproduction,
+  coalesce(sum(value) FILTER (WHERE metric = 'fight'), 0) AS fight,
+  coalesce(sum(value) FILTER (WHERE metric = 'death'), 0) AS death,
+  coalesce(sum(value) FILTER (WHERE metric = 'migration'), 0) AS migration,
+  coalesce(sum(value) FILTER (WHERE metric = 'received_agents'), 0) AS received_agents,
+  coalesce(sum(value) FILTER (WHERE metric = 'node_migration'), 0) AS node_migration
+FROM points GROUP BY path, population
+"""
+
+POPULATION_ENERGY_STATS = _POINTS + """
+SELECT path, population, arg_min(value, line_no) AS first_value, arg_max(value, line_no) AS last_value,
+       min(value) AS min_value, max(value) AS max_value, count(*) AS points,
+       arg_max(value, line_no) - arg_min(value, line_no) AS change
+FROM points WHERE metric = 'total_energy' GROUP BY path, population
+"""
+
+POPULATION_MINUTE_ACTIVITY = _POINTS + """
+SELECT path, population, CAST(epoch // 60 AS BIGINT) AS minute,
+  coalesce(sum(value) FILTER (WHERE metric = 'reproduction'), 0) AS reproduction,
+  coalesce(sum(value) FILTER (WHERE metric = 'fight'), 0) AS fight,
+  coalesce(sum(value) FILTER (WHERE metric = 'death'), 0) AS death
+FROM points WHERE metric IN ('reproduction', 'fight', 'death') GROUP BY ALL
+"""
+
+POPULATION_MIGRATION_BALANCE = _POINTS + """
+, k AS (SELECT split_part(substr(path, 19), '/', 1) AS series, string_split(path, '/')[-3] AS experiment,
+               metric, value FROM points)
+SELECT series, experiment,
+  coalesce(sum(value) FILTER (WHERE metric = 'migration'), 0) AS migrated,
+  coalesce(sum(value) FILTER (WHERE metric = 'node_migration'), 0) AS node_migrated,
+  coalesce(sum(value) FILTER (WHERE metric = 'received_agents'), 0) AS received,
+  coalesce(sum(value) FILTER (WHERE metric = 'received_agents'), 0)
+    - coalesce(sum(value) FILTER (WHERE metric = 'migration'), 0)
+    - coalesce(sum(value) FILTER (WHERE metric = 'node_migration'), 0) AS balance
+FROM k GROUP BY series, experiment
+"""
+
+TIMELINE_MIDNIGHT_WRAPS = _POINTS + """
+, en AS (SELECT DISTINCT path, population, line_no, epoch FROM points)
+, p AS (SELECT *, lag(epoch) OVER (PARTITION BY path, population ORDER BY line_no) AS prev FROM en)
+SELECT path, population, count(*) AS wraps, min(line_no) AS first_wrap_line,
+       arg_min(prev, line_no) AS last_epoch_before
+FROM p WHERE epoch <= prev - 43200 GROUP BY path, population
+"""
+
+LOW_POPULATION_ALERTS = _POINTS + """
+SELECT path, line_no, population, epoch, value FROM points WHERE metric = 'agents_count' AND value < 10
+"""
+
+# --- quality ----------------------------------------------------------------------
+
+_LEVELS = r"""
+WITH src AS (SELECT DISTINCT path, line_no, line FROM console_lines),
+lv AS (SELECT path, line_no, line,
+              nullif(regexp_extract(line, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\s+\[(\w+)\]', 1), '') AS level,
+              strptime(nullif(regexp_extract(line, '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3})', 1), ''),
+                       '%Y-%m-%d %H:%M:%S.%g') AS clock
+       FROM src)
+"""
+
+LOG_FILE_INVENTORY = r"""
+WITH p AS (SELECT path, count(DISTINCT line_no) AS lines FROM console_lines GROUP BY path)
+SELECT path, string_split(path, '/')[-1] AS file_name, split_part(substr(path, 16), '/', 1) AS series,
+       string_split(path, '/')[-3] AS experiment, string_split(path, '/')[-2] AS node,
+       CASE WHEN regexp_full_match(split_part(substr(path, 16), '/', 1), '\d+')
+            THEN CAST(split_part(substr(path, 16), '/', 1) AS BIGINT) END AS nodes_count,
+       CAST(len(string_split(substr(path, 16), '/')) - 2 AS BIGINT) AS depth, lines
+FROM p
+"""
+
+LOG_LEVEL_SUMMARY = _LEVELS + """
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE level = 'info') AS info,
+       count(*) FILTER (WHERE level = 'warning') AS warning,
+       count(*) FILTER (WHERE level = 'error') AS error,
+       count(*) FILTER (WHERE level NOT IN ('info', 'warning', 'error')) AS other_level,
+       count(*) FILTER (WHERE level IS NULL) AS no_level,
+       count(*) FILTER (WHERE contains(line, 'CRASH REPORT')) AS crash_reports
+FROM lv GROUP BY path
+"""
+
+CRASH_SUMMARY = _LEVELS + """
+SELECT split_part(substr(path, 16), '/', 1) AS series, string_split(path, '/')[-3] AS experiment,
+       count(*) FILTER (WHERE level = 'error') AS error_lines,
+       count(*) FILTER (WHERE contains(line, 'CRASH REPORT')) AS crash_reports,
+       min(clock) FILTER (WHERE level = 'error') AS first_error_at
+FROM lv GROUP BY ALL
+"""
+
+LATE_LINES = _LEVELS + """
+, c AS (SELECT path, line_no, clock,
+               max(clock) OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+        FROM lv WHERE clock IS NOT NULL)
+SELECT path, line_no, clock, date_diff('millisecond', clock, latest) AS lag_ms
+FROM c WHERE clock < latest
+"""
+
+REPEATED_ROWS_REPORT = """
+WITH k AS (
+  SELECT 'console_lines' AS table_name, path, line_no FROM console_lines
+  UNION ALL SELECT 'metric_lines', path, line_no FROM metric_lines
+  UNION ALL SELECT 'population_lines', path, line_no FROM population_lines),
+c AS (SELECT table_name, path, line_no, count(*) AS n FROM k GROUP BY ALL HAVING count(*) > 1)
+SELECT table_name, path, count(*) AS repeated_lines, sum(n - 1) AS extra_rows FROM c GROUP BY ALL
+"""
+
+# name -> SQL, for the jobs whose result the SQL states exactly
+BY_JOB: dict[str, str] = {
+    "best_fitness_chart": BEST_FITNESS_CHART,
+    "rotated_logs_best_fitness_curve": ROTATED_LOGS_BEST_FITNESS_CURVE,
+    "best_fitness_pooled_chart": BEST_FITNESS_POOLED_CHART,
+    "energy_pooled_chart": ENERGY_POOLED_CHART,
+    "energy_curve": ENERGY_CURVE,
+    "chart_series": CHART_SERIES,
+    "reproduction_throughput_chart": REPRODUCTION_THROUGHPUT_CHART,
+    "experiment_throughput": EXPERIMENT_THROUGHPUT,
+    "node_throughput": NODE_THROUGHPUT,
+    "scaling_efficiency": SCALING_EFFICIENCY,
+    "measurement_entries": MEASUREMENT_ENTRIES,
+    "console_rejects": CONSOLE_REJECTS,
+    "metric_samples": METRIC_SAMPLES,
+    "experiment_tick_stats": EXPERIMENT_TICK_STATS,
+    "island_best_fitness_curves": ISLAND_BEST_FITNESS_CURVES,
+    "energy_fitness_correlation": ENERGY_FITNESS_CORRELATION,
+    "measurement_clock_skew": MEASUREMENT_CLOCK_SKEW,
+    "long_run_hourly_summary": LONG_RUN_HOURLY_SUMMARY,
+    "experiment_summary": EXPERIMENT_SUMMARY,
+    "time_to_target": TIME_TO_TARGET,
+    "running_best_fitness_curve": RUNNING_BEST_FITNESS_CURVE,
+    "best_fitness_spread": BEST_FITNESS_SPREAD,
+    "fitness_plateaus": FITNESS_PLATEAUS,
+    "metric_name_catalog": METRIC_NAME_CATALOG,
+    "metric_readings": METRIC_READINGS,
+    "metric_rejects": METRIC_REJECTS,
+    "metric_readings_upsert": METRIC_READINGS_UPSERT,
+    "metric_file_seconds": METRIC_FILE_SECONDS,
+    "min_fitness_chart": MIN_FITNESS_CHART,
+    "agents_count_panel": AGENTS_COUNT_PANEL,
+    "agents_count_min": AGENTS_COUNT_MIN,
+    "agents_count_max": AGENTS_COUNT_MAX,
+    "agents_count_avg": AGENTS_COUNT_AVG,
+    "agents_count_total": AGENTS_COUNT_TOTAL,
+    "empty_populations_chart": EMPTY_POPULATIONS_CHART,
+    "population_extinctions": POPULATION_EXTINCTIONS,
+    "fitness_agents_alignment": FITNESS_AGENTS_ALIGNMENT,
+    "final_population_fitness": FINAL_POPULATION_FITNESS,
+    "metric_file_coverage": METRIC_FILE_COVERAGE,
+    "population_points": POPULATION_POINTS,
+    "population_timelines": POPULATION_TIMELINES,
+    "population_energy_export": POPULATION_ENERGY_EXPORT,
+    "population_counter_totals": POPULATION_COUNTER_TOTALS,
+    "population_energy_stats": POPULATION_ENERGY_STATS,
+    "population_minute_activity": POPULATION_MINUTE_ACTIVITY,
+    "population_migration_balance": POPULATION_MIGRATION_BALANCE,
+    "timeline_midnight_wraps": TIMELINE_MIDNIGHT_WRAPS,
+    "log_file_inventory": LOG_FILE_INVENTORY,
+    "log_level_summary": LOG_LEVEL_SUMMARY,
+    "crash_summary": CRASH_SUMMARY,
+    "late_lines": LATE_LINES,
+    "repeated_rows_report": REPEATED_ROWS_REPORT,
+}
