@@ -23,8 +23,11 @@ MONITOR_ROOT = "/data/evo/monitor"
 POINT_COLUMNS = ["path", "line_no", "population", "metric", "epoch", "value"]
 
 
-def monitor_entries(lines: DataFrame) -> DataFrame:
-    """Population entries, copies removed: path, line_no, population, epoch, counters."""
+def monitor_entries(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Population entries: path, line_no, population, epoch, counters.
+
+    With ``distinct`` copies of a line are removed (the last step, after parsing).
+    """
     m = P.POPULATION_LINE
     line = F.col("line")
     epoch = (F.regexp_extract(line, m, 1).cast("bigint") * 3600
@@ -34,12 +37,12 @@ def monitor_entries(lines: DataFrame) -> DataFrame:
     out = lines.where(line.rlike(m)).select(
         "path", "line_no", F.regexp_extract(line, m, 4).alias("population"),
         epoch.alias("epoch"), bag.alias("counters"))
-    return distinct_lines(out)
+    return distinct_lines(out) if distinct else out
 
 
-def points(lines: DataFrame) -> DataFrame:
+def points(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per entry and counter name: path, line_no, population, metric, epoch, value."""
-    e = monitor_entries(lines)
+    e = monitor_entries(lines, distinct)
     return e.select("path", "line_no", "population", "epoch",
                     F.explode("counters").alias("metric", "value")).select(*POINT_COLUMNS)
 

@@ -568,3 +568,32 @@ BY_JOB: dict[str, str] = {
     "late_lines": LATE_LINES,
     "repeated_rows_report": REPEATED_ROWS_REPORT,
 }
+
+REPRODUCTION_PER_MINUTE = entries_cte() + f"""
+SELECT series, experiment,
+       date_trunc('minute', strptime(clock_text, '%Y-%m-%d %H:%M:%S.%g')) AS window_start,
+       sum(v) AS reproduction, count(*) AS entries
+FROM (SELECT *, {metric('reproduction')} AS v FROM ent) WHERE v IS NOT NULL
+GROUP BY ALL
+"""
+
+EXPERIMENT_PROGRESS = entries_cte() + f"""
+, e AS (SELECT *, {metric('best_fitness')} AS v FROM ent)
+, last AS (SELECT series, experiment, max(tick) AS latest_tick, count(*) AS entries FROM e GROUP BY ALL)
+SELECT series, experiment, latest_tick,
+       (SELECT max(v) FROM e WHERE e.series = last.series AND e.experiment = last.experiment
+                               AND e.tick = last.latest_tick) AS best_at_latest,
+       entries
+FROM last
+"""
+
+BY_JOB["series_comparison"] = SERIES_COMPARISON
+
+# streaming jobs: the table after all input arrived
+BY_STREAM_JOB: dict[str, str] = {
+    "entries_stream_ingest": MEASUREMENT_ENTRIES,
+    "streaming_best_fitness_curve": BEST_FITNESS_CHART,
+    "streaming_reproduction_per_minute": REPRODUCTION_PER_MINUTE,
+    "streaming_low_population_alerts": LOW_POPULATION_ALERTS,
+    "streaming_experiment_progress": EXPERIMENT_PROGRESS,
+}
