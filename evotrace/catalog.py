@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from evotrace.plans import console_charts as CC
 from evotrace.plans import experiments as EX
 from evotrace.plans import metric_files as MF
+from evotrace.plans import models as MO
 from evotrace.plans import populations as PO
 from evotrace.plans import quality as QA
 from evotrace.plans import throughput as TP
+from evotrace.streaming import jobs as ST
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +80,16 @@ JOBS: dict[str, Job] = {
     "crash_summary": QA.crash_summary,
     "late_lines": QA.late_lines,
     "repeated_rows_report": QA.repeated_rows_report,
+    # streaming (run over everything available, then read back)
+    "entries_stream_ingest": ST.entries_stream_ingest,
+    "streaming_best_fitness_curve": ST.streaming_best_fitness_curve,
+    "streaming_reproduction_per_minute": ST.streaming_reproduction_per_minute,
+    "streaming_low_population_alerts": ST.streaming_low_population_alerts,
+    "streaming_experiment_progress": ST.streaming_experiment_progress,
+    # models
+    "convergence_curve_fit": MO.convergence_curve_fit,
+    "experiment_curve_clusters": MO.experiment_curve_clusters,
+    "final_fitness_prediction": MO.final_fitness_prediction,
+    "extinction_risk_model": MO.extinction_risk_model,
+    "anomalous_island_detection": MO.anomalous_island_detection,
 }

@@ -65,3 +65,30 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
             .join(carried, [*keys, blk])
             .withColumn(out, F.when(F.col("_is_first"), F.col("_carried")).otherwise(F.col("_local")))
             .drop(blk, "_local", "_carried", "_is_first"))
+
+
+def with_halo(df: DataFrame, order: str, back: int = 0, ahead: int = 0,
+              block: int = BLOCK) -> DataFrame:
+    """Prepare rows for bounded sliding windows that stay parallel inside hot keys.
+
+    Each row gets ``_scan_block`` = its block of ``order`` values and ``_own`` =
+    True. Rows within ``back`` of their block's end are also copied (``_own``
+    False) into the next block, and rows within ``ahead`` of its start into the
+    previous one. A window partitioned by (keys, ``_scan_block``) whose range
+    reaches at most ``back`` before and ``ahead`` after the current row then
+    sees every row it needs; keep only ``_own`` rows afterwards.
+    """
+    if max(back, ahead) >= block:
+        raise ValueError("the window reach must be smaller than the block")
+    blk = _block(order, block)
+    offset = F.col(order) - blk * F.lit(block)
+    empty = F.lit(None).cast("bigint")
+    targets = F.array(
+        F.struct(blk.alias("b"), F.lit(True).alias("own")),
+        F.struct(F.when(offset >= block - back, blk + 1).otherwise(empty).alias("b"),
+                 F.lit(False).alias("own")),
+        F.struct(F.when(offset < ahead, blk - 1).otherwise(empty).alias("b"),
+                 F.lit(False).alias("own")))
+    return (df.withColumn("_t", F.explode(targets)).where(F.col("_t.b").isNotNull())
+            .withColumn("_scan_block", F.col("_t.b")).withColumn("_own", F.col("_t.own"))
+            .drop("_t"))
