@@ -51,9 +51,10 @@ def metric_file_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- charts -----------------------------------------------------------------------
 
-def fitness_floor_curve(lines: DataFrame, floor: float = FITNESS_FLOOR) -> DataFrame:
+def fitness_floor_curve(lines: DataFrame, floor: float = FITNESS_FLOOR,
+                        root: str = R.RESULTS_ROOT) -> DataFrame:
     """Mean over experiments of the smallest fitness above ``floor`` per second."""
-    f = R.metric_files(lines, "fitness")
+    f = R.metric_files(lines, "fitness", root)
     kept = f.where((F.col("value") > floor) & ~F.isnan("value"))
     return curves.mean_across_experiments(kept, F.min, x="second").withColumnRenamed("second", "tick")
 
@@ -63,12 +64,12 @@ def min_fitness_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curves.ordered(fitness_floor_curve(_lines(spark, tables_dir)), "series", "tick")
 
 
-def agents_panel(lines: DataFrame) -> DataFrame:
+def agents_panel(lines: DataFrame, root: str = R.RESULTS_ROOT) -> DataFrame:
     """Min, max, mean and total population size per second, averaged over experiments.
 
     One read of the agents_count files feeds all four statistics.
     """
-    a = R.metric_files(lines, "agents_count")
+    a = R.metric_files(lines, "agents_count", root)
     finite = a.where(~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))
     v = F.col("value")
     per_exp = finite.groupBy("series", "experiment", "second").agg(
@@ -111,15 +112,22 @@ def agents_count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _panel_column(spark, tables_dir, "total_agents")
 
 
-def empty_populations_chart(spark: SparkSession, tables_dir: str,
-                            below: float = EMPTY_BELOW) -> DataFrame:
+def empty_populations_curve(lines: DataFrame, below: float = EMPTY_BELOW,
+                            root: str = R.RESULTS_ROOT) -> DataFrame:
     """Mean over experiments of the number of populations under ``below`` agents."""
-    a = R.metric_files(_lines(spark, tables_dir), "agents_count")
+    a = R.metric_files(lines, "agents_count", root)
     per_exp = a.groupBy("series", "experiment", "second").agg(
         F.count_if(F.col("value") < below).alias("n"))
     out = per_exp.groupBy("series", "second").agg(
         curves.truncate_count(F.avg("n")).alias("value"))
-    return curves.ordered(out.withColumnRenamed("second", "tick"), "series", "tick")
+    return out.withColumnRenamed("second", "tick")
+
+
+def empty_populations_chart(spark: SparkSession, tables_dir: str,
+                            below: float = EMPTY_BELOW) -> DataFrame:
+    """Empty-populations chart, ordered by series and second."""
+    return curves.ordered(empty_populations_curve(_lines(spark, tables_dir), below),
+                          "series", "tick")
 
 
 # --- per file ---------------------------------------------------------------------

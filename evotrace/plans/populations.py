@@ -26,19 +26,23 @@ def population_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _points(spark, tables_dir)
 
 
-def population_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every counter of every population as parallel epoch and value arrays in line order.
+def timelines(points_df: DataFrame) -> DataFrame:
+    """Points gathered per (path, population, metric) into epoch and value arrays in line order.
 
     The arrays are the chart form and nest a whole timeline into one row, so
-    this is the last step; ``population_points`` is the long form that scales.
+    this is the last step; the points table is the long form that scales.
     """
-    p = _points(spark, tables_dir)
     pts = F.array_sort(F.collect_list(F.struct("line_no", "epoch", "value")))
-    return (p.groupBy("path", "population", "metric").agg(pts.alias("pts"))
+    return (points_df.groupBy("path", "population", "metric").agg(pts.alias("pts"))
             .select("path", "population", "metric",
                     F.col("pts.epoch").alias("xs"), F.col("pts.value").alias("ys")))
 
 
+def population_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every counter of every population as parallel epoch and value arrays in line order."""
+    return timelines(_points(spark, tables_dir))
+
+
 def energy_points(lines: DataFrame, metrics: tuple[str, ...] = ("total_energy",)) -> DataFrame:
     """Points of the allow-listed metrics: path, population, line_no, metric, epoch, value."""
     return (PT.points(lines).where(F.col("metric").isin(*metrics))
