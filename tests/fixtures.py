@@ -1,4 +1,7 @@
-"""Small line tables built from text, for hand-checked answers."""
+"""Small line tables built from text, for hand-checked answers.
+
+All log text here is made up for the tests.
+"""
 
 from __future__ import annotations
 
