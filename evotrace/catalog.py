@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "node_throughput": TP.node_throughput,
     "scaling_efficiency": TP.scaling_efficiency,
     "approx_throughput_quantiles": TP.approx_throughput_quantiles,
+    "throughput_rejects": TP.throughput_rejects,
     # entries and experiments
     "measurement_entries": EX.measurement_entries,
     "console_rejects": EX.console_rejects,

@@ -137,6 +137,11 @@ SELECT nodes_count, value AS throughput,
 FROM tp, base ORDER BY nodes_count
 """
 
+THROUGHPUT_REJECTS = entries_cte(FIXED_DEPTH) + f"""
+SELECT path, line_no, series, 'non_numeric_series' AS reason
+FROM ent WHERE {metric('reproduction')} IS NOT NULL AND NOT regexp_full_match(series, '\\d+')
+"""
+
 MEASUREMENT_ENTRIES = entries_cte() + f"""
 SELECT path, line_no, series, experiment, node, tick, step,
        map_from_entries(list_transform(
@@ -525,6 +530,7 @@ BY_JOB: dict[str, str] = {
     "experiment_throughput": EXPERIMENT_THROUGHPUT,
     "node_throughput": NODE_THROUGHPUT,
     "scaling_efficiency": SCALING_EFFICIENCY,
+    "throughput_rejects": THROUGHPUT_REJECTS,
     "measurement_entries": MEASUREMENT_ENTRIES,
     "console_rejects": CONSOLE_REJECTS,
     "metric_samples": METRIC_SAMPLES,

@@ -54,7 +54,11 @@ def reproduction_throughput_chart(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def throughput_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report of reproduction entries under series folders that are not node counts."""
+    """Reproduction entries under series folders that are not node counts.
+
+    The throughput jobs read the series folder as the cluster size and leave
+    these entries out; this is their report: path, line_no, series, reason.
+    """
     return E.non_numeric_series(read_lines(spark, tables_dir, CONSOLE_LINES))
 
 
