@@ -142,3 +142,20 @@ def non_numeric_series(lines: DataFrame, name: str = "reproduction", root: str =
                      where=metric(name).isNotNull()
                      & ~C.segment_below(root).rlike(r"^\d+$"))
             .withColumn("reason", F.lit("non_numeric_series")))
+
+
+class RejectedEntries(ValueError):
+    """Raised by ``require_clean`` when a job must not silently drop entries."""
+
+
+def require_clean(lines: DataFrame, name: str = "best_fitness", root: str = LOG_ROOT,
+                  layout: str = ANY_DEPTH) -> None:
+    """Fail when any entry has a bad number or lacks metric ``name``.
+
+    For pipelines that prefer stopping to dropping: only one offending row is
+    fetched, so the check costs one filtered pass over the entries.
+    """
+    first = reject_reasons(lines, root, layout, required=name).limit(1).collect()
+    if first:
+        r = first[0]
+        raise RejectedEntries(f"{r['path']}:{r['line_no']}: {r['reason']}")

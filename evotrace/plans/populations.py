@@ -38,6 +38,16 @@ def timelines(points_df: DataFrame) -> DataFrame:
                     F.col("pts.epoch").alias("xs"), F.col("pts.value").alias("ys")))
 
 
+def metric_maps(timelines_df: DataFrame) -> DataFrame:
+    """Nest timelines per population: path, population, metrics map<metric, struct<xs, ys>>.
+
+    The last step for charting one population with all its counters.
+    """
+    entry = F.struct(F.col("metric"), F.struct("xs", "ys"))
+    return timelines_df.groupBy("path", "population").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("metrics"))
+
+
 def population_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counter of every population as parallel epoch and value arrays in line order."""
     return timelines(_points(spark, tables_dir))
