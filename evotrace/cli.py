@@ -18,6 +18,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--mode", default="errorifexists",
+                        help="save mode for --out (default: fail if the folder exists)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", help="shared folder for stream state and lineage cuts")
@@ -31,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     df = JOBS[args.name](spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode(args.mode).parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     spark.stop()

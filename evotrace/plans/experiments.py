@@ -51,11 +51,14 @@ def metric_samples(spark: SparkSession, tables_dir: str, name: str = "total_ener
 
 
 def write_entries(lines: DataFrame, entries_dir: str, rejects_dir: str,
-                  root: str = E.LOG_ROOT) -> None:
-    """Write the entries table and its rejects; a rerun on the same input rewrites
-    the same rows, so the tables do not change."""
-    E.accepted(lines, root=root).write.mode("overwrite").parquet(entries_dir)
-    E.reject_reasons(lines, root=root).write.mode("overwrite").parquet(rejects_dir)
+                  root: str = E.LOG_ROOT, mode: str = "errorifexists") -> None:
+    """Write the entries table keyed by (path, line_no) and its rejects.
+
+    The rows are a function of the input alone, so a rerun on the same input
+    (with ``mode="overwrite"`` chosen by the caller) leaves the tables unchanged.
+    """
+    E.accepted(lines, root=root).write.mode(mode).parquet(entries_dir)
+    E.reject_reasons(lines, root=root).write.mode(mode).parquet(rejects_dir)
 
 
 # --- per experiment and tick ------------------------------------------------------

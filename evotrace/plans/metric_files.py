@@ -37,7 +37,7 @@ def metric_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     same merge used batch after batch and gives this result for any split.
     """
     r = R.readings(_lines(spark, tables_dir)).select("path", "timestamp", "value", "line_no")
-    empty = r.limit(0)
+    empty = spark.createDataFrame([], "path string, timestamp bigint, value double, line_no bigint")
     return R.merge_latest(empty, r)
 
 

@@ -65,13 +65,14 @@ def population_energy_export(spark: SparkSession, tables_dir: str,
     return energy_points(read_lines(spark, tables_dir, POPULATION_LINES), metrics)
 
 
-def export_by_population(points_df: DataFrame, out_dir: str) -> None:
+def export_by_population(points_df: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write points into one folder per population (``population=<b>/``).
 
     The population column is stored as text so that reading the folder back
-    with ``read_export`` gives the same rows and types.
+    with ``read_export`` gives the same rows and types. An existing output is
+    left alone unless the caller asks for another ``mode``.
     """
-    points_df.write.mode("overwrite").partitionBy("population").parquet(out_dir)
+    points_df.write.mode(mode).partitionBy("population").parquet(out_dir)
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:

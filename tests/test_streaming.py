@@ -95,3 +95,16 @@ def test_alerts_are_emitted_once_across_restarts(spark, tmp_path, odd_dir):
     from evotrace.plans import populations
     want, _ = spark_rows(populations.low_population_alerts(spark, odd_dir).select(*cols))
     assert diff(got, want) is None
+
+
+def test_replayed_changelog_batch_counts_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    schema = "k string, v double"
+    first = spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema)
+    changelog.write_batch(first, table, 0)
+    changelog.write_batch(first, table, 0)  # the same batch again, as after a restart
+    changelog.write_batch(spark.createDataFrame([("a", 5.0)], schema), table, 1)
+    rows = sorted(map(tuple, changelog.read_rows(spark, table, schema).select("k", "v", "batch_id").collect()))
+    assert rows == [("a", 1.0, 0), ("a", 5.0, 1), ("b", 2.0, 0)]
+    latest = sorted(map(tuple, changelog.read_latest(spark, table, ["k"], schema).collect()))
+    assert latest == [("a", 5.0), ("b", 2.0)]
