@@ -38,12 +38,20 @@ def read_lines(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     """
     df = spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        cores, splits = _cores_and_splits(spark, df)
+        if splits < cores:
             df = df.repartition(cores, "path", "line_no").dropDuplicates(["path", "line_no"])
     return df
 
 
+def _cores_and_splits(spark: SparkSession, df: DataFrame) -> tuple[int, int]:
+    """Task slots of the session and scan splits of ``df`` (equal when unknown)."""
+    try:
+        return spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan the scan as it is
+        return 1, 1
+
+
 def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """Keep one row per line key.
 
