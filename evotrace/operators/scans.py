@@ -21,24 +21,27 @@ def _block(order: str, size: int) -> Column:
 
 
 def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                inclusive: bool = True, block: int = BLOCK) -> DataFrame:
+                inclusive: bool = True, block: int = BLOCK, levels: int = 2) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same keys ordered before.
 
     With ``inclusive`` the current row and its peers (equal order value) count;
-    without it only rows with a strictly smaller order value do.
+    without it only rows with a strictly smaller order value do. The maximum of
+    earlier blocks is itself a running maximum over the per-block table, blocked
+    again for ``levels`` > 1, so even a key with 10^12 rows keeps every window small.
     """
-    blk = "_scan_block"
+    blk = f"_scan_block{levels}"
     staged = df.withColumn(blk, _block(order, block))
     per_block = staged.groupBy(*keys, blk).agg(F.max(value).alias("_block_max"))
-    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(*keys, blk, F.max("_block_max").over(earlier).alias("_carried"))
-    within = Window.partitionBy(*keys, blk).orderBy(order)
-    if inclusive:
-        frame = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        local = F.max(value).over(frame)
+    if levels > 1:
+        carried = (running_max(per_block, keys, blk, "_block_max", "_prior", inclusive=False,
+                               block=block, levels=levels - 1)
+                   .drop("_block_max").withColumnRenamed("_prior", "_carried"))
     else:
-        frame = within.rangeBetween(Window.unboundedPreceding, -1)
-        local = F.max(value).over(frame)
+        earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_block.select(*keys, blk, F.max("_block_max").over(earlier).alias("_carried"))
+    within = Window.partitionBy(*keys, blk).orderBy(order)
+    end = Window.currentRow if inclusive else -1
+    local = F.max(value).over(within.rangeBetween(Window.unboundedPreceding, end))
     return (staged.withColumn("_local", local)
             .join(carried, [*keys, blk])
             .withColumn(out, F.greatest("_local", "_carried"))
@@ -46,18 +49,24 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str
 
 
 def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                   block: int = BLOCK) -> DataFrame:
+                   block: int = BLOCK, levels: int = 2) -> DataFrame:
     """Add ``out`` = ``value`` of the row just before in ``order`` within the keys.
 
     Order values must be unique within a key (a line number after copies are
-    removed). The first row of a key gets NULL.
+    removed). The first row of a key gets NULL. The last value of the previous
+    block is itself a previous-row lookup over the per-block table, blocked again
+    for ``levels`` > 1.
     """
-    blk = "_scan_block"
+    blk = f"_scan_block{levels}"
     staged = df.withColumn(blk, _block(order, block))
-    per_block = staged.groupBy(*keys, blk).agg(
-        F.max_by(value, order).alias("_block_last"))
-    earlier = Window.partitionBy(*keys).orderBy(blk)
-    carried = per_block.select(*keys, blk, F.lag("_block_last").over(earlier).alias("_carried"))
+    per_block = staged.groupBy(*keys, blk).agg(F.max_by(value, order).alias("_block_last"))
+    if levels > 1:
+        carried = (previous_value(per_block, keys, blk, "_block_last", "_prior",
+                                  block=block, levels=levels - 1)
+                   .drop("_block_last").withColumnRenamed("_prior", "_carried"))
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(blk)
+        carried = per_block.select(*keys, blk, F.lag("_block_last").over(earlier).alias("_carried"))
     within = Window.partitionBy(*keys, blk).orderBy(order)
     first = F.row_number().over(within) == 1
     return (staged.withColumn("_local", F.lag(value).over(within))
