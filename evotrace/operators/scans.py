@@ -2,10 +2,10 @@
 
 A window partitioned by a file or an experiment sends all of its rows to one
 task; a soak run or one long log can hold a large share of a table. These
-operators split each key into blocks of consecutive order values, scan every
-block with a window partitioned by ``(key, block)``, and carry the result of
-earlier blocks in from a small per-block table (one row per block), so no task
-ever holds more than one block of a key.
+operators split each key into blocks of 65536 consecutive order values, scan
+every block with a window partitioned by ``(key, block)``, and carry the result
+of earlier blocks in from a small per-block table (one row per block), so a
+task holds one block of a key, or the block table of one key.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 4096
+BLOCK = 1 << 16
 
 
 def _block(order: str, size: int) -> Column:
@@ -21,13 +21,14 @@ def _block(order: str, size: int) -> Column:
 
 
 def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                inclusive: bool = True, block: int = BLOCK, levels: int = 2) -> DataFrame:
+                inclusive: bool = True, block: int = BLOCK, levels: int = 1) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same keys ordered before.
 
     With ``inclusive`` the current row and its peers (equal order value) count;
     without it only rows with a strictly smaller order value do. The maximum of
-    earlier blocks is itself a running maximum over the per-block table, blocked
-    again for ``levels`` > 1, so even a key with 10^12 rows keeps every window small.
+    earlier blocks comes from one window over the per-block table (rows / 65536
+    rows for a key); with ``levels`` > 1 that table is blocked again, for keys
+    so large that even their block table should not sit in one task.
     """
     blk = f"_scan_block{levels}"
     staged = df.withColumn(blk, _block(order, block))
@@ -49,13 +50,13 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str
 
 
 def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                   block: int = BLOCK, levels: int = 2) -> DataFrame:
+                   block: int = BLOCK, levels: int = 1) -> DataFrame:
     """Add ``out`` = ``value`` of the row just before in ``order`` within the keys.
 
     Order values must be unique within a key (a line number after copies are
     removed). The first row of a key gets NULL. The last value of the previous
-    block is itself a previous-row lookup over the per-block table, blocked again
-    for ``levels`` > 1.
+    block comes from one window over the per-block table; with ``levels`` > 1 that
+    table is blocked again.
     """
     blk = f"_scan_block{levels}"
     staged = df.withColumn(blk, _block(order, block))

@@ -23,8 +23,8 @@ def _random_series(seed, keys=3, n=400, gaps=True):
 def test_running_max_matches_brute_force(spark):
     rows = _random_series(1)
     df = spark.createDataFrame(rows, "key string, o bigint, v double")
-    got = scans.running_max(df, ["key"], "o", "v", "m", block=4).toPandas()
-    got_ex = scans.running_max(df, ["key"], "o", "v", "m", inclusive=False, block=4).toPandas()
+    got = scans.running_max(df, ["key"], "o", "v", "m", block=4, levels=2).toPandas()
+    got_ex = scans.running_max(df, ["key"], "o", "v", "m", inclusive=False, block=16).toPandas()
     want = {}
     for key in {r[0] for r in rows}:
         best = None
@@ -43,7 +43,7 @@ def test_running_max_matches_brute_force(spark):
 def test_previous_value_matches_brute_force(spark):
     rows = _random_series(2)
     df = spark.createDataFrame(rows, "key string, o bigint, v double")
-    got = scans.previous_value(df, ["key"], "o", "v", "p", block=4).toPandas()
+    got = scans.previous_value(df, ["key"], "o", "v", "p", block=4, levels=2).toPandas()
     pdf = pd.DataFrame(rows, columns=["key", "o", "v"]).sort_values(["key", "o"])
     pdf["p"] = pdf.groupby("key")["v"].shift(1)
     want = {(r.key, r.o): r.p for r in pdf.itertuples()}
