@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "agents_count_avg": MF.agents_count_avg,
     "agents_count_total": MF.agents_count_total,
     "empty_populations_chart": MF.empty_populations_chart,
+    "agents_count_rejects": MF.agents_count_rejects,
     "population_extinctions": MF.population_extinctions,
     "fitness_agents_alignment": MF.fitness_agents_alignment,
     "final_population_fitness": MF.final_population_fitness,

@@ -81,6 +81,24 @@ def agents_panel(lines: DataFrame, root: str = R.RESULTS_ROOT) -> DataFrame:
     return out.withColumnRenamed("second", "tick")
 
 
+def non_finite_readings(lines: DataFrame, metric: str = "agents_count",
+                        root: str = R.RESULTS_ROOT) -> DataFrame:
+    """Winning readings of a metric's files whose value is NaN or infinite.
+
+    The population-size charts leave these out; this is their report:
+    path, second, line_no, value, reason.
+    """
+    a = R.metric_files(lines, metric, root)
+    v = F.col("value")
+    return (a.where(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
+            .select("path", "second", "line_no", "value", F.lit("non_finite").alias("reason")))
+
+
+def agents_count_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-finite agents counts that the population-size charts leave out."""
+    return non_finite_readings(_lines(spark, tables_dir))
+
+
 def agents_count_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four population-size curves side by side, ordered by series and second."""
     return curves.ordered(agents_panel(_lines(spark, tables_dir)), "series", "tick")

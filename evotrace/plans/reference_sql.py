@@ -331,6 +331,11 @@ AGENTS_COUNT_MAX = _PANEL + "SELECT series, tick, max_agents AS value FROM panel
 AGENTS_COUNT_AVG = _PANEL + "SELECT series, tick, avg_agents AS value FROM panel ORDER BY series, tick\n"
 AGENTS_COUNT_TOTAL = _PANEL + "SELECT series, tick, total_agents AS value FROM panel ORDER BY series, tick\n"
 
+AGENTS_COUNT_REJECTS = _READINGS + f"""
+SELECT path, second, line_no, value, 'non_finite' AS reason
+FROM secs WHERE {_EXACT.format(metric='agents_count')} AND NOT isfinite(value)
+"""
+
 EMPTY_POPULATIONS_CHART = _READINGS + f"""
 , a AS (SELECT * FROM secs WHERE {_EXACT.format(metric='agents_count')})
 , pe AS (SELECT series, experiment, second,
@@ -556,6 +561,7 @@ BY_JOB: dict[str, str] = {
     "agents_count_avg": AGENTS_COUNT_AVG,
     "agents_count_total": AGENTS_COUNT_TOTAL,
     "empty_populations_chart": EMPTY_POPULATIONS_CHART,
+    "agents_count_rejects": AGENTS_COUNT_REJECTS,
     "population_extinctions": POPULATION_EXTINCTIONS,
     "fitness_agents_alignment": FITNESS_AGENTS_ALIGNMENT,
     "final_population_fitness": FINAL_POPULATION_FITNESS,
