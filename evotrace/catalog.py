@@ -63,6 +63,8 @@ JOBS: dict[str, Job] = {
     "agents_count_total": MF.agents_count_total,
     "empty_populations_chart": MF.empty_populations_chart,
     "agents_count_rejects": MF.agents_count_rejects,
+    "population_lifetime_summary": MF.population_lifetime_summary,
+    "node_clock_drift": EX.node_clock_drift,
     "population_extinctions": MF.population_extinctions,
     "fitness_agents_alignment": MF.fitness_agents_alignment,
     "final_population_fitness": MF.final_population_fitness,

@@ -225,6 +225,30 @@ def metric_name_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
+def node_clock_drift(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """How far each node's log clock runs ahead of or behind the rest of its experiment.
+
+    For every experiment and tick the median clock over its entries is the
+    reference; a node's offset at that tick is its earliest entry clock minus
+    that median, in milliseconds. One row per (series, experiment, node):
+    ticks compared, median_offset_ms, max_abs_offset_ms. Medians are
+    approximate percentiles, so the plan stays one aggregate per tick.
+    """
+    e = E.accepted(_lines(spark, tables_dir), [
+        "series", "experiment", "node", "tick",
+        F.unix_millis(C.utc_clock(F.col("clock_text"))).alias("ms")])
+    e = e.where(F.col("ms").isNotNull())
+    per_node = e.groupBy("series", "experiment", "node", "tick").agg(F.min("ms").alias("ms"))
+    median = e.groupBy("series", "experiment", "tick").agg(
+        F.percentile_approx("ms", 0.5, accuracy).alias("median_ms"))
+    off = (per_node.join(median, ["series", "experiment", "tick"])
+           .withColumn("offset", F.col("ms") - F.col("median_ms")))
+    return off.groupBy("series", "experiment", "node").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.percentile_approx("offset", 0.5, accuracy).alias("median_offset_ms"),
+        F.max(F.abs("offset")).alias("max_abs_offset_ms"))
+
+
 # --- approximate ------------------------------------------------------------------
 
 def approx_best_fitness_quantiles(spark: SparkSession, tables_dir: str,

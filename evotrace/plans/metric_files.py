@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evotrace.functions import columns as C
 from evotrace.operators import curves, scans
 from evotrace.operators import readings as R
+from evotrace.session import materialize
 from evotrace.sources.tables import METRIC_LINES, read_lines
 
 FITNESS_FLOOR = -10000.0
@@ -214,3 +215,43 @@ def metric_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_ts", "last_ts", F.coalesce("distinct_ts", F.lit(0)).alias("distinct_ts"),
         (F.col("last_ts") - F.col("first_ts") + 1 - F.col("distinct_ts")).alias("gaps"),
         F.coalesce("unordered", F.lit(0)).alias("unordered"))
+
+
+def population_lifetime_summary(spark: SparkSession, tables_dir: str,
+                                below: float = EMPTY_BELOW) -> DataFrame:
+    """Life of every population: seconds alive, extinctions, recoveries, longest low stretch.
+
+    Per agents_count file on its own time axis (rows of metric_file_seconds):
+    alive_seconds = seconds with a count above 0; extinctions = seconds at 0
+    whose previous second (in file order) was above 0; recoveries = seconds
+    above 0 following one at 0; longest_low = the most consecutive seconds of
+    the file below ``below`` agents. NaN counts are neither alive nor low.
+    Runs of low seconds are found without a per-file sequential pass: each low
+    second takes the latest run start at or before it (a blocked running
+    maximum), and runs are grouped on that start.
+    """
+    a = _seconds(_lines(spark, tables_dir), "agents_count").where(F.col("metric") == "agents_count")
+    v = F.col("value")
+    state = materialize(a.select(
+        "path", "series", "experiment", "population", "second",
+        F.when(F.isnan(v), F.lit(None)).otherwise(v > 0).alias("alive"),
+        (~F.isnan(v) & (v < below)).alias("low")))
+    prev = scans.previous_value(state.withColumn("_s", F.struct("alive", "low")),
+                                ["path"], "second", "_s", "_prev")
+    starts = prev.withColumn(
+        "run_start", F.when(F.col("low") & ~F.coalesce(F.col("_prev.low"), F.lit(False)),
+                            F.col("second")))
+    runs = scans.running_max(starts, ["path"], "second", "run_start", "current_run")
+    per_run = runs.groupBy("path", "series", "experiment", "population", "current_run").agg(
+        F.count(F.lit(1)).alias("seconds"),
+        F.count_if("low").alias("low_seconds"),
+        F.count_if(F.col("alive")).alias("alive_seconds"),
+        F.count_if((F.col("alive") == F.lit(False)) & (F.col("_prev.alive") == F.lit(True)))
+        .alias("extinctions"),
+        F.count_if((F.col("alive") == F.lit(True)) & (F.col("_prev.alive") == F.lit(False)))
+        .alias("recoveries"))
+    return per_run.groupBy("path", "series", "experiment", "population").agg(
+        F.sum("seconds").alias("seconds"), F.sum("alive_seconds").alias("alive_seconds"),
+        F.sum("extinctions").alias("extinctions"), F.sum("recoveries").alias("recoveries"),
+        F.coalesce(F.max(F.when(F.col("current_run").isNotNull(), F.col("low_seconds"))),
+                   F.lit(0)).alias("longest_low"))

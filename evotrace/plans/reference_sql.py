@@ -336,6 +336,24 @@ SELECT path, second, line_no, value, 'non_finite' AS reason
 FROM secs WHERE {_EXACT.format(metric='agents_count')} AND NOT isfinite(value)
 """
 
+POPULATION_LIFETIME_SUMMARY = _READINGS + """
+, a AS (SELECT path, series, experiment, population, second,
+               CASE WHEN isnan(value) THEN NULL ELSE value > 0 END AS alive,
+               (NOT isnan(value) AND value < 10) AS low
+        FROM secs WHERE metric = 'agents_count')
+, p AS (SELECT *, lag(alive) OVER w AS prev_alive, lag(low) OVER w AS prev_low
+        FROM a WINDOW w AS (PARTITION BY path ORDER BY second))
+, r AS (SELECT *, sum(CASE WHEN low AND NOT coalesce(prev_low, false) THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY path ORDER BY second) AS run FROM p)
+, runs AS (SELECT path, run, count(*) AS n FROM r WHERE low GROUP BY path, run)
+SELECT path, series, experiment, population, count(*) AS seconds,
+       count(*) FILTER (WHERE alive) AS alive_seconds,
+       count(*) FILTER (WHERE alive = false AND prev_alive = true) AS extinctions,
+       count(*) FILTER (WHERE alive = true AND prev_alive = false) AS recoveries,
+       coalesce((SELECT max(n) FROM runs WHERE runs.path = p.path), 0) AS longest_low
+FROM p GROUP BY path, series, experiment, population
+"""
+
 EMPTY_POPULATIONS_CHART = _READINGS + f"""
 , a AS (SELECT * FROM secs WHERE {_EXACT.format(metric='agents_count')})
 , pe AS (SELECT series, experiment, second,
@@ -562,6 +580,7 @@ BY_JOB: dict[str, str] = {
     "agents_count_total": AGENTS_COUNT_TOTAL,
     "empty_populations_chart": EMPTY_POPULATIONS_CHART,
     "agents_count_rejects": AGENTS_COUNT_REJECTS,
+    "population_lifetime_summary": POPULATION_LIFETIME_SUMMARY,
     "population_extinctions": POPULATION_EXTINCTIONS,
     "fitness_agents_alignment": FITNESS_AGENTS_ALIGNMENT,
     "final_population_fitness": FINAL_POPULATION_FITNESS,

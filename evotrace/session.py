@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -58,3 +58,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             "no shared folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) so jobs can write their state")
     return os.path.join(base, f"evotrace-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate table that several branches of a plan read.
+
+    The rows are written to the session's shared checkpoint folder and read back,
+    so later branches start from them instead of re-planning (and re-running)
+    everything upstream, and a lost executor costs only work done after this
+    point. Without a shared folder the frame is returned as it is: still right,
+    only recomputed per branch.
+    """
+    if shared_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df

@@ -67,3 +67,30 @@ def test_distinct_islands_exact_for_small_counts(spark, data_dir):
                 assert g == want
             else:
                 assert abs(g - want) <= math.ceil(0.05 * want)
+
+
+def test_node_clock_drift_matches_exact_medians(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    got = {(r["series"], r["experiment"], r["node"]): r
+           for r in EX.node_clock_drift(spark, tables).collect()}
+    from evotrace.functions import columns as C
+    e = E.accepted(read_lines(spark, tables, CONSOLE_LINES), [
+        "series", "experiment", "node", "tick",
+        F.unix_millis(C.utc_clock(F.col("clock_text"))).alias("ms")]).collect()
+    ticks = defaultdict(list)
+    nodes = defaultdict(lambda: defaultdict(list))
+    for r in e:
+        ticks[(r["series"], r["experiment"], r["tick"])].append(r["ms"])
+        nodes[(r["series"], r["experiment"], r["node"])][r["tick"]].append(r["ms"])
+
+    def median(vals):
+        s = sorted(vals)
+        return s[math.ceil(0.5 * len(s)) - 1]
+
+    assert set(got) == set(nodes)
+    for key, per_tick in nodes.items():
+        offsets = [min(v) - median(ticks[(key[0], key[1], t)]) for t, v in per_tick.items()]
+        r = got[key]
+        assert r["ticks"] == len(offsets)
+        assert r["max_abs_offset_ms"] == max(abs(o) for o in offsets)
+        assert _rank_ok(offsets, r["median_offset_ms"], 0.5)
