@@ -15,6 +15,7 @@ from evotrace.functions import columns as C
 from evotrace.operators import curves, scans
 from evotrace.operators import entries as E
 from evotrace.plans import throughput
+from evotrace.session import materialize
 from evotrace.sources.tables import CONSOLE_LINES, read_lines
 
 EXPERIMENT = ["series", "experiment"]
@@ -126,22 +127,23 @@ def energy_fitness_correlation(spark: SparkSession, tables_dir: str) -> DataFram
 # --- per experiment ---------------------------------------------------------------
 
 def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overview per experiment: nodes, islands, entries, tick range, final and best fitness."""
+    """Overview per experiment: nodes, islands, entries, tick range, final and best fitness.
+
+    One aggregate over the entries: the distinct counts are planned with map-side
+    partial aggregation on (experiment, value), and the largest (tick, fitness)
+    pair gives the best fitness at the last tick, so the log is read once.
+    """
     e = E.accepted(_lines(spark, tables_dir), [
         "series", "experiment", "node", "origin", "tick",
         E.metric("best_fitness").alias("bf")])
-    per_tick = e.groupBy("series", "experiment", "tick").agg(
-        F.count(F.lit(1)).alias("n"), F.max("bf").alias("bf"))
-    ticks = per_tick.groupBy(*EXPERIMENT).agg(
-        F.sum("n").alias("entries"), F.min("tick").alias("first_tick"),
-        F.max("tick").alias("last_tick"), F.count(F.lit(1)).alias("ticks"),
-        F.max_by("bf", "tick").alias("final_best"), F.max("bf").alias("overall_best"))
-    islands = (e.select(*EXPERIMENT, "node", "origin").distinct()
-               .groupBy(*EXPERIMENT).agg(F.count_distinct("node").alias("nodes"),
-                                         F.count(F.lit(1)).alias("islands")))
-    return ticks.join(islands, EXPERIMENT).select(
-        *EXPERIMENT, "nodes", "islands", "entries", "first_tick", "last_tick", "ticks",
-        "final_best", "overall_best")
+    out = e.groupBy(*EXPERIMENT).agg(
+        F.count_distinct("node").alias("nodes"),
+        F.count_distinct("node", "origin").alias("islands"),
+        F.count(F.lit(1)).alias("entries"), F.min("tick").alias("first_tick"),
+        F.max("tick").alias("last_tick"), F.count_distinct("tick").alias("ticks"),
+        F.max(F.struct("tick", "bf")).alias("last"), F.max("bf").alias("overall_best"))
+    return out.select(*EXPERIMENT, "nodes", "islands", "entries", "first_tick", "last_tick",
+                      "ticks", F.col("last.bf").alias("final_best"), "overall_best")
 
 
 def time_to_target(spark: SparkSession, tables_dir: str, target: float = -500.0) -> DataFrame:
@@ -195,17 +197,35 @@ def fitness_plateaus(spark: SparkSession, tables_dir: str, min_ticks: int = 20)
 
 
 def series_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per series: experiments, final and best curve value, and throughput."""
-    lines = _lines(spark, tables_dir)
-    m = experiment_best(lines)
-    curve = m.groupBy("series", "tick").agg(F.avg("value").alias("value"))
-    per_series = curve.groupBy("series").agg(
-        F.max("tick").alias("last_tick"), F.max_by("value", "tick").alias("final_value"),
-        F.max("value").alias("best_value"))
-    experiments = (m.select(*EXPERIMENT).distinct().groupBy("series")
-                   .agg(F.count(F.lit(1)).alias("experiments")))
-    tp = throughput.throughput_curve(lines).select(
-        F.col("nodes_count").alias("_n"), F.col("value").alias("throughput"))
+    """One row per series: experiments, final and best curve value, and throughput.
+
+    The logs are parsed once into one small table per experiment and tick
+    holding both the best fitness (any depth) and the reproductions counted by
+    the throughput job (fixed-depth logs, inside the window); the curve and the
+    throughput branch from it, with its lineage cut in the shared folder.
+    """
+    bf, rp = E.metric("best_fitness"), E.metric("reproduction")
+    tick = F.col("tick")
+    counted = (E.file_filter(E.FIXED_DEPTH) & (tick > throughput.LOW_TICK)
+               & (tick < throughput.HIGH_TICK))
+    e = E.accepted(_lines(spark, tables_dir),
+                   ["series", "experiment", "tick", bf.alias("bf"),
+                    F.when(counted, rp).alias("rp")],
+                   where=bf.isNotNull() | rp.isNotNull())
+    per_tick = materialize(e.groupBy(*EXPERIMENT, "tick").agg(
+        F.max("bf").alias("m"), F.sum("rp").alias("rp"), F.count("rp").alias("n_rp")))
+    m = per_tick.where(F.col("m").isNotNull())
+    per_series = (m.groupBy("series", "tick").agg(F.avg("m").alias("value"))
+                  .groupBy("series").agg(
+                      F.max("tick").alias("last_tick"),
+                      F.max_by("value", "tick").alias("final_value"),
+                      F.max("value").alias("best_value")))
+    experiments = (m.groupBy("series").agg(F.count_distinct("experiment").alias("experiments")))
+    rates = (per_tick.where(F.col("n_rp") > 0)
+             .withColumn("_n", C.digits_to_long(F.col("series"))).where(F.col("_n").isNotNull())
+             .groupBy("_n", "experiment")
+             .agg((F.sum("rp") / F.lit(throughput.DURATION)).alias("rate")))
+    tp = rates.groupBy("_n").agg(F.avg("rate").alias("throughput"))
     out = (per_series.join(experiments, "series")
            .withColumn("_n", C.digits_to_long(F.col("series")))
            .join(tp, "_n", "left"))

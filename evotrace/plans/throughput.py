@@ -22,23 +22,32 @@ HIGH_TICK = 250
 DURATION = 200.0
 
 
+def in_window(samples: DataFrame, lo: int = LOW_TICK, hi: int = HIGH_TICK) -> DataFrame:
+    """Samples (series, experiment, tick, value, ...) of numeric series inside the window."""
+    return (samples.where((F.col("tick") > lo) & (F.col("tick") < hi))
+            .withColumn("nodes_count", C.digits_to_long(F.col("series")))
+            .where(F.col("nodes_count").isNotNull()))
+
+
 def window_samples(lines: DataFrame, root: str = E.LOG_ROOT, lo: int = LOW_TICK,
                    hi: int = HIGH_TICK) -> DataFrame:
     """Reproduction samples from fixed-depth logs of numeric series inside the window."""
     s = E.samples(lines, "reproduction", keys=("series", "experiment", "node", "tick"),
                   root=root, layout=E.FIXED_DEPTH)
-    return (s.where((F.col("tick") > lo) & (F.col("tick") < hi))
-            .withColumn("nodes_count", C.digits_to_long(F.col("series")))
-            .where(F.col("nodes_count").isNotNull()))
+    return in_window(s, lo, hi)
+
+
+def rates_of(window: DataFrame, duration: float = DURATION) -> DataFrame:
+    """Per (nodes_count, experiment): reproductions per second and distinct ticks."""
+    return window.groupBy("nodes_count", "experiment").agg(
+        (F.sum("value") / F.lit(duration)).alias("value"),
+        F.count_distinct("tick").alias("ticks"))
 
 
 def experiment_rates(lines: DataFrame, root: str = E.LOG_ROOT,
                      duration: float = DURATION) -> DataFrame:
     """nodes_count, experiment, value (reproductions per second), ticks."""
-    s = window_samples(lines, root)
-    return s.groupBy("nodes_count", "experiment").agg(
-        (F.sum("value") / F.lit(duration)).alias("value"),
-        F.count_distinct("tick").alias("ticks"))
+    return rates_of(window_samples(lines, root), duration)
 
 
 def throughput_curve(lines: DataFrame, root: str = E.LOG_ROOT) -> DataFrame:
