@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from evotrace.functions import columns as C
 from evotrace.functions import patterns as P
+from evotrace.session import materialize
 from evotrace.sources.tables import distinct_lines
 
 RESULTS_ROOT = "/data/evo/results"
@@ -113,8 +114,11 @@ def file_seconds(latest: DataFrame) -> DataFrame:
     """Add ``second`` = timestamp minus the file's smallest timestamp.
 
     The per-file minimum is a small aggregate joined back on the path; adaptive
-    execution splits the partitions of a very large file in that join.
+    execution splits the partitions of a very large file in that join. The
+    winners feed both sides, so they are materialized in the shared checkpoint
+    folder (when there is one) instead of being parsed twice.
     """
+    latest = materialize(latest)
     first = latest.groupBy("path").agg(F.min("timestamp").alias("_first"))
     return (latest.join(first, "path")
             .withColumn("second", F.col("timestamp") - F.col("_first")).drop("_first"))

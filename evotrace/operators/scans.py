@@ -5,7 +5,9 @@ task; a soak run or one long log can hold a large share of a table. These
 operators split each key into blocks of 65536 consecutive order values, scan
 every block with a window partitioned by ``(key, block)``, and carry the result
 of earlier blocks in from a small per-block table (one row per block), so a
-task holds one block of a key, or the block table of one key.
+task holds one block of a key, or the block table of one key. The input feeds
+both the block table and the windows, so it is materialized in the session's
+shared checkpoint folder (when there is one) rather than computed twice.
 """
 
 from __future__ import annotations
@@ -13,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evotrace.session import materialize
+
 BLOCK = 1 << 16
 
 
 def _block(order: str, size: int) -> Column:
-    return F.floor(F.col(order) / F.lit(size)).cast("bigint")
+    # Never null, so the join on it infers no extra filter; both branches of a
+    # scan then share one shuffle of their input instead of reading it twice.
+    return F.coalesce(F.floor(F.col(order) / F.lit(size)).cast("bigint"), F.lit(-1))
 
 
 def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str,
@@ -31,7 +37,7 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str
     so large that even their block table should not sit in one task.
     """
     blk = f"_scan_block{levels}"
-    staged = df.withColumn(blk, _block(order, block))
+    staged = materialize(df).withColumn(blk, _block(order, block))
     per_block = staged.groupBy(*keys, blk).agg(F.max(value).alias("_block_max"))
     if levels > 1:
         carried = (running_max(per_block, keys, blk, "_block_max", "_prior", inclusive=False,
@@ -59,7 +65,7 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
     table is blocked again.
     """
     blk = f"_scan_block{levels}"
-    staged = df.withColumn(blk, _block(order, block))
+    staged = materialize(df).withColumn(blk, _block(order, block))
     per_block = staged.groupBy(*keys, blk).agg(F.max_by(value, order).alias("_block_last"))
     if levels > 1:
         carried = (previous_value(per_block, keys, blk, "_block_last", "_prior",

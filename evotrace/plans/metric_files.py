@@ -198,7 +198,7 @@ def final_population_fitness(spark: SparkSession, tables_dir: str,
 
 def metric_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality report per metric file: rows, rejects, corrections, gaps, disorder."""
-    c = R.classified(_lines(spark, tables_dir))
+    c = materialize(R.classified(_lines(spark, tables_dir)).drop("line"))
     valid = c.where(F.col("reason").isNull()).select("path", "line_no", "timestamp")
     per_ts = valid.groupBy("path", "timestamp").agg(F.count(F.lit(1)).alias("n"))
     ts = per_ts.groupBy("path").agg(
