@@ -40,7 +40,7 @@ def depth_below(root: str, path: str | Column = "path") -> Column:
 def at_depth(root: str, depth: int, file_regex: str,
              path: str | Column = "path") -> Column:
     """True when the path is ``root`` + exactly ``depth`` folders + a matching file name."""
-    prefix = _regex_quote(root.rstrip("/") + "/")
+    prefix = patterns.quote(root.rstrip("/") + "/")
     return _col(path).rlike("^" + prefix + "[^/]+/" * depth + file_regex + "$")
 
 
@@ -97,10 +97,3 @@ def pair_bag(payload: Column, pair_regex: str) -> tuple[Column, Column]:
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
-
-
-def _regex_quote(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)

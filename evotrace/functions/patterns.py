@@ -35,11 +35,12 @@ BAD_METRIC_PAIR = r"\{\w+,(?!-?(?:\d+\.?\d*|\.\d+)\})[-.0-9]+\}"
 
 def pair_value(name: str, number: str = "[-.0-9]+") -> str:
     """Pattern whose group 1 is the number of a ``{name,number}`` pair."""
-    return r"\{" + _quote(name) + "," + "(" + number + r")\}"
+    return r"\{" + quote(name) + "," + "(" + number + r")\}"
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if not (ch.isalnum() or ch == "_") else ch for ch in text)
+def quote(text: str) -> str:
+    """``text`` as a regex matching itself literally."""
+    return "".join(ch if (ch.isalnum() or ch == "_") else "\\" + ch for ch in text)
 
 
 # {name,digits} pair of a population payload: unsigned integers only.

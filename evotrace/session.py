@@ -40,12 +40,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def shared_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None."""
-    found = spark.sparkContext.getCheckpointDir()
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle read the setting only
+        found = None
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True for a session running in one local process."""
+    return spark.conf.get("spark.master", "").startswith("local")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder for a job's own output.
 

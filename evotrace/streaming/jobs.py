@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evotrace.functions import columns as C
 from evotrace.operators import entries as E
 from evotrace.operators import points as PT
-from evotrace.session import shared_dir
+from evotrace.session import is_local, shared_dir
 from evotrace.sources.tables import CONSOLE_LINES, LINE_SCHEMA, POPULATION_LINES
 from evotrace.streaming import changelog
 
@@ -68,7 +68,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = shared_dir(spark)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state")
         base = tempfile.mkdtemp(prefix="evotrace-stream-")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
