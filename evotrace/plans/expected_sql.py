@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a standalone query over the raw line tables registered as
 views named ``console_lines``, ``metric_lines`` and ``population_lines``. The

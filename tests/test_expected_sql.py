@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB does."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB does."""
 
 import os
 
@@ -6,14 +6,14 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from evotrace.catalog import JOBS
-from evotrace.plans.reference_sql import BY_JOB
+from evotrace.plans.expected_sql import BY_JOB
 
 SCALES = ("sf0.001", "odd")
 
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(BY_JOB))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_expected_sql(spark, data_dir, scale, name):
     tables = os.path.join(data_dir, scale)
     got, columns = spark_rows(JOBS[name](spark, tables))
     want = duck_rows(duck(tables), BY_JOB[name], columns)

@@ -61,10 +61,10 @@ def test_panel_statistics_are_ordered(spark, odd):
 def test_single_experiment_curves_agree(spark):
     one = {k: v for k, v in MEASUREMENT_LOGS.items() if "/e1/" in k}
     lines = lines_table(spark, one)
-    a = _as_dict(CC.best_fitness_curve(lines, root="/fx1"), ["series", "tick"])
-    b = _as_dict(CC.best_fitness_pooled_curve(lines, root="/fx1"), ["series", "tick"])
-    c = _as_dict(CC.energy_pooled_curve(lines, root="/fx1"), ["series", "tick"])
-    d = _as_dict(CC.energy_mean_curve(lines, root="/fx1"), ["series", "tick"])
+    a = _as_dict(CC.best_fitness_curve(lines, root="/logs"), ["series", "tick"])
+    b = _as_dict(CC.best_fitness_pooled_curve(lines, root="/logs"), ["series", "tick"])
+    c = _as_dict(CC.energy_pooled_curve(lines, root="/logs"), ["series", "tick"])
+    d = _as_dict(CC.energy_mean_curve(lines, root="/logs"), ["series", "tick"])
     assert a == b and c == d
 
 
