@@ -1,6 +1,7 @@
-"""Command line: run one named job over a tables folder.
+"""Command line: run one named job over a tables folder, or build the tables from raw logs.
 
     python -m evotrace.cli NAME TABLES_DIR [--out DIR] [--show N] [--master URL]
+    python -m evotrace.cli ingest TABLES_DIR [--logs DIR] [--results DIR] [--monitor DIR]
     python -m evotrace.cli --list
 """
 
@@ -11,9 +12,34 @@ import sys
 
 from evotrace.catalog import JOBS
 from evotrace.session import build_session
+from evotrace.sources.files import ingest_tree
+from evotrace.sources.tables import CONSOLE_LINES, METRIC_LINES, POPULATION_LINES, table_path
+
+
+def ingest(argv: list[str]) -> int:
+    """Read raw log trees into the line tables of a tables folder."""
+    parser = argparse.ArgumentParser(prog="evotrace ingest")
+    parser.add_argument("tables", help="folder to hold the <table>.parquet outputs")
+    parser.add_argument("--logs", help="root of the node console logs")
+    parser.add_argument("--results", help="root of the per-population metric files")
+    parser.add_argument("--monitor", help="root of the population monitor logs")
+    parser.add_argument("--master", default="local[*]")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    for root, name, glob in ((args.logs, CONSOLE_LINES, "console.log*"),
+                             (args.results, METRIC_LINES, None),
+                             (args.monitor, POPULATION_LINES, "console.log*")):
+        if root:
+            ingest_tree(spark, root, table_path(args.tables, name), glob)
+            print(f"{name}: {table_path(args.tables, name)}")
+    spark.stop()
+    return 0
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "ingest":
+        return ingest(argv[1:])
     parser = argparse.ArgumentParser(prog="evotrace", description=__doc__.splitlines()[0])
     parser.add_argument("name", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
