@@ -3,9 +3,10 @@
 Every job reads a line table as a Parquet file stream, keeps its progress in a
 checkpoint, and writes exactly once: file sinks record committed batches in
 their own log, and ``foreachBatch`` writers replace the folder of a replayed
-batch. A line delivered twice is dropped by state-store deduplication on
-``(path, line_no)``, and no watermark is set, because copies and stragglers may
-arrive at any time and must still count exactly once.
+batch. A line delivered twice must count once however late it arrives, so no
+watermark is set. By default copies are dropped with state-store deduplication
+on ``(path, line_no)``; with ``dedup="on_read"`` the streams keep no per-line
+state (which grows with the input) and drop copies when the table is read.
 
 The ``*_stream`` functions start a query and return it; the jobs taking
 ``(spark, tables_dir)`` run the stream over everything available, wait for it
@@ -38,6 +39,10 @@ MINUTE_SCHEMA = ("series string, experiment string, window_start timestamp, "
 ALERT_SCHEMA = "path string, line_no bigint, population string, epoch bigint, value double"
 PROGRESS_SCHEMA = ("series string, experiment string, latest_tick bigint, "
                    "best_at_latest double, entries bigint")
+MINUTE_ROW_SCHEMA = ("path string, line_no bigint, series string, experiment string, "
+                     "window_start timestamp, rp double")
+PROGRESS_ROW_SCHEMA = ("path string, line_no bigint, series string, experiment string, "
+                       "tick bigint, bf double")
 
 
 # --- plumbing ---------------------------------------------------------------------
@@ -81,37 +86,53 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool) ->
 
 
 def _batch_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool,
-                mode: str = "update") -> StreamingQuery:
+                mode: str = "update", distinct: tuple[str, ...] = ()) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(list(distinct)) if distinct else batch
+        changelog.write_batch(rows, out, batch_id)
+
     w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, out, batch_id)))
+         .foreachBatch(write))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
-def _accepted_entries(lines: DataFrame, columns: list, where=None) -> DataFrame:
-    """Accepted entries of a line stream, copies dropped by streaming deduplication."""
-    rows = E.accepted(lines, columns, distinct=False, where=where)
-    return rows.dropDuplicates(["path", "line_no"])
-
-
 # --- entries ----------------------------------------------------------------------
 
-def entries_stream(lines: DataFrame, out: str, checkpoint: str,
-                   available_now: bool = False) -> list[StreamingQuery]:
-    """Ingest entries into ``out/entries`` and rejected entries into ``out/rejects``."""
-    entries = _accepted_entries(lines, E.ENTRY_COLUMNS[2:])
+def entries_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                   dedup: str = "state") -> list[StreamingQuery]:
+    """Ingest entries into ``out/entries`` and rejected entries into ``out/rejects``.
+
+    ``dedup="state"`` drops copies with the state store, one key per accepted
+    line, and appends through file sinks. ``dedup="on_read"`` keeps no state:
+    each micro-batch drops its own copies and is written as a changelog batch,
+    and ``read_entries`` drops copies that arrived in different batches. The
+    second form keeps state bounded for inputs with billions of lines.
+    """
+    parsed_rows = E.accepted(lines, E.ENTRY_COLUMNS[2:], distinct=False)
     rejects = E.parsed(lines).where(F.col("bad_number")).select(
-        "path", "line_no", F.lit("bad_number").alias("reason"), "line").dropDuplicates(
-        ["path", "line_no"])
+        "path", "line_no", F.lit("bad_number").alias("reason"), "line")
+    if dedup == "on_read":
+        return [
+            _batch_sink(parsed_rows, os.path.join(out, "entries"), os.path.join(checkpoint, "entries"),
+                        available_now, mode="append", distinct=("path", "line_no")),
+            _batch_sink(rejects, os.path.join(out, "rejects"), os.path.join(checkpoint, "rejects"),
+                        available_now, mode="append", distinct=("path", "line_no")),
+        ]
+    keys = ["path", "line_no"]
     return [
-        _file_sink(entries, os.path.join(out, "entries"), os.path.join(checkpoint, "entries"),
-                   available_now),
-        _file_sink(rejects, os.path.join(out, "rejects"), os.path.join(checkpoint, "rejects"),
-                   available_now),
+        _file_sink(parsed_rows.dropDuplicates(keys), os.path.join(out, "entries"),
+                   os.path.join(checkpoint, "entries"), available_now),
+        _file_sink(rejects.dropDuplicates(keys), os.path.join(out, "rejects"),
+                   os.path.join(checkpoint, "rejects"), available_now),
     ]
 
 
-def read_entries(spark: SparkSession, out: str) -> DataFrame:
+def read_entries(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+    """The entries table written by ``entries_stream``."""
+    if dedup == "on_read":
+        rows = changelog.read_rows(spark, os.path.join(out, "entries"), ENTRY_SCHEMA)
+        return rows.drop("batch_id").dropDuplicates(["path", "line_no"])
     return spark.read.schema(ENTRY_SCHEMA).parquet(os.path.join(out, "entries"))
 
 
@@ -158,17 +179,41 @@ def streaming_best_fitness_curve(spark: SparkSession, tables_dir: str) -> DataFr
 
 # --- reproduction per minute --------------------------------------------------------
 
-def reproduction_minutes_stream(lines: DataFrame, out: str, checkpoint: str,
-                                available_now: bool = False) -> StreamingQuery:
-    """Reproductions per experiment and minute of the log clock, updated in place."""
-    e = _accepted_entries(
-        lines, ["series", "experiment", C.utc_clock(F.col("clock_text")).alias("clock"),
+def _minute_rows(lines: DataFrame) -> DataFrame:
+    return E.accepted(
+        lines, ["series", "experiment",
+                F.date_trunc("minute", C.utc_clock(F.col("clock_text"))).alias("window_start"),
                 E.metric("reproduction").alias("rp")],
-        where=E.metric("reproduction").isNotNull())
-    agg = (e.groupBy("series", "experiment",
-                     F.date_trunc("minute", "clock").alias("window_start"))
-           .agg(F.sum("rp").alias("reproduction"), F.count(F.lit(1)).alias("entries")))
-    return _batch_sink(agg, out, checkpoint, available_now)
+        distinct=False, where=E.metric("reproduction").isNotNull())
+
+
+def _minute_totals(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("series", "experiment", "window_start")
+            .agg(F.sum("rp").alias("reproduction"), F.count(F.lit(1)).alias("entries")))
+
+
+def reproduction_minutes_stream(lines: DataFrame, out: str, checkpoint: str,
+                                available_now: bool = False, dedup: str = "state") -> StreamingQuery:
+    """Reproductions per experiment and minute of the log clock, updated in place.
+
+    With ``dedup="on_read"`` the stream keeps no per-line state: it appends the
+    entries of each micro-batch (its own copies dropped) and
+    ``read_reproduction_minutes`` totals them after dropping cross-batch copies.
+    """
+    rows = _minute_rows(lines)
+    if dedup == "on_read":
+        return _batch_sink(rows, out, checkpoint, available_now, mode="append",
+                           distinct=("path", "line_no"))
+    return _batch_sink(_minute_totals(rows.dropDuplicates(["path", "line_no"])), out, checkpoint,
+                       available_now)
+
+
+def read_reproduction_minutes(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+    """The per-minute table written by ``reproduction_minutes_stream``."""
+    if dedup == "on_read":
+        rows = changelog.read_rows(spark, out, MINUTE_ROW_SCHEMA).drop("batch_id")
+        return _minute_totals(rows.dropDuplicates(["path", "line_no"]))
+    return changelog.read_latest(spark, out, ["series", "experiment", "window_start"], MINUTE_SCHEMA)
 
 
 def streaming_reproduction_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,20 +222,34 @@ def streaming_reproduction_per_minute(spark: SparkSession, tables_dir: str) -> D
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
     reproduction_minutes_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
                                 True).awaitTermination()
-    return changelog.read_latest(spark, os.path.join(base, "out"),
-                                 ["series", "experiment", "window_start"], MINUTE_SCHEMA)
+    return read_reproduction_minutes(spark, os.path.join(base, "out"))
 
 
 # --- low population alerts --------------------------------------------------------
 
 def low_population_stream(lines: DataFrame, out: str, checkpoint: str, threshold: float = 10.0,
-                          available_now: bool = False) -> StreamingQuery:
-    """Append one alert per agents_count point below ``threshold``, each exactly once."""
+                          available_now: bool = False, dedup: str = "state") -> StreamingQuery:
+    """Emit one alert per agents_count point below ``threshold``, each exactly once.
+
+    ``dedup="state"`` drops copies with the state store and appends through a
+    file sink; ``dedup="on_read"`` writes each micro-batch (its own copies
+    dropped) as a changelog batch and ``read_alerts`` drops cross-batch copies.
+    """
     pts = PT.points(lines, distinct=False)
     alerts = (pts.where((F.col("metric") == "agents_count") & (F.col("value") < threshold))
-              .select("path", "line_no", "population", "epoch", "value")
-              .dropDuplicates(["path", "line_no"]))
-    return _file_sink(alerts, out, checkpoint, available_now)
+              .select("path", "line_no", "population", "epoch", "value"))
+    if dedup == "on_read":
+        return _batch_sink(alerts, out, checkpoint, available_now, mode="append",
+                           distinct=("path", "line_no"))
+    return _file_sink(alerts.dropDuplicates(["path", "line_no"]), out, checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+    """The alerts written by ``low_population_stream``."""
+    if dedup == "on_read":
+        rows = changelog.read_rows(spark, out, ALERT_SCHEMA).drop("batch_id")
+        return rows.dropDuplicates(["path", "line_no"])
+    return spark.read.schema(ALERT_SCHEMA).parquet(out)
 
 
 def streaming_low_population_alerts(spark: SparkSession, tables_dir: str,
@@ -200,21 +259,43 @@ def streaming_low_population_alerts(spark: SparkSession, tables_dir: str,
     lines = read_table_stream(spark, tables_dir, POPULATION_LINES)
     low_population_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
                           threshold, True).awaitTermination()
-    return spark.read.schema(ALERT_SCHEMA).parquet(os.path.join(base, "out"))
+    return read_alerts(spark, os.path.join(base, "out"))
 
 
 # --- experiment progress ----------------------------------------------------------
 
-def progress_stream(lines: DataFrame, out: str, checkpoint: str,
-                    available_now: bool = False) -> StreamingQuery:
-    """One row per experiment: latest tick, best fitness there, entries; updated in place."""
-    e = _accepted_entries(lines, ["series", "experiment", "tick",
-                                  E.metric("best_fitness").alias("bf")])
-    agg = (e.groupBy("series", "experiment")
-           .agg(F.max(F.struct("tick", "bf")).alias("last"), F.count(F.lit(1)).alias("entries"))
-           .select("series", "experiment", F.col("last.tick").alias("latest_tick"),
-                   F.col("last.bf").alias("best_at_latest"), "entries"))
-    return _batch_sink(agg, out, checkpoint, available_now)
+def _progress_rows(lines: DataFrame) -> DataFrame:
+    return E.accepted(lines, ["series", "experiment", "tick", E.metric("best_fitness").alias("bf")],
+                      distinct=False)
+
+
+def _progress(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("series", "experiment")
+            .agg(F.max(F.struct("tick", "bf")).alias("last"), F.count(F.lit(1)).alias("entries"))
+            .select("series", "experiment", F.col("last.tick").alias("latest_tick"),
+                    F.col("last.bf").alias("best_at_latest"), "entries"))
+
+
+def progress_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                    dedup: str = "state") -> StreamingQuery:
+    """One row per experiment: latest tick, best fitness there, entries; updated in place.
+
+    With ``dedup="on_read"`` no per-line state is kept (see ``read_progress``).
+    """
+    rows = _progress_rows(lines)
+    if dedup == "on_read":
+        return _batch_sink(rows, out, checkpoint, available_now, mode="append",
+                           distinct=("path", "line_no"))
+    return _batch_sink(_progress(rows.dropDuplicates(["path", "line_no"])), out, checkpoint,
+                       available_now)
+
+
+def read_progress(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+    """The progress table written by ``progress_stream``."""
+    if dedup == "on_read":
+        rows = changelog.read_rows(spark, out, PROGRESS_ROW_SCHEMA).drop("batch_id")
+        return _progress(rows.dropDuplicates(["path", "line_no"]))
+    return changelog.read_latest(spark, out, ["series", "experiment"], PROGRESS_SCHEMA)
 
 
 def streaming_experiment_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,5 +304,4 @@ def streaming_experiment_progress(spark: SparkSession, tables_dir: str) -> DataF
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
     progress_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
                     True).awaitTermination()
-    return changelog.read_latest(spark, os.path.join(base, "out"), ["series", "experiment"],
-                                 PROGRESS_SCHEMA)
+    return read_progress(spark, os.path.join(base, "out"))

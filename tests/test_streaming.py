@@ -61,6 +61,15 @@ def test_entries_ingest_survives_restart(spark, tmp_path, odd_dir):
     assert diff(got, want) is None
 
 
+def test_entries_ingest_without_state_survives_restart(spark, tmp_path, odd_dir):
+    out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
+                             lambda l, o, c: J.entries_stream(l, o, c, available_now=True,
+                                                              dedup="on_read"))
+    got, cols = spark_rows(J.read_entries(spark, out, dedup="on_read"))
+    want, _ = spark_rows(JOBS["measurement_entries"](spark, odd_dir).select(*cols))
+    assert diff(got, want) is None
+
+
 def test_best_fitness_stream_survives_restart(spark, tmp_path, odd_dir):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
                              lambda l, o, c: J.best_fitness_stream(l, o, c, available_now=True))
@@ -69,29 +78,33 @@ def test_best_fitness_stream_survives_restart(spark, tmp_path, odd_dir):
     assert diff(got, want) is None
 
 
-def test_progress_stream_survives_restart(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("dedup", ["state", "on_read"])
+def test_progress_stream_survives_restart(spark, tmp_path, odd_dir, dedup):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
-                             lambda l, o, c: J.progress_stream(l, o, c, available_now=True))
-    got, cols = spark_rows(changelog.read_latest(spark, out, ["series", "experiment"],
-                                                 J.PROGRESS_SCHEMA))
+                             lambda l, o, c: J.progress_stream(l, o, c, available_now=True,
+                                                               dedup=dedup))
+    got, cols = spark_rows(J.read_progress(spark, out, dedup))
     batch = JOBS["streaming_experiment_progress"](spark, odd_dir)
     want, _ = spark_rows(batch.select(*cols))
     assert diff(got, want) is None
 
 
-def test_minute_stream_survives_restart(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("dedup", ["state", "on_read"])
+def test_minute_stream_survives_restart(spark, tmp_path, odd_dir, dedup):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
-                             lambda l, o, c: J.reproduction_minutes_stream(l, o, c, available_now=True))
-    keys = ["series", "experiment", "window_start"]
-    got, cols = spark_rows(changelog.read_latest(spark, out, keys, J.MINUTE_SCHEMA))
+                             lambda l, o, c: J.reproduction_minutes_stream(
+                                 l, o, c, available_now=True, dedup=dedup))
+    got, cols = spark_rows(J.read_reproduction_minutes(spark, out, dedup))
     want, _ = spark_rows(JOBS["streaming_reproduction_per_minute"](spark, odd_dir).select(*cols))
     assert diff(got, want) is None
 
 
-def test_alerts_are_emitted_once_across_restarts(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("dedup", ["state", "on_read"])
+def test_alerts_are_emitted_once_across_restarts(spark, tmp_path, odd_dir, dedup):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "population_lines.parquet"),
-                             lambda l, o, c: J.low_population_stream(l, o, c, available_now=True))
-    got, cols = spark_rows(spark.read.schema(J.ALERT_SCHEMA).parquet(out))
+                             lambda l, o, c: J.low_population_stream(l, o, c, available_now=True,
+                                                                     dedup=dedup))
+    got, cols = spark_rows(J.read_alerts(spark, out, dedup))
     from evotrace.plans import populations
     want, _ = spark_rows(populations.low_population_alerts(spark, odd_dir).select(*cols))
     assert diff(got, want) is None
