@@ -10,6 +10,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from evotrace.catalog import JOBS
 from evotrace.session import build_session
 from evotrace.sources.files import ingest_tree
@@ -25,6 +27,7 @@ def ingest(argv: list[str]) -> int:
     parser.add_argument("--monitor", help="root of the population monitor logs")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
     for root, name, glob in ((args.logs, CONSOLE_LINES, "console.log*"),
                              (args.results, METRIC_LINES, None),
@@ -32,7 +35,8 @@ def ingest(argv: list[str]) -> int:
         if root:
             ingest_tree(spark, root, table_path(args.tables, name), glob)
             print(f"{name}: {table_path(args.tables, name)}")
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 
@@ -56,13 +60,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in JOBS or not args.tables:
         parser.error("give a known job name and a tables folder")
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     df = JOBS[args.name](spark, args.tables)
     if args.out:
         df.write.mode(args.mode).parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    spark.stop()
+    if owned:  # a session the caller already had is left running
+        spark.stop()
     return 0
 
 
