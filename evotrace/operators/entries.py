@@ -39,7 +39,8 @@ def file_filter(layout: str, root: str = LOG_ROOT) -> Column:
     if layout == ANY_DEPTH:
         return C.under(root) & F.col("path").endswith("/console.log")
     if layout == FIXED_DEPTH:
-        return C.at_depth(root, 3, r"console\.log")
+        # The prefix test is what Parquet can push into the scan; the regex pins the depth.
+        return C.under(root) & C.at_depth(root, 3, r"console\.log")
     if layout == WITH_ROTATED:
         return C.under(root) & C.segment_from_end(1).rlike(r"^console\.log(\.\d+)?$")
     raise ValueError(f"unknown layout {layout!r}")

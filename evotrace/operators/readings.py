@@ -131,7 +131,7 @@ def metric_files(lines: DataFrame, metric: str, root: str = RESULTS_ROOT,
     With ``exact_depth`` only ``<root>/<series>/<experiment>/<a>/<b>/<c>/<metric>``
     is read. Columns: path, series, experiment, population, second, value, line_no.
     """
-    where = (C.at_depth(root, 5, P.quote(metric)) if exact_depth
+    where = (C.under(root) & C.at_depth(root, 5, P.quote(metric)) if exact_depth
              else F.col("path").endswith("/" + metric))
     r = readings(lines, root, where=where).select("path", "line_no", "timestamp", "value")
     won = file_seconds(last_per_timestamp(r))
