@@ -136,6 +136,14 @@ def read_entries(spark: SparkSession, out: str, dedup: str = "state") -> DataFra
     return spark.read.schema(ENTRY_SCHEMA).parquet(os.path.join(out, "entries"))
 
 
+def read_rejects(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+    """The rejected entries written by ``entries_stream``."""
+    if dedup == "on_read":
+        rows = changelog.read_rows(spark, os.path.join(out, "rejects"), REJECT_SCHEMA)
+        return rows.drop("batch_id").dropDuplicates(["path", "line_no"])
+    return spark.read.schema(REJECT_SCHEMA).parquet(os.path.join(out, "rejects"))
+
+
 def entries_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement entries written by the streaming ingest, after all input arrived."""
     base = work_dir(spark, "entries-ingest")

@@ -59,6 +59,9 @@ def test_entries_ingest_survives_restart(spark, tmp_path, odd_dir):
     got, cols = spark_rows(J.read_entries(spark, out))
     want, _ = spark_rows(JOBS["measurement_entries"](spark, odd_dir).select(*cols))
     assert diff(got, want) is None
+    bad, cols = spark_rows(J.read_rejects(spark, out))
+    batch = JOBS["console_rejects"](spark, odd_dir).where("reason = 'bad_number'")
+    assert diff(bad, spark_rows(batch.select(*cols))[0]) is None
 
 
 def test_entries_ingest_without_state_survives_restart(spark, tmp_path, odd_dir):
