@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     # entries and experiments
     "measurement_entries": EX.measurement_entries,
     "console_rejects": EX.console_rejects,
+    "rotated_log_entries": EX.rotated_log_entries,
     "metric_samples": EX.metric_samples,
     "experiment_tick_stats": EX.experiment_tick_stats,
     "island_best_fitness_curves": EX.island_best_fitness_curves,

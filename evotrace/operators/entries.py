@@ -30,6 +30,7 @@ LOG_ROOT = "/data/evo/logs"
 ANY_DEPTH = "any_depth"        # files named exactly console.log, at any depth
 FIXED_DEPTH = "fixed_depth"    # only <root>/<series>/<experiment>/<node>/console.log
 WITH_ROTATED = "with_rotated"  # console.log and rotated console.log.<n>, any depth
+ROTATED_ONLY = "rotated_only"  # only the rotated parts console.log.<n>, any depth
 
 ENTRY_COLUMNS = ["path", "line_no", "series", "experiment", "node", "tick", "step", "metrics"]
 
@@ -43,6 +44,8 @@ def file_filter(layout: str, root: str = LOG_ROOT) -> Column:
         return C.under(root) & C.at_depth(root, 3, r"console\.log")
     if layout == WITH_ROTATED:
         return C.under(root) & C.segment_from_end(1).rlike(r"^console\.log(\.\d+)?$")
+    if layout == ROTATED_ONLY:
+        return C.under(root) & C.segment_from_end(1).rlike(r"^console\.log\.\d+$")
     raise ValueError(f"unknown layout {layout!r}")
 
 

@@ -150,6 +150,17 @@ SELECT path, line_no, series, experiment, node, tick, step,
 FROM ent
 """
 
+ROTATED_ONLY = (r"path LIKE '/data/evo/logs/%' AND "
+                r"regexp_full_match(string_split(path, '/')[-1], 'console\.log\.\d+')")
+
+ROTATED_LOG_ENTRIES = entries_cte(ROTATED_ONLY) + f"""
+SELECT path, line_no, series, experiment, node, tick, step,
+       map_from_entries(list_transform(
+         list_distinct(regexp_extract_all(payload, '{_PAIR}', 1)),
+         lambda k: {{'key': k, 'value': CAST(regexp_extract_all(payload, '\\{{' || k || ',([-.0-9]+)\\}}', 1)[-1] AS DOUBLE)}})) AS metrics
+FROM ent
+"""
+
 CONSOLE_REJECTS = entries_cte() + f"""
 SELECT path, line_no,
        CASE WHEN bad THEN 'bad_number' ELSE 'missing_best_fitness' END AS reason, line
@@ -556,6 +567,7 @@ BY_JOB: dict[str, str] = {
     "throughput_rejects": THROUGHPUT_REJECTS,
     "measurement_entries": MEASUREMENT_ENTRIES,
     "console_rejects": CONSOLE_REJECTS,
+    "rotated_log_entries": ROTATED_LOG_ENTRIES,
     "metric_samples": METRIC_SAMPLES,
     "experiment_tick_stats": EXPERIMENT_TICK_STATS,
     "island_best_fitness_curves": ISLAND_BEST_FITNESS_CURVES,

@@ -41,6 +41,15 @@ def measurement_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.accepted(_lines(spark, tables_dir))
 
 
+def rotated_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement entries of the rotated parts (console.log.<n>) of node logs.
+
+    The standard jobs read only current console.log files; this table keeps the
+    older, rotated history auditable with the same columns and keys.
+    """
+    return E.accepted(_lines(spark, tables_dir), layout=E.ROTATED_ONLY)
+
+
 def console_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries with a bad number or without best_fitness, with the raw line."""
     return E.reject_reasons(_lines(spark, tables_dir))
