@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "long_run_hourly_summary": EX.long_run_hourly_summary,
     "experiment_summary": EX.experiment_summary,
     "time_to_target": EX.time_to_target,
+    "search_efficiency": EX.search_efficiency,
     "running_best_fitness_curve": EX.running_best_fitness_curve,
     "best_fitness_spread": EX.best_fitness_spread,
     "fitness_plateaus": EX.fitness_plateaus,

@@ -222,6 +222,21 @@ SELECT e.series, e.experiment, count(DISTINCT node) AS nodes,
 FROM e JOIN last USING (series, experiment) GROUP BY e.series, e.experiment
 """
 
+SEARCH_EFFICIENCY = entries_cte() + f"""
+, e AS (SELECT series, experiment, tick, {metric('best_fitness')} AS bf, {metric('reproduction')} AS rp FROM ent)
+, t AS (SELECT series, experiment, tick, max(bf) AS m, sum(rp) AS rp FROM e GROUP BY ALL)
+, x AS (SELECT series, experiment,
+               arg_min(m, tick) FILTER (WHERE m IS NOT NULL) AS first_best,
+               arg_max(m, tick) FILTER (WHERE m IS NOT NULL) AS final_best,
+               coalesce(sum(rp), 0) AS reproductions,
+               count(m) AS n_m
+        FROM t GROUP BY ALL)
+SELECT series, experiment, first_best, final_best, final_best - first_best AS improvement,
+       CAST(reproductions AS DOUBLE) AS reproductions,
+       CASE WHEN reproductions > 0 THEN (final_best - first_best) / reproductions * 1000 END AS gain_per_1000
+FROM x WHERE n_m > 0
+"""
+
 TIME_TO_TARGET = _m_of_t() + """
 SELECT series, experiment, min(tick) FILTER (WHERE value >= -500) AS first_tick,
        arg_min(value, tick) FILTER (WHERE value >= -500) AS best_at_first
@@ -576,6 +591,7 @@ BY_JOB: dict[str, str] = {
     "long_run_hourly_summary": LONG_RUN_HOURLY_SUMMARY,
     "experiment_summary": EXPERIMENT_SUMMARY,
     "time_to_target": TIME_TO_TARGET,
+    "search_efficiency": SEARCH_EFFICIENCY,
     "running_best_fitness_curve": RUNNING_BEST_FITNESS_CURVE,
     "best_fitness_spread": BEST_FITNESS_SPREAD,
     "fitness_plateaus": FITNESS_PLATEAUS,

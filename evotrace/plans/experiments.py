@@ -155,6 +155,33 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "ticks", F.col("last.bf").alias("final_best"), "overall_best")
 
 
+def search_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-fitness improvement per thousand reproductions, per experiment.
+
+    m(t) at the first and last tick having best fitness give the improvement;
+    reproductions are summed over all the experiment's entries (copies once).
+    One aggregate over the entries feeds both, so the logs are read once:
+    series, experiment, first_best, final_best, improvement, reproductions,
+    gain_per_1000 (NULL without reproductions).
+    """
+    bf, rp = E.metric("best_fitness"), E.metric("reproduction")
+    e = E.accepted(_lines(spark, tables_dir), ["series", "experiment", "tick",
+                                               bf.alias("bf"), rp.alias("rp")])
+    per_tick = e.groupBy(*EXPERIMENT, "tick").agg(F.max("bf").alias("m"), F.sum("rp").alias("rp"))
+    has_m = F.col("m").isNotNull()
+    out = per_tick.groupBy(*EXPERIMENT).agg(
+        F.min(F.when(has_m, F.struct("tick", "m"))).alias("first"),
+        F.max(F.when(has_m, F.struct("tick", "m"))).alias("last"),
+        F.coalesce(F.sum("rp"), F.lit(0.0)).alias("reproductions"))
+    improvement = F.col("last.m") - F.col("first.m")
+    return (out.where(F.col("first").isNotNull())
+            .select(*EXPERIMENT, F.col("first.m").alias("first_best"),
+                    F.col("last.m").alias("final_best"), improvement.alias("improvement"),
+                    "reproductions",
+                    F.when(F.col("reproductions") > 0,
+                           improvement / F.col("reproductions") * 1000).alias("gain_per_1000")))
+
+
 def time_to_target(spark: SparkSession, tables_dir: str, target: float = -500.0) -> DataFrame:
     """First tick at which an experiment's best fitness reaches ``target``."""
     m = experiment_best(_lines(spark, tables_dir))
