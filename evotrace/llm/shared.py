@@ -6,23 +6,31 @@ import tempfile
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Write df to the folder that spark.checkpoint.dir names, and go on from there.
+def folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that spark.checkpoint.dir names.
 
-    Executors that are lost later cost only the work done since. A session on one machine
-    that names no folder gets a temporary one; a cluster must name a folder that all of its
-    machines share.
+    A session on one machine that names none gets a temporary one; a cluster must name a
+    folder that all of its machines share.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        named = spark.conf.get("spark.checkpoint.dir", None)
         if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Write df to the shared folder and go on from there.
+
+    Executors that are lost later cost only the work done since.
+    """
+    folder(df.sparkSession)
     return df.checkpoint()
 
 
