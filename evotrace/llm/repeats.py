@@ -7,10 +7,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evotrace.llm import words
+from evotrace.llm import shared, words
 
 #: A suffix is compared by this many hashes of consecutive parts of its first words.
 PARTS = 3
@@ -62,8 +62,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                                              ["anchor", "doc_id"])
 
     keys = texts.mapInArrow(anchors, "anchor long, doc_id long")
-    twice = keys.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    known = keys.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    known = (keys.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+             .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
@@ -111,11 +111,14 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     text are looked at once. Null, empty and short texts lose nothing. Repeated and null
     doc_ids: see words.one_per_id. Only doc_id and text are read, so other columns can't clash.
     """
-    texts = words.one_per_id(docs)
-    hashed = texts.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    hashed = (docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+              .select("doc_id", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("text"))
+              .groupBy("doc_id").agg(F.max("text").alias("text")).select("doc_id", "text.*"))
     copies = hashed.groupBy("a", "b").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
-    texts = texts.join(hashed.join(copies, ["a", "b"]).select("doc_id", "head", "copies"), "doc_id")
-    places = repeated_windows(texts.where("doc_id = head").select("doc_id", "text"), window)
+    copies = shared.cut(hashed.join(copies, ["a", "b"]).select("doc_id", "copies", (F.col("doc_id") == F.col("head")).alias("first")))
+    texts = words.one_per_id(docs)
+    places = repeated_windows(texts.join(copies.where("first").select("doc_id"), "doc_id"), window)
+    texts = texts.join(copies, "doc_id")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):

@@ -128,9 +128,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
 def one_per_id(docs: DataFrame) -> DataFrame:
     """doc_id and text, one row for each doc_id that is not null.
 
-    Rows that repeat a doc_id count once, with the greatest of their texts; a null text is
-    empty. Other columns are left behind.
+    Rows that repeat a doc_id count once, with that of their texts whose hash is greatest; a
+    null text is empty. Other columns are left behind.
     """
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .where(F.col("doc_id").isNotNull())
-            .groupBy("doc_id").agg(F.max("text").alias("text")))
+            .groupBy("doc_id").agg(F.max_by("text", F.xxhash64("text")).alias("text")))
