@@ -58,12 +58,17 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             edge = np.zeros(span - 1, np.uint64)
             best = _sliding(np.r_[edge, np.where(whole, least, np.uint64(0)), edge], span, np.maximum)
             at = np.flatnonzero(best == grams)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), batch["doc_id"].take(pa.array(found.text[at]))],
-                                             ["anchor", "doc_id"])
+            owner, anchor = found.text[at], grams[at]
+            order = np.lexsort((anchor, owner))
+            owner, anchor = owner[order], anchor[order]
+            first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[first].view(np.int64)), batch["doc_id"].take(pa.array(owner[first])),
+                 pa.array(np.diff(np.r_[first, len(at)]))], ["anchor", "doc_id", "times"])
 
-    keys = texts.mapInArrow(anchors, "anchor long, doc_id long")
-    known = (keys.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-             .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    keys = texts.mapInArrow(anchors, "anchor long, doc_id long, times long")
+    known = (keys.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1")
+             .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
