@@ -121,15 +121,18 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
             near = near.values.to_numpy()
             at = np.minimum(np.searchsorted(ids[order], near), len(ids) - 1)
             lists.append(order[at[ids[order][at] == near]])
-        rows = []
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for i, found in search(matrix(table["unit"]), lists, least):
             first = [j for j in found if min(set(groups[i]) & set(groups[j])) == here[0]
                      and (here[1] == here[2] or blocks[i] != blocks[j] or _home(blocks[i], here))]
-            rows.append((ids[i], int(copies[first].sum()), min([ids[i], *ids[found]])))
-        return pa.table({name: pa.array([r[k] for r in rows], pa.int64()) for k, name in enumerate(("node", "links", "least"))})
-
-    found = shared.cut(dealt.join(graph, "node").groupBy(*keys).applyInArrow(find, "node long, links long, least long"))
-    groups = shared.components(found.select(F.col("node").alias("a"), F.col("least").alias("b")))
+            links[i] = copies[first].sum()
+            joined = np.unique(root[np.r_[i, found]])
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
+        return pa.table({"node": ids, "links": links, "member": ids[root]})
+
+    found = shared.cut(dealt.join(graph, "node").groupBy(*keys).applyInArrow(find, "node long, links long, member long"))
+    groups = shared.components(found.select(F.col("node").alias("a"), F.col("member").alias("b")))
     counted = (nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
                .join(groups, "node", "left")
                .select("label", "embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"),

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Edges that one task joins at a time.
+EDGES = 500_000
+
+
 def folder(spark: SparkSession) -> str:
     """The folder for intermediate tables that spark.checkpoint.dir names.
 
@@ -55,16 +59,17 @@ def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of the undirected edges (a, b).
 
-    component is the smallest node reachable. Union-find shortens the paths inside each
-    partition first. Then each step moves a node's neighbours to the
+    component is the smallest node reachable. Each task joins up to about EDGES edges by
+    union-find. If that takes several tasks, steps follow that move a node's neighbours to the
     smallest of them (first those above the node, then those below), until every node hangs
     on its component's smallest; the steps grow with the logarithm of the longest path.
     """
-    now = cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-              .distinct().mapInArrow(_forest, "a long, b long"))
+    edges = cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    parts = edges.count() // EDGES + 1
+    now = cut(edges.coalesce(parts).mapInArrow(_forest, "a long, b long"))
     seen = None
     while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() if parts > 1 else None
         if state == seen:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 now.select("b", "b").distinct())
