@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "population_points": PO.population_points,
     "population_timelines": PO.population_timelines,
     "population_energy_export": PO.population_energy_export,
+    "population_metric_maps": PO.population_metric_maps,
     "population_counter_totals": PO.population_counter_totals,
     "population_energy_stats": PO.population_energy_stats,
     "population_minute_activity": PO.population_minute_activity,

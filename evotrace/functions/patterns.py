@@ -52,6 +52,7 @@ INTEGER_FIELD = r"^\s*[+-]?\d+\s*$"
 NUMBER_FIELD = (
     r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
 )
+SIGNED_NAN = r"^\s*[+-](?i:nan)\s*$"
 
 # Marker of an Erlang crash report inside a console line.
 CRASH_MARKER = "CRASH REPORT"

@@ -29,22 +29,29 @@ def _fields() -> tuple[Column, Column, Column]:
     return F.size(parts), first, second
 
 
-def classified(lines: DataFrame, root: str = RESULTS_ROOT) -> DataFrame:
-    """All metric-file rows below ``root``, copies removed, with a validity reason.
-
-    Columns: path, line_no, line, timestamp, value, reason (NULL when valid).
-    A row is valid when its first comma field is an integer and its second a
-    decimal, exponent, nan or inf number; later fields are ignored.
-    """
+def _checked() -> tuple[Column, Column, Column]:
+    """Why a row can't be read (NULL if it can), its timestamp and its value."""
     n, first, second = _fields()
+    timestamp = F.when(first.rlike(P.INTEGER_FIELD), F.trim(first).try_cast("bigint"))
+    value = F.when(second.rlike(P.SIGNED_NAN), F.lit(float("nan"))).otherwise(F.trim(second).try_cast("double"))
     reason = (F.when(n < 2, F.lit("too_few_fields"))
-              .when(~first.rlike(P.INTEGER_FIELD), F.lit("bad_timestamp"))
+              .when(timestamp.isNull(), F.lit("bad_timestamp"))
               .when(~second.rlike(P.NUMBER_FIELD), F.lit("bad_value")))
-    out = lines.where(C.under(root)).select(
+    return reason, timestamp, value
+
+
+def classified(lines: DataFrame) -> DataFrame:
+    """All metric-file rows, copies removed, with a validity reason.
+
+    Columns: path, line_no, line, timestamp, value, reason (NULL when valid).
+    A row is valid when its first comma field is an integer of 64 bits and its second
+    a decimal, exponent, nan or inf number; later fields are ignored.
+    """
+    reason, timestamp, value = _checked()
+    return distinct_lines(lines.select(
         "path", "line_no", "line", reason.alias("reason"),
-        F.when(reason.isNull(), F.trim(first).try_cast("bigint")).alias("timestamp"),
-        F.when(reason.isNull(), F.trim(second).try_cast("double")).alias("value"))
-    return distinct_lines(out)
+        F.when(reason.isNull(), timestamp).alias("timestamp"),
+        F.when(reason.isNull(), value).alias("value")))
 
 
 def with_keys(df: DataFrame, root: str = RESULTS_ROOT) -> DataFrame:
@@ -61,27 +68,20 @@ def with_keys(df: DataFrame, root: str = RESULTS_ROOT) -> DataFrame:
 
 
 def readings(lines: DataFrame, root: str = RESULTS_ROOT, where: Column | None = None) -> DataFrame:
-    """Valid readings with path keys (all repeated timestamps kept)."""
-    n, first, second = _fields()
-    valid = (n >= 2) & first.rlike(P.INTEGER_FIELD) & second.rlike(P.NUMBER_FIELD)
-    base = lines.where(C.under(root))
-    if where is not None:
-        base = base.where(where)
-    out = base.where(valid).select(
-        "path", "line_no",
-        F.trim(first).try_cast("bigint").alias("timestamp"),
-        F.trim(second).try_cast("double").alias("value"))
+    """Valid readings with path keys (all repeated timestamps kept).
+
+    Files outside root are read too; they have no series.
+    """
+    reason, timestamp, value = _checked()
+    base = lines if where is None else lines.where(where)
+    out = base.where(reason.isNull()).select(
+        "path", "line_no", timestamp.alias("timestamp"), value.alias("value"))
     return with_keys(distinct_lines(out), root).select(*READING_COLUMNS)
 
 
-def rejects(lines: DataFrame, root: str = RESULTS_ROOT) -> DataFrame:
+def rejects(lines: DataFrame) -> DataFrame:
     """Rows that cannot be read: path, line_no, reason, line."""
-    n, first, second = _fields()
-    reason = (F.when(n < 2, F.lit("too_few_fields"))
-              .when(~first.rlike(P.INTEGER_FIELD), F.lit("bad_timestamp"))
-              .when(~second.rlike(P.NUMBER_FIELD), F.lit("bad_value")))
-    out = (lines.where(C.under(root))
-           .select("path", "line_no", reason.alias("reason"), "line")
+    out = (lines.select("path", "line_no", _checked()[0].alias("reason"), "line")
            .where(F.col("reason").isNotNull()))
     return distinct_lines(out)
 
@@ -132,7 +132,7 @@ def metric_files(lines: DataFrame, metric: str, root: str = RESULTS_ROOT,
     is read. Columns: path, series, experiment, population, second, value, line_no.
     """
     where = (C.under(root) & C.at_depth(root, 5, P.quote(metric)) if exact_depth
-             else F.col("path").endswith("/" + metric))
+             else C.under(root) & F.col("path").endswith("/" + metric))
     r = readings(lines, root, where=where).select("path", "line_no", "timestamp", "value")
     won = file_seconds(last_per_timestamp(r))
     return with_keys(won, root).select("path", "series", "experiment", "population", "metric",

@@ -59,6 +59,11 @@ def energy_points(lines: DataFrame, metrics: tuple[str, ...] = ("total_energy",)
             .select("path", "population", "line_no", "metric", "epoch", "value"))
 
 
+def population_metric_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per population with the timelines of all its counters."""
+    return metric_maps(population_timelines(spark, tables_dir))
+
+
 def population_energy_export(spark: SparkSession, tables_dir: str,
                              metrics: tuple[str, ...] = ("total_energy",)) -> DataFrame:
     """The allow-listed points (total energy by default) of every population."""

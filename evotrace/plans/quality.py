@@ -79,7 +79,7 @@ def repeated_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines delivered more than once, per table and file."""
     parts = []
     for name in LINE_TABLES:
-        lines = read_lines(spark, tables_dir, name, spread=False).select("path", "line_no")
+        lines = read_lines(spark, tables_dir, name).select("path", "line_no")
         copies = (lines.groupBy("path", "line_no").agg(F.count(F.lit(1)).alias("n"))
                   .where(F.col("n") > 1))
         parts.append(copies.groupBy("path").agg(

@@ -25,31 +25,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_lines(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one line table as stored (copies included).
-
-    Parsing is CPU-bound regex work. A small table stored in few row groups
-    scans as fewer tasks than there are cores; with ``spread`` such a scan is
-    hash-partitioned on the line key and its copies dropped right away (no
-    second shuffle: the partitioning already groups copies). The aggregate also
-    keeps the regex filters of the jobs above the shuffle, so every core parses.
-    On a large input the scan has more splits than cores and nothing is added:
-    filters run in the scan tasks and only parsed rows are deduplicated.
-    """
-    df = spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, name))
-    if spread:
-        cores, splits = _cores_and_splits(spark, df)
-        if splits < cores:
-            df = df.repartition(cores, "path", "line_no").dropDuplicates(["path", "line_no"])
-    return df
-
-
-def _cores_and_splits(spark: SparkSession, df: DataFrame) -> tuple[int, int]:
-    """Task slots of the session and scan splits of ``df`` (equal when unknown)."""
-    try:
-        return spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access plan the scan as it is
-        return 1, 1
+def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one line table as stored (copies included)."""
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(tables_dir, name))
 
 
 def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -60,8 +38,3 @@ def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no")
     collapses before the shuffle instead of landing whole in one task.
     """
     return lines.dropDuplicates(list(keys))
-
-
-def lines_under(lines: DataFrame, root: str) -> DataFrame:
-    """Rows whose path lies below ``root`` (a prefix filter pushed to the scan)."""
-    return lines.where(F.col("path").startswith(root.rstrip("/") + "/"))

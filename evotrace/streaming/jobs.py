@@ -2,10 +2,10 @@
 
 Every job reads a line table as a Parquet file stream, keeps its progress in a
 checkpoint, and writes exactly once: file sinks record committed batches in
-their own log, and ``foreachBatch`` writers replace the folder of a replayed
-batch. A line delivered twice must count once however late it arrives, so no
+their own log, and ``foreachBatch`` writers add a folder for each attempt of a
+batch, of which readers take the last. A line delivered twice must count once however late it arrives, so no
 watermark is set. By default copies are dropped with state-store deduplication
-on ``(path, line_no)``; with ``dedup="on_read"`` the streams keep no per-line
+on ``(path, line_no)``; with ``dedup="on_read"``, which the jobs use where lines are many, the streams keep no per-line
 state (which grows with the input) and drop copies when the table is read.
 
 The ``*_stream`` functions start a query and return it; the jobs taking
@@ -61,8 +61,11 @@ def read_stream(spark: SparkSession, folder: str, file_glob: str = "*",
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored line table (``<tables_dir>/<name>.parquet``) as a stream."""
-    return read_stream(spark, tables_dir, f"{name}.parquet")
+    """One stored line table as a stream, be it a file or a folder of part files.
+
+    The brackets make the path a pattern, which streams accept for both.
+    """
+    return read_stream(spark, os.path.join(tables_dir, f"[{name[0]}]{name[1:]}.parquet"))
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -148,9 +151,9 @@ def entries_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement entries written by the streaming ingest, after all input arrived."""
     base = work_dir(spark, "entries-ingest")
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
-    for q in entries_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"), True):
+    for q in entries_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"), True, "on_read"):
         q.awaitTermination()
-    return read_entries(spark, os.path.join(base, "out"))
+    return read_entries(spark, os.path.join(base, "out"), "on_read")
 
 
 # --- best fitness curve -----------------------------------------------------------
@@ -229,8 +232,8 @@ def streaming_reproduction_per_minute(spark: SparkSession, tables_dir: str) -> D
     base = work_dir(spark, "reproduction-minutes")
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
     reproduction_minutes_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
-                                True).awaitTermination()
-    return read_reproduction_minutes(spark, os.path.join(base, "out"))
+                                True, "on_read").awaitTermination()
+    return read_reproduction_minutes(spark, os.path.join(base, "out"), "on_read")
 
 
 # --- low population alerts --------------------------------------------------------
@@ -311,5 +314,5 @@ def streaming_experiment_progress(spark: SparkSession, tables_dir: str) -> DataF
     base = work_dir(spark, "progress")
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
     progress_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
-                    True).awaitTermination()
-    return read_progress(spark, os.path.join(base, "out"))
+                    True, "on_read").awaitTermination()
+    return read_progress(spark, os.path.join(base, "out"), "on_read")

@@ -25,7 +25,7 @@ def _as_dict(df, keys, value="value"):
 
 
 def test_result_does_not_depend_on_partitioning(spark, odd):
-    lines = read_lines(spark, odd, CONSOLE_LINES, spread=False)
+    lines = read_lines(spark, odd, CONSOLE_LINES)
     a = _as_dict(CC.best_fitness_curve(lines.repartition(1)), ["series", "tick"])
     b = _as_dict(CC.best_fitness_curve(lines.repartition(13, "line")), ["series", "tick"])
     assert a.keys() == b.keys()
@@ -69,7 +69,7 @@ def test_single_experiment_curves_agree(spark):
 
 
 def test_shifting_a_file_in_time_changes_nothing(spark, odd):
-    lines = read_lines(spark, odd, METRIC_LINES, spread=False)
+    lines = read_lines(spark, odd, METRIC_LINES)
     target = lines.select("path").where(F.col("path").endswith("/fitness")).first()["path"]
     parts = F.split("line", ",")
     shifted = lines.withColumn("line", F.when(

@@ -124,3 +124,13 @@ def test_replayed_changelog_batch_counts_once(spark, tmp_path):
     assert rows == [("a", 1.0, 0), ("a", 5.0, 1), ("b", 2.0, 0)]
     latest = sorted(map(tuple, changelog.read_latest(spark, table, ["k"], schema).collect()))
     assert latest == [("a", 5.0), ("b", 2.0)]
+
+
+@pytest.mark.parametrize("job,table", [
+    ("entries_stream_ingest", "console_lines"), ("streaming_best_fitness_curve", "console_lines"),
+    ("streaming_reproduction_per_minute", "console_lines"), ("streaming_experiment_progress", "console_lines"),
+    ("streaming_low_population_alerts", "population_lines")])
+def test_jobs_read_tables_of_part_files(spark, tmp_path, odd_dir, job, table):
+    spark.read.parquet(f"{odd_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    parts, whole = (sorted(map(str, getattr(J, job)(spark, str(d)).collect())) for d in (tmp_path, odd_dir))
+    assert parts == whole != []
