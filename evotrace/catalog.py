@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evotrace.plans import console_charts as CC
 from evotrace.plans import experiments as EX
+from evotrace.plans import islands as IS
 from evotrace.plans import metric_files as MF
 from evotrace.plans import models as MO
 from evotrace.plans import populations as PO
@@ -45,6 +46,8 @@ JOBS: dict[str, Job] = {
     "experiment_summary": EX.experiment_summary,
     "time_to_target": EX.time_to_target,
     "search_efficiency": EX.search_efficiency,
+    "expected_running_time": EX.expected_running_time,
+    "series_rank_test": EX.series_rank_test,
     "running_best_fitness_curve": EX.running_best_fitness_curve,
     "best_fitness_spread": EX.best_fitness_spread,
     "fitness_plateaus": EX.fitness_plateaus,
@@ -71,6 +74,10 @@ JOBS: dict[str, Job] = {
     "fitness_agents_alignment": MF.fitness_agents_alignment,
     "final_population_fitness": MF.final_population_fitness,
     "metric_file_coverage": MF.metric_file_coverage,
+    "metric_load_check": MF.metric_load_check,
+    # island logs
+    "migration_flow": IS.migration_flow,
+    "population_log_check": IS.population_log_check,
     # population monitor logs
     "population_points": PO.population_points,
     "population_timelines": PO.population_timelines,
@@ -85,6 +92,7 @@ JOBS: dict[str, Job] = {
     "log_file_inventory": QA.log_file_inventory,
     "log_level_summary": QA.log_level_summary,
     "crash_summary": QA.crash_summary,
+    "log_message_catalog": QA.log_message_catalog,
     "late_lines": QA.late_lines,
     "repeated_rows_report": QA.repeated_rows_report,
     # streaming (run over everything available, then read back)

@@ -13,6 +13,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from evotrace.catalog import JOBS
+from evotrace.operators.entries import LOG_ROOT
+from evotrace.operators.points import MONITOR_ROOT
+from evotrace.operators.readings import RESULTS_ROOT
 from evotrace.session import build_session
 from evotrace.sources.files import ingest_tree
 from evotrace.sources.tables import CONSOLE_LINES, METRIC_LINES, POPULATION_LINES, table_path
@@ -29,11 +32,11 @@ def ingest(argv: list[str]) -> int:
     args = parser.parse_args(argv)
     owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
-    for root, name, glob in ((args.logs, CONSOLE_LINES, "console.log*"),
-                             (args.results, METRIC_LINES, None),
-                             (args.monitor, POPULATION_LINES, "console.log*")):
+    for root, name, glob, stored in ((args.logs, CONSOLE_LINES, "console.log*", LOG_ROOT),
+                                     (args.results, METRIC_LINES, None, RESULTS_ROOT),
+                                     (args.monitor, POPULATION_LINES, "console.log*", MONITOR_ROOT)):
         if root:
-            ingest_tree(spark, root, table_path(args.tables, name), glob)
+            ingest_tree(spark, root, table_path(args.tables, name), glob, stored_root=stored)
             print(f"{name}: {table_path(args.tables, name)}")
     if owned:
         spark.stop()

@@ -49,6 +49,10 @@ def file_filter(layout: str, root: str = LOG_ROOT) -> Column:
     raise ValueError(f"unknown layout {layout!r}")
 
 
+def _path_keys(root: str) -> dict[str, Column]:
+    return {"series": C.segment_below(root), "experiment": C.segment_from_end(3), "node": C.segment_from_end(2)}
+
+
 def parsed(lines: DataFrame, root: str = LOG_ROOT, layout: str = ANY_DEPTH) -> DataFrame:
     """Every measurement line of the chosen files, parsed, copies not yet removed.
 
@@ -68,9 +72,7 @@ def parsed(lines: DataFrame, root: str = LOG_ROOT, layout: str = ANY_DEPTH) -> D
         .where(line.contains("<MEASUREMENT-") & line.rlike(m))
         .select(
             "path", "line_no", "line",
-            C.segment_below(root).alias("series"),
-            C.segment_from_end(3).alias("experiment"),
-            C.segment_from_end(2).alias("node"),
+            *(key.alias(name) for name, key in _path_keys(root).items()),
             F.regexp_extract(line, m, 4).alias("origin"),
             F.concat_ws(" ", F.regexp_extract(line, m, 1), F.regexp_extract(line, m, 2))
             .alias("clock_text"),
@@ -91,13 +93,20 @@ def accepted(lines: DataFrame, columns: list[str | Column] | None = None,
     ``where`` is applied before deduplication. With ``distinct`` a line
     delivered twice counts once; jobs whose aggregates are all idempotent
     (max, min, distinct counts) pass ``False`` and skip that shuffle with the
-    same result.
+    same result. Keys that follow from the path are read after copies are gone,
+    so that numbers alone can be deduplicated by hashing.
     """
     out = parsed(lines, root, layout).where(~F.col("bad_number"))
     if where is not None:
         out = out.where(where)
-    out = out.select("path", "line_no", *(columns or ENTRY_COLUMNS[2:]))
-    return distinct_lines(out) if distinct else out
+    columns = columns or ENTRY_COLUMNS[2:]
+    if not distinct:
+        return out.select("path", "line_no", *columns)
+    keys = _path_keys(root)
+    late = [isinstance(c, str) and c in keys for c in columns]
+    out = distinct_lines(out.select("path", "line_no", *(c for c, k in zip(columns, late) if not k)))
+    rest = iter(out.columns[2:])
+    return out.select("path", "line_no", *(keys[c].alias(c) if k else next(rest) for c, k in zip(columns, late)))
 
 
 def metric(name: str) -> Column:

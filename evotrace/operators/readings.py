@@ -67,16 +67,19 @@ def with_keys(df: DataFrame, root: str = RESULTS_ROOT) -> DataFrame:
         C.segment_from_end(1).alias("metric"))
 
 
-def readings(lines: DataFrame, root: str = RESULTS_ROOT, where: Column | None = None) -> DataFrame:
+def readings(lines: DataFrame, root: str = RESULTS_ROOT, where: Column | None = None,
+             distinct: bool = True) -> DataFrame:
     """Valid readings with path keys (all repeated timestamps kept).
 
-    Files outside root are read too; they have no series.
+    Files outside root are read too; they have no series. Jobs that go on to
+    ``last_per_timestamp`` pass ``distinct=False``: copies of a line are equal, so
+    the winner is the same without the shuffle that removes them.
     """
     reason, timestamp, value = _checked()
     base = lines if where is None else lines.where(where)
     out = base.where(reason.isNull()).select(
         "path", "line_no", timestamp.alias("timestamp"), value.alias("value"))
-    return with_keys(distinct_lines(out), root).select(*READING_COLUMNS)
+    return with_keys(distinct_lines(out) if distinct else out, root).select(*READING_COLUMNS)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
@@ -93,9 +96,8 @@ def last_per_timestamp(readings_df: DataFrame, keys=("path",)) -> DataFrame:
     timestamps, and the partial step combines before the shuffle.
     """
     other = [c for c in readings_df.columns if c not in (*keys, "timestamp")]
-    won = F.max_by(F.struct(*other), "line_no")
-    return (readings_df.groupBy(*keys, "timestamp").agg(won.alias("_w"))
-            .select(*keys, "timestamp", "_w.*"))
+    return readings_df.groupBy(*keys, "timestamp").agg(
+        *(F.max(c).alias(c) if c == "line_no" else F.max_by(c, "line_no").alias(c) for c in other))
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -133,7 +135,24 @@ def metric_files(lines: DataFrame, metric: str, root: str = RESULTS_ROOT,
     """
     where = (C.under(root) & C.at_depth(root, 5, P.quote(metric)) if exact_depth
              else C.under(root) & F.col("path").endswith("/" + metric))
-    r = readings(lines, root, where=where).select("path", "line_no", "timestamp", "value")
+    r = readings(lines, root, where=where, distinct=False).select("path", "line_no", "timestamp", "value")
     won = file_seconds(last_per_timestamp(r))
     return with_keys(won, root).select("path", "series", "experiment", "population", "metric",
                                        "second", "value", "line_no")
+
+
+class RejectedReadings(ValueError):
+    """Raised when a strict load meets a row that can't be read."""
+
+
+def strict_load(lines: DataFrame, series: str, metric: str, out_dir: str, root: str = RESULTS_ROOT) -> None:
+    """Write the readings of one series and metric, or fail if any of its rows is malformed.
+
+    The error names a bad row. Rows are checked before anything is written.
+    """
+    chosen = C.at_depth(root, 5, P.quote(metric)) & (C.segment_below(root) == series)
+    load = lines.where(C.under(root) & chosen)
+    bad = rejects(load).limit(1).collect()
+    if bad:
+        raise RejectedReadings(f"{bad[0]['path']}:{bad[0]['line_no']}: {bad[0]['reason']}")
+    readings(load, root).write.parquet(out_dir)

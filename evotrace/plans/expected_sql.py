@@ -1,7 +1,7 @@
 """SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a standalone query over the raw line tables registered as
-views named ``console_lines``, ``metric_lines`` and ``population_lines``. The
+views under their own names. The
 tests run it next to the Spark job and compare the rows. The SQL is written
 for clarity, not speed: it deduplicates whole tables first and parses with
 RE2 regexes.
@@ -27,10 +27,10 @@ def metric(name: str) -> str:
     return (f"CAST(regexp_extract_all(payload, '\\{{{name},([-.0-9]+)\\}}', 1)[-1] AS DOUBLE)")
 
 
-def entries_ctes(files: str = ANY_DEPTH, p: str = "") -> str:
+def entries_ctes(files: str = ANY_DEPTH, p: str = "", table: str = "console_lines") -> str:
     """CTEs ``<p>cand`` (parsed measurement lines, copies removed) and ``<p>ent`` (accepted)."""
     return f"""
-{p}src AS (SELECT DISTINCT path, line_no, line FROM console_lines WHERE {files}),
+{p}src AS (SELECT DISTINCT path, line_no, line FROM {table} WHERE {files}),
 {p}g AS (
   SELECT path, line_no, line,
          regexp_extract(line, '{_MEAS}', ['d', 't', 'lvl', 'origin', 'tick', 'step', 'payload']) AS m
@@ -567,9 +567,87 @@ c AS (SELECT table_name, path, line_no, count(*) AS n FROM k GROUP BY ALL HAVING
 SELECT table_name, path, count(*) AS repeated_lines, sum(n - 1) AS extra_rows FROM c GROUP BY ALL
 """
 
+LOG_MESSAGE_CATALOG = r"""
+WITH src AS (SELECT DISTINCT path, line_no, line FROM console_lines WHERE NOT contains(line, '<MEASUREMENT-')),
+t AS (SELECT path, split_part(line, chr(10), 1) AS message,
+             regexp_extract(line, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}') AS clock FROM src),
+k AS (SELECT path, strptime(nullif(clock, ''), '%Y-%m-%d %H:%M:%S.%g') AS clock,
+             regexp_replace(CASE WHEN clock = '' THEN message ELSE regexp_replace(substr(message, 24), '^\s+', '') END,
+                            '[0-9]+', '#', 'g') AS template FROM t)
+SELECT template, count(*) AS lines, count(DISTINCT path) AS files,
+       count(DISTINCT (split_part(substr(path, 16), '/', 1), string_split(path, '/')[-3])) AS experiments,
+       min(clock) AS first_at, max(clock) AS last_at
+FROM k GROUP BY template
+"""
+
+EXPECTED_RUNNING_TIME = _m_of_t() + """
+, r AS (SELECT series, experiment, target, max(tick) AS last_tick, min(tick) FILTER (WHERE value >= target) AS first_tick
+        FROM m CROSS JOIN (VALUES (-1000.0), (-500.0), (-100.0), (-50.0)) AS t(target) GROUP BY ALL)
+SELECT series, CAST(target AS DOUBLE) AS target, count(*) AS experiments, count(first_tick) AS successes,
+       sum(coalesce(first_tick, last_tick)) / nullif(count(first_tick), 0) AS expected_ticks
+FROM r GROUP BY ALL
+"""
+
+SERIES_RANK_TEST = _m_of_t() + """
+, b AS (SELECT series, experiment, max(value) AS x FROM m GROUP BY ALL)
+, n AS (SELECT series, count(*) AS n FROM b GROUP BY ALL)
+, p AS (SELECT a.series AS series_a, b.series AS series_b,
+               avg(CASE WHEN a.x > b.x THEN 1.0 WHEN a.x = b.x THEN 0.5 ELSE 0.0 END) AS superiority
+        FROM b AS a JOIN b ON a.series < b.series GROUP BY ALL)
+, g AS (SELECT series_a, series_b, x, count(*) AS t FROM p JOIN b ON b.series IN (series_a, series_b) GROUP BY ALL)
+, t AS (SELECT series_a, series_b, sum(t * t * t - t) AS ties FROM g GROUP BY ALL)
+, s AS (SELECT p.*, a.n AS n_a, b.n AS n_b, ties, a.n + b.n AS n
+        FROM p JOIN t USING (series_a, series_b) JOIN n AS a ON a.series = series_a JOIN n AS b ON b.series = series_b)
+, z AS (SELECT *, (superiority - 0.5) * n_a * n_b / nullif(sqrt(n_a * n_b / 12 * (n + 1 - ties / (n * (n - 1)))), 0) AS z FROM s)
+SELECT series_a, series_b, n_a, n_b, superiority, z, z > 1.96 OR z < -1.96 AS significant FROM z
+"""
+
+METRIC_LOAD_CHECK = _READINGS + f"""
+, r AS (SELECT *, split_part(substr(path, 19), '/', 1) AS series, string_split(path, '/')[-1] AS metric
+        FROM c WHERE {_EXACT.format(metric='[^/]+')})
+SELECT series, metric, count(DISTINCT path) AS files, count(*) AS rows, count(reason) AS bad_rows,
+       min(path) FILTER (WHERE reason IS NOT NULL) AS first_bad_path,
+       arg_min(line_no, (path, line_no)) FILTER (WHERE reason IS NOT NULL) AS first_bad_line_no, count(reason) = 0 AS accepted
+FROM r GROUP BY series, metric
+"""
+
+_ISLANDS = entries_ctes("path LIKE '/data/evo/islands/%/console.log'", "i_", "island_lines")
+
+MIGRATION_FLOW = f"""
+WITH {_ISLANDS}, e AS (
+  SELECT string_split(path, '/') AS parts, origin, tick, {metric('migration')} AS near,
+         {metric('node_migration')} AS far, {metric('received_agents')} AS got FROM i_ent)
+SELECT parts[5] AS series, parts[6] AS experiment, parts[7] AS host, parts[8] AS node, origin, tick,
+       sum(coalesce(near, 0) + coalesce(far, 0)) AS sent, sum(coalesce(got, 0)) AS received,
+       sum(coalesce(got, 0)) - sum(coalesce(near, 0) + coalesce(far, 0)) AS net
+FROM e WHERE len(parts) = 9 AND coalesce(near, far, got) IS NOT NULL GROUP BY ALL
+"""
+
+POPULATION_LOG_CHECK = _READINGS + f"""
+, {_ISLANDS}
+, file AS (SELECT path, timestamp, value FROM latest WHERE path LIKE '%/agents_count' AND isfinite(value))
+, e AS (SELECT path AS log_path, origin, line_no, {metric('agents_count')} AS value,
+               CAST(floor(epoch(try_strptime(clock_text, '%Y-%m-%d %H:%M:%S.%g'))) AS BIGINT) AS timestamp FROM i_ent)
+, log AS (SELECT i.folder || '/agents_count' AS path, timestamp, arg_max(value, line_no) AS value
+          FROM e JOIN population_islands AS i USING (log_path, origin)
+          WHERE value IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL)
+, compared AS (SELECT file.path, count(*) AS file_seconds, count(log.value) AS shared,
+               count(*) FILTER (WHERE log.value <> file.value) AS differing, max(abs(log.value - file.value)) AS max_difference
+        FROM file LEFT JOIN log USING (path, timestamp) GROUP BY file.path)
+SELECT path, path IN (SELECT folder || '/agents_count' FROM population_islands) AS mapped, file_seconds,
+       (SELECT count(*) FROM log WHERE log.path = compared.path) AS log_seconds, shared, differing, max_difference
+FROM compared
+"""
+
 # name -> SQL, for the jobs whose result the SQL states exactly
 BY_JOB: dict[str, str] = {
     "best_fitness_chart": BEST_FITNESS_CHART,
+    "log_message_catalog": LOG_MESSAGE_CATALOG,
+    "expected_running_time": EXPECTED_RUNNING_TIME,
+    "series_rank_test": SERIES_RANK_TEST,
+    "metric_load_check": METRIC_LOAD_CHECK,
+    "migration_flow": MIGRATION_FLOW,
+    "population_log_check": POPULATION_LOG_CHECK,
     "rotated_logs_best_fitness_curve": ROTATED_LOGS_BEST_FITNESS_CURVE,
     "best_fitness_pooled_chart": BEST_FITNESS_POOLED_CHART,
     "energy_pooled_chart": ENERGY_POOLED_CHART,

@@ -8,7 +8,7 @@ than the entries it comes from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evotrace.functions import columns as C
@@ -68,7 +68,7 @@ def write_entries(lines: DataFrame, entries_dir: str, rejects_dir: str,
     (with ``mode="overwrite"`` chosen by the caller) leaves the tables unchanged.
     """
     E.accepted(lines, root=root).write.mode(mode).parquet(entries_dir)
-    E.reject_reasons(lines, root=root).write.mode(mode).parquet(rejects_dir)
+    E.reject_reasons(lines, root=root).where("reason = 'bad_number'").write.mode(mode).parquet(rejects_dir)
 
 
 # --- per experiment and tick ------------------------------------------------------
@@ -191,6 +191,54 @@ def time_to_target(spark: SparkSession, tables_dir: str, target: float = -500.0)
                     F.col("hit.value").alias("best_at_first")))
 
 
+def expected_running_time(spark: SparkSession, tables_dir: str,
+                          targets: tuple[float, ...] = (-1000.0, -500.0, -100.0, -50.0)) -> DataFrame:
+    """Mean ticks a configuration needs to reach each target fitness, failed runs included.
+
+    All ticks spent, up to success or to the end of runs that never get there, are divided by
+    the number of successes; NULL if there are none.
+    """
+    m = experiment_best(_lines(spark, tables_dir))
+    targets = sorted({float(t) for t in targets})
+    runs = m.groupBy(*EXPERIMENT).agg(F.max("tick").alias("last_tick"), F.array(*(
+        F.struct(F.lit(t).alias("target"), F.min(F.when(F.col("value") >= t, F.col("tick"))).alias("first_tick"))
+        for t in targets)).alias("reached"))
+    return (runs.select("series", "last_tick", F.inline("reached")).groupBy("series", "target").agg(
+        F.count(F.lit(1)).alias("experiments"), F.count("first_tick").alias("successes"),
+        F.try_divide(F.sum(F.coalesce("first_tick", "last_tick")), F.count("first_tick")).alias("expected_ticks")))
+
+
+def series_rank_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank-sum test for every two series: does one reach better fitness than chance explains?
+
+    superiority is the share of pairings of their experiments that series_a wins, ties counting
+    half. Pairings are counted from running totals over the sorted fitness values, never listed.
+    """
+    best = (experiment_best(_lines(spark, tables_dir)).groupBy(*EXPERIMENT).agg(F.max("value").alias("x"))
+            .groupBy("series", "x").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    best = materialize(best)
+    others = best.select(F.col("series").alias("other")).distinct()
+    mine, other = F.col("series"), F.col("other")
+    first = mine < other
+    values = (best.join(others, mine != other)       # one row per series: the result has one per pair of them
+              .groupBy(F.least(mine, other).alias("series_a"), F.greatest(mine, other).alias("series_b"), "x")
+              .agg(F.sum(F.when(first, F.col("n")).otherwise(0.0)).alias("a"),
+                   F.sum(F.when(first, 0.0).otherwise(F.col("n"))).alias("b")))
+    below = Window.partitionBy("series_a", "series_b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    tied = F.col("a") + F.col("b")
+    sums = (values.withColumn("below", F.coalesce(F.sum("b").over(below), F.lit(0.0)))
+            .groupBy("series_a", "series_b").agg(
+                F.sum("a").alias("a"), F.sum("b").alias("b"),
+                F.sum(F.col("a") * (F.col("below") + F.col("b") / 2)).alias("won"),
+                F.sum(tied * tied * tied - tied).alias("ties")))
+    pairings, n = F.col("a") * F.col("b"), F.col("a") + F.col("b")
+    deviation = F.sqrt(pairings / 12 * (n + 1 - F.col("ties") / (n * (n - 1))))
+    return (sums.withColumn("superiority", F.col("won") / pairings)
+            .withColumn("z", F.when(deviation > 0, (F.col("superiority") - 0.5) * pairings / deviation))
+            .select("series_a", "series_b", F.col("a").cast("bigint").alias("n_a"), F.col("b").cast("bigint").alias("n_b"),
+                    "superiority", "z", (F.abs("z") > 1.96).alias("significant")))
+
+
 def best_so_far(lines: DataFrame, root: str = E.LOG_ROOT) -> DataFrame:
     """m(t) with the running maximum over the experiment's ticks up to t."""
     m = experiment_best(lines, root)

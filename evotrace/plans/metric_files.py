@@ -37,14 +37,14 @@ def metric_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     The whole table arrives as one batch here; ``readings.merge_latest`` is the
     same merge used batch after batch and gives this result for any split.
     """
-    r = R.readings(_lines(spark, tables_dir)).select("path", "timestamp", "value", "line_no")
+    r = R.readings(_lines(spark, tables_dir), distinct=False).select("path", "timestamp", "value", "line_no")
     empty = spark.createDataFrame([], "path string, timestamp bigint, value double, line_no bigint")
     return R.merge_latest(empty, r)
 
 
 def metric_file_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every metric file on its own axis of seconds since its first timestamp."""
-    r = R.readings(_lines(spark, tables_dir)).select("path", "line_no", "timestamp", "value")
+    r = R.readings(_lines(spark, tables_dir), distinct=False).select("path", "line_no", "timestamp", "value")
     won = R.file_seconds(R.last_per_timestamp(r))
     return R.with_keys(won).select("path", "series", "experiment", "population", "metric",
                                    "second", "value")
@@ -176,7 +176,7 @@ def fitness_agents_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligns them without a join.
     """
     lines = _lines(spark, tables_dir)
-    r = R.readings(lines, where=C.segment_from_end(1).isin("fitness", "agents_count"))
+    r = R.readings(lines, where=C.segment_from_end(1).isin("fitness", "agents_count"), distinct=False)
     won = R.file_seconds(R.last_per_timestamp(
         r.select("path", "line_no", "timestamp", "value")))
     folder = F.regexp_replace("path", "/[^/]*$", "")
@@ -217,6 +217,24 @@ def metric_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("unordered", F.lit(0)).alias("unordered"))
 
 
+def metric_load_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which loads, each a series and metric, hold rows that can't be read, and the first of them.
+
+    ``readings.strict_load`` refuses the loads that aren't accepted here.
+    """
+    lines = _lines(spark, tables_dir).where(C.under(R.RESULTS_ROOT) & C.at_depth(R.RESULTS_ROOT, 5, "[^/]+"))
+    bad = F.col("reason").isNotNull()
+    files = R.classified(lines).groupBy("path").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad_rows"),
+        F.min(F.when(bad, F.col("line_no"))).alias("line_no"))
+    first = F.min(F.when(F.col("bad_rows") > 0, F.struct("path", "line_no")))
+    return (R.with_keys(files).groupBy("series", "metric").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("bad_rows").alias("bad_rows"),
+        first.alias("first"))
+        .select("series", "metric", "files", "rows", "bad_rows", F.col("first.path").alias("first_bad_path"),
+                F.col("first.line_no").alias("first_bad_line_no"), (F.col("bad_rows") == 0).alias("accepted")))
+
+
 def population_lifetime_summary(spark: SparkSession, tables_dir: str,
                                 below: float = EMPTY_BELOW) -> DataFrame:
     """Life of every population: seconds alive, extinctions, recoveries, longest low stretch.

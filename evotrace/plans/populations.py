@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evotrace.operators import points as PT
 from evotrace.operators import scans
+from evotrace.session import work_dir
 from evotrace.sources.tables import POPULATION_LINES, read_lines
 
 WRAP_DROP = 43200
@@ -66,8 +69,14 @@ def population_metric_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def population_energy_export(spark: SparkSession, tables_dir: str,
                              metrics: tuple[str, ...] = ("total_energy",)) -> DataFrame:
-    """The allow-listed points (total energy by default) of every population."""
-    return energy_points(read_lines(spark, tables_dir, POPULATION_LINES), metrics)
+    """The allow-listed points (total energy by default), written to one folder per population.
+
+    The export lies in a fresh folder below the session's shared one; the rows returned are
+    read back from it.
+    """
+    out = os.path.join(work_dir(spark, "population-export"), "points")
+    export_by_population(energy_points(read_lines(spark, tables_dir, POPULATION_LINES), metrics), out)
+    return read_export(spark, out)
 
 
 def export_by_population(points_df: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:

@@ -51,6 +51,23 @@ def log_level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("crash").alias("crash_reports"))
 
 
+def log_message_catalog(spark: SparkSession, tables_dir: str, root: str = E.LOG_ROOT) -> DataFrame:
+    """Kinds of messages besides measurements: how often, where and when each occurs.
+
+    A message is a line's text up to its first line feed without the clock; numbers in it are
+    replaced by #, so messages that differ only in processes or nodes are one kind.
+    """
+    text = F.regexp_replace(F.substring_index("line", "\n", 1), P.CLOCK_PREFIX + r"\s*", "")
+    lines = distinct_lines(_console(spark, tables_dir).where(~F.col("line").contains("<MEASUREMENT-")).select(
+        "path", "line_no", F.regexp_replace(text, "[0-9]+", "#").alias("template"), C.line_clock().alias("clock")))
+    files = lines.groupBy("template", "path").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("clock").alias("first_at"), F.max("clock").alias("last_at"))
+    return files.groupBy("template").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"),
+        F.count_distinct(F.struct(C.segment_below(root), C.segment_from_end(3))).alias("experiments"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+
+
 def crash_summary(spark: SparkSession, tables_dir: str, root: str = E.LOG_ROOT) -> DataFrame:
     """Error lines, crash reports and the first error time per experiment."""
     lv = _levels(_console(spark, tables_dir))

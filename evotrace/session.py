@@ -4,6 +4,7 @@ access to the shared folder used to cut lineage."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,18 +55,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").startswith("local")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path below the shared checkpoint folder for a job's own output.
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's checkpoint and output.
 
-    Jobs that must materialise an intermediate table (stream progress, batch
-    merges) write it here, never to a machine-local folder.
+    It lies below the session's shared checkpoint folder. Only a local session
+    without one falls back to a temporary folder, since its disk is the only one.
     """
     base = shared_dir(spark)
     if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) so jobs can write their state")
-    return os.path.join(base, f"evotrace-{name}-{uuid.uuid4().hex[:12]}")
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for what jobs write")
+        base = tempfile.mkdtemp(prefix="evotrace-")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 CONSOLE_LINES = "console_lines"
 METRIC_LINES = "metric_lines"
 POPULATION_LINES = "population_lines"
+ISLAND_LINES = "island_lines"
 LINE_TABLES = (CONSOLE_LINES, METRIC_LINES, POPULATION_LINES)
 
 LINE_SCHEMA = "path string, line_no bigint, line string"

@@ -16,8 +16,6 @@ to finish and return the table it wrote.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from evotrace.functions import columns as C
 from evotrace.operators import entries as E
 from evotrace.operators import points as PT
-from evotrace.session import is_local, shared_dir
+from evotrace.session import work_dir
 from evotrace.sources.tables import CONSOLE_LINES, LINE_SCHEMA, POPULATION_LINES
 from evotrace.streaming import changelog
 
@@ -68,20 +66,6 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return read_stream(spark, os.path.join(tables_dir, f"[{name[0]}]{name[1:]}.parquet"))
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's checkpoint and output.
-
-    It lies below the session's shared checkpoint folder. Only a local session
-    without one falls back to a temporary folder, since its disk is the only one.
-    """
-    base = shared_dir(spark)
-    if not base:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state")
-        base = tempfile.mkdtemp(prefix="evotrace-stream-")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def _file_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w

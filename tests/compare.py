@@ -8,12 +8,12 @@ import os
 
 import duckdb
 
-LINE_TABLES = ("console_lines", "metric_lines", "population_lines")
+TABLES = ("console_lines", "metric_lines", "population_lines", "island_lines", "population_islands")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in LINE_TABLES:
+    for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con

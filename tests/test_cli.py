@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from fixtures import MEASUREMENT_LOGS
+from fixtures import MEASUREMENT_LOGS, lines_table
 from evotrace import cli
 from evotrace.catalog import JOBS
+from evotrace.plans import console_charts
 
 
 def test_list_names_every_job(capsys):
@@ -35,3 +36,6 @@ def test_ingest_then_run(spark, tmp_path, capsys):
     assert (tables / "console_lines.parquet").exists()
     assert cli.main(["log_file_inventory", str(tables), "--show", "5"]) == 0
     assert "console.log" in capsys.readouterr().out
+    got = sorted(map(tuple, JOBS["best_fitness_chart"](spark, str(tables)).collect()))
+    want = sorted(map(tuple, console_charts.best_fitness_curve(lines_table(spark, MEASUREMENT_LOGS), root="/logs").collect()))
+    assert got == want and got

@@ -25,7 +25,7 @@ def test_no_python_runs_per_row(spark, data_dir, capsys, name):
 
 @pytest.mark.parametrize("name,root", [("best_fitness_chart", "/data/evo/logs/"),
                                        ("best_fitness_pooled_chart", "/data/evo/logs/"),
-                                       ("metric_readings", "/data/evo/results/")])
+                                       ("metric_load_check", "/data/evo/results/")])
 def test_path_filters_reach_the_parquet_scan(spark, data_dir, capsys, name, root):
     plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")), capsys)
     assert f"StringStartsWith(path,{root})" in plan
@@ -42,3 +42,8 @@ def test_measurement_lines_are_parsed_in_generated_code(spark, data_dir, capsys)
     df = JOBS["best_fitness_pooled_chart"](spark, os.path.join(data_dir, "sf0.001"))
     df.collect()  # the final adaptive plan, with its code generation stages, is explained
     assert "codegen id" in _plan(df, capsys)
+
+
+@pytest.mark.parametrize("name", ["energy_curve", "reproduction_throughput_chart", "metric_file_seconds"])
+def test_copies_are_removed_by_hash_aggregates(spark, data_dir, capsys, name):
+    assert "SortAggregate" not in _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")), capsys)
