@@ -197,3 +197,12 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path)
     kept = corpus_pipeline.drop_near_duplicates(spark, table, str(tmp_path))
     assert kept.where("doc_id < 8").count() == 8
     assert corpus_pipeline.pack_sequences(spark, kept, str(tmp_path)).select("doc_id").distinct().count() == kept.count()
+
+
+def test_toxicity_does_not_depend_on_the_neighbours():
+    labels = np.arange(40) % 2
+    texts = pa.array([f"{'vile' if x else 'kind'} words number {i}" for i, x in enumerate(labels)])
+    model = toxicity.train(texts, labels.astype(float))
+    together = toxicity._scores(model, pa.array(["kind words", "vile things", "", "kind words"]))
+    alone = [toxicity._scores(model, pa.array([t]))[0] for t in ("kind words", "vile things", "", "kind words")]
+    assert np.allclose(together, alone) and together[0] < together[1]
