@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -91,6 +91,28 @@ def _postings(texts: pa.Array, trigrams: list[str]) -> dict[str, np.ndarray]:
     return found
 
 
+def _finder(rules: tuple[Rule, ...]) -> Callable[[pa.Array], list[list[tuple[int, int, int]]]]:
+    """A function from texts to the (start, number of the rule, stop) of each text's secrets."""
+    queries = [trigram_query(rule.pattern) for rule in rules]
+    trigrams = sorted({t for query in queries for clause in query for string in clause for t in string})
+    compiled = [re.compile(rule.pattern, re.ASCII | re.IGNORECASE * rule.any_case) for rule in rules]
+
+    def find(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
+        postings = _postings(texts, trigrams)
+        spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+        for k, (rule, query, pattern) in enumerate(zip(rules, queries, compiled)):
+            chosen = np.arange(len(texts))
+            for clause in query:
+                hits = [_intersect([postings[t] for t in string]) for string in clause]
+                chosen = np.intersect1d(chosen, np.concatenate(hits))
+            for i in chosen:
+                spans[i] += [(m.start(), k, m.end()) for m in pattern.finditer(texts[i].as_py() or "")
+                             if m.end(rule.group) - m.start(rule.group) >= rule.least]
+        return [sorted(row) for row in spans]
+
+    return find
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every row of docs with spans: array of (kind, start, stop) in characters, stop exclusive.
 
@@ -100,24 +122,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     searches them all. Spans are in order of their start, then of the rules. Null and empty
     texts have none. All columns stay, but a column named spans gives way to the new one.
     """
-    queries = [trigram_query(rule.pattern) for rule in rules]
-    trigrams = sorted({t for query in queries for clause in query for string in clause for t in string})
-    compiled = [re.compile(rule.pattern, re.ASCII | re.IGNORECASE * rule.any_case) for rule in rules]
+    find = _finder(rules)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            postings = _postings(batch["text"], trigrams)
-            texts = batch["text"].fill_null("").to_pylist()
-            spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-            for k, (rule, query, pattern) in enumerate(zip(rules, queries, compiled)):
-                chosen = np.arange(len(texts))
-                for clause in query:
-                    hits = [_intersect([postings[t] for t in string]) for string in clause]
-                    chosen = np.intersect1d(chosen, np.concatenate(hits))
-                for i in chosen:
-                    spans[i] += [(m.start(), k, m.end()) for m in pattern.finditer(texts[i])
-                                 if m.end(rule.group) - m.start(rule.group) >= rule.least]
-            rows = [[{"kind": rules[k].kind, "start": a, "stop": b} for a, k, b in sorted(row)] for row in spans]
+            rows = [[{"kind": rules[k].kind, "start": a, "stop": b} for a, k, b in row] for row in find(batch["text"])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(rows, kind)], [*kept, "spans"])
 
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
@@ -136,23 +145,23 @@ def _intersect(lists: list[np.ndarray]) -> np.ndarray:
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
     """docs with every secret in text replaced by mark; secrets that overlap become one mark."""
+    find, kept = _finder(rules), docs.columns
 
     def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.slices(batches):
             texts = batch["text"].to_pylist()
-            for i, spans in enumerate(batch["spans"].to_pylist()):
+            for i, spans in enumerate(find(batch["text"])):
                 out, at = [], 0
-                for span in spans:
-                    if span["start"] >= at:
-                        out += [texts[i][at: span["start"]], mark]
-                    at = max(at, span["stop"])
+                for start, _, stop in spans:
+                    if start >= at:
+                        out += [texts[i][at: start], mark]
+                    at = max(at, stop)
                 if spans:
                     texts[i] = "".join([*out, texts[i][at:]])
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in kept], kept)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in kept], kept)
 
-    docs = docs.drop("spans")
-    kept = docs.columns
-    return find_secrets(docs, rules).mapInArrow(replace, docs.schema)
+    return docs.mapInArrow(replace, docs.schema)
 
 
 def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix((total[n:] - total[:-n]) * inverse[: len(hashes) - n + 1])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 2 << 20
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 19
            ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about limit bytes of text, or one longer text."""
     for batch in batches:
