@@ -54,8 +54,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     groups = _candidate_groups(signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id"))
     links = _verified(groups, texts, size, percent)
     found = shared.components(links).select(F.col("node").alias("head"), "component")
-    return (signed.drop("bands").join(classes, ["set_a", "set_b"], "left").join(found, "head", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "head", "doc_id").alias("component_id"))
+    classes = classes.join(found, "head", "left").select("set_a", "set_b", F.coalesce("component", "head").alias("component"))
+    return (signed.drop("bands").join(classes, ["set_a", "set_b"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 

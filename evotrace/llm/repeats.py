@@ -41,7 +41,9 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     Suffixes are sorted by Spark: range partitioning cuts their order at prefixes as long as
     it takes for groups of about equal size, and each sorted group is a subtree whose inner
     nodes are the prefixes that neighbours share. Nodes at least window words deep are the
-    repeats, so suffixes are kept to that depth.
+    repeats, so suffixes are kept to that depth. Equal suffixes are cut by doc_id and place, so
+    a passage that fills much of the corpus spreads over many tasks; the suffixes at the edges
+    of the tasks, two of each, are compared at the end.
 
     Most suffixes are unique and never leave their task: equal windows have an equal anchor,
     the least hash among the short runs inside, and only windows whose anchor occurs twice
@@ -87,24 +89,43 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     names = [f"part_{k}" for k in range(PARTS)]
     tree = (texts.join(known, "doc_id").mapInArrow(
         suffixes, ", ".join(f"{x} long" for x in names) + ", doc_id long, place int")
-        .repartitionByRange(*names).sortWithinPartitions(*names))
-    return tree.mapInArrow(_deep_nodes, "doc_id long, place int").groupBy("doc_id").agg(
-        F.collect_list("place").alias("places"))
+        .repartitionByRange(*names, "doc_id", "place").sortWithinPartitions(*names))
+    found = shared.cut(tree.mapInArrow(_deep_nodes, "doc_id long, place int, edge array<long>"))
+    joined = (found.where("edge is not null").withColumn("n", F.count("*").over(Window.partitionBy("edge")))
+              .where("n > 1"))
+    return found.where("edge is null").union(joined.drop("n")).groupBy("doc_id").agg(
+        F.collect_set("place").alias("places"))
 
 
 def _deep_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted suffixes, those that share their whole prefix with a neighbour."""
-    last, repeats = None, False     # the last suffix so far; whether it shares with the one before it
+    """Of sorted suffixes, those that share their whole prefix with a neighbour.
+
+    The first and the last suffix may have an equal neighbour in another task. They come once
+    more, with their prefix as edge; for all others edge is null.
+    """
+    edges = pa.list_(pa.int64())
+
+    def rows_of(rows: pa.RecordBatch, edge: pa.Array | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [rows["doc_id"], rows["place"], pa.nulls(rows.num_rows, edges) if edge is None else edge],
+            ["doc_id", "place", "edge"])
+
+    first, last, count = None, None, 0
+    repeats = False     # whether last equals the suffix before it
     for batch in batches:
         rows = batch if last is None else pa.concat_batches([last, batch])
-        if not rows.num_rows:
+        if not batch.num_rows:
             continue
+        count += batch.num_rows
+        first = first or rows[:1]
         same = np.logical_and.reduce([np.diff(rows[k].to_numpy()) == 0 for k in range(PARTS)])
         deep = np.r_[repeats, same] | np.r_[same, False]
-        yield rows.select(["doc_id", "place"])[:-1].filter(pa.array(deep[:-1]))
+        yield rows_of(rows[:-1].filter(pa.array(deep[:-1])))
         last, repeats = rows[-1:], bool(deep[-1])
     if repeats:
-        yield last.select(["doc_id", "place"])
+        yield rows_of(last)
+    for row in (first, last)[:min(count, 2)]:
+        yield rows_of(row, pa.array([[row[k][0].as_py() for k in range(PARTS)]], edges))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:

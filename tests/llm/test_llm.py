@@ -46,7 +46,11 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeats_match_brute_force(docs, empty):
+@pytest.mark.parametrize("coalesce", ["true", "false"])     # false: equal suffixes lie in several tasks
+def test_repeats_match_brute_force(spark, docs, empty, coalesce, request):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    spark.conf.set(setting, coalesce)
     words = {i: WORD.findall(t or "") for i, t in enumerate(made_up_texts())}
     starts = Counter(tuple(w[i: i + 35]) for w in words.values() for i in range(len(w) - 34))
     found = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
@@ -58,6 +62,19 @@ def test_repeats_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_equal_suffixes_are_found_across_tasks():
+    def task(*prefixes):
+        rows = pa.table({**{f"part_{k}": pa.array(prefixes, pa.int64()) for k in range(repeats.PARTS)},
+                         "doc_id": pa.array(range(len(prefixes)), pa.int64()), "place": pa.array([0] * len(prefixes), pa.int32())})
+        out = pa.Table.from_batches(repeats._deep_nodes(rows.to_batches(max_chunksize=2))).to_pylist() if prefixes else []
+        return [r["doc_id"] for r in out if r["edge"] is None], [r["edge"][0] for r in out if r["edge"]]
+
+    assert task(1, 2, 2, 2, 3, 4, 4) == ([1, 2, 3, 5, 6], [1, 4])
+    assert task(5) == ([], [5])     # one suffix is one edge, or it would count as its own copy
+    assert task(5, 5) == ([0, 1], [5, 5])
+    assert list(repeats._deep_nodes([])) == []
+
+
 @pytest.mark.parametrize("block", [1000, 3])
 def test_near_duplicates_match_brute_force(docs, empty, block, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
