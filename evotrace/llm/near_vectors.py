@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from evotrace.llm import shared
 from evotrace.llm.top_k import matrix, usable
 
-#: Vectors for each pivot, the most pivots there are, and the pivots that each vector goes to.
-SPREAD, PIVOTS, OVERLAP = 4000, 4096, 3
+#: Vectors for each pivot, and the most pivots there are.
+SPREAD, PIVOTS = 4000, 4096
 #: Vectors that one task compares; larger shards are dealt out in pairs of blocks.
 BLOCK = 3000
 
@@ -69,6 +69,35 @@ def search(units: np.ndarray, lists: list[np.ndarray], least: float) -> Iterator
         yield i, some[(units[some] * unit).sum(axis=1) >= least]
 
 
+def places(units: np.ndarray, pivots: np.ndarray, reach: float) -> np.ndarray:
+    """Which pivots' shards (columns) each unit vector (rows) goes to.
+
+    A vector goes to its nearest pivot, and to every other one to whose side a step of length
+    reach could take it. So two vectors within reach of each other meet at the nearest pivot of
+    either: the border between the sides of pivots p and q is a plane, (y.q - y.p) / |q - p| from y.
+    """
+    near = units @ pivots.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
+    return near.max(axis=1)[:, None] - near <= reach * apart + 1e-9
+
+
+def choose_pivots(units: np.ndarray, most: int, reach: float) -> np.ndarray:
+    """Up to most of the unit vectors, as many as leave the fewest pairs to compare.
+
+    Pivots are more than twice reach apart, so a group of near copies keeps to one shard. Where
+    vectors lie in no groups, most of them are near many borders and go to many shards; then
+    fewer pivots, or a single one, take less work.
+    """
+    kept = units[:1]
+    for unit in units[1:most]:
+        if (kept @ unit).max() < 1 - 2 * reach ** 2:
+            kept = np.vstack([kept, unit])
+    counts = [*(2 ** k for k in range(len(kept).bit_length()) if 2 ** k < len(kept)), len(kept)]
+    sample = units[-1000:]
+    return kept[:min(counts, key=lambda n: (places(sample, kept[:n], reach).mean(axis=0) ** 2).sum())]
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """Link vectors of the same label whose cosine is at least least.
 
@@ -77,28 +106,34 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     component_id), one row for each row. Vectors without a label, null or zero ones and those
     that hold null or non-finite components link with nothing. Other columns are ignored.
 
-    Equal vectors of a label become one node that knows how many it stands for. Nodes go to the
-    shards of their OVERLAP nearest pivots. Each shard yields a graph of pruned neighbours, the
-    lists of a node are united over its shards, and every shard is searched with them. A pair
-    that meets in several shards counts in the first. Two vectors that share none of their
-    nearest pivots would be missed; at cosines near 1 that is not known to happen.
+    Equal vectors of a label become one node that knows how many it stands for. Nodes go to
+    shards around pivots such that every pair to be linked meets in one (see places). Each shard
+    yields a graph of pruned neighbours, the lists of a node are united over its shards, and
+    every shard is searched with them. A pair that meets in several shards counts in the first.
     """
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     vectors = vectors.select("vec_id", "embedding", F.col("label").cast("long"))
     ready = vectors.where(F.col("label").isNotNull() & usable(F.col("embedding"))).where(length > 0)
     nodes = shared.cut(ready.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     many = nodes.count()
-    pivots = nodes.orderBy(F.xxhash64("node")).limit(min(PIVOTS, many // SPREAD + OVERLAP)).select("embedding").toArrow()
-    pivots = [np.array(x, float) for x in pivots["embedding"].to_pylist()]
+    reach = float(np.sqrt(max(2 - 2 * least, 0)))
+    drawn: dict[int, list[np.ndarray]] = {}
+    for x in nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).select("embedding").toArrow()["embedding"].to_pylist():
+        drawn.setdefault(len(x), []).append(np.array(x, float) / np.linalg.norm(x))
+    pivots = {n: choose_pivots(np.array(x), many // SPREAD + 1, reach) for n, x in drawn.items()}
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.array(x, float) for x in batch["embedding"].to_pylist()]
             units = [x / np.linalg.norm(x) for x in rows]
-            best = [np.sort(np.argsort([-(u @ p) / np.linalg.norm(p) if len(u) == len(p) else 9 for p in pivots],
-                                       kind="stable")[:OVERLAP]).tolist() for u in units]
+            shards = [[0]] * len(units)     # also for lengths that no pivot has
+            for n in pivots.keys() & {len(u) for u in units}:
+                some = [i for i, u in enumerate(units) if len(u) == n]
+                for part in (some[k: k + 500] for k in range(0, len(some), 500)):
+                    for i, row in zip(part, places(np.array([units[i] for i in part]), pivots[n], reach)):
+                        shards[i] = np.flatnonzero(row).tolist()
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("label", "node", "copies")), pa.array(units, pa.list_(pa.float64())),
-                                              pa.array(best, pa.list_(pa.int64()))], ["label", "node", "copies", "unit", "shards"])
+                                              pa.array(shards, pa.list_(pa.int64()))], ["label", "node", "copies", "unit", "shards"])
 
     placed = nodes.mapInArrow(place, "label long, node long, copies long, unit array<double>, shards array<long>")
     dealt = shared.cut(_blocks(placed.withColumn("length", F.size("unit"))))

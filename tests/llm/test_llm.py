@@ -190,6 +190,34 @@ def test_near_vectors_match_brute_force(spark, block, monkeypatch):
     assert [found[i]["component_id"] for i in range(155)] == [*reach.argmax(axis=1), 151, 152, 153, 154]
 
 
+@pytest.mark.parametrize("width", [3, 24])      # few dimensions: vectors keep to few of the pivots
+def test_near_vectors_lose_no_link_between_many_pivots(spark, width, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SPREAD", 8)
+    rand = np.random.default_rng(4)
+    unit = rand.normal(size=(600, width))
+    unit[:200] = unit[0] / np.linalg.norm(unit[0]) + rand.normal(size=(200, width)) * 0.13 / np.sqrt(width)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    rows = [(i, x.tolist(), 0) for i, x in enumerate(unit)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    linked = unit @ unit.T >= 0.98
+    reach = linked
+    for _ in range(10):
+        reach = reach.astype(float) @ reach > 0
+    assert [(r["n_links"], r["component_id"]) for r in found.orderBy("vec_id").collect()] == list(
+        zip(linked.sum(axis=1) - 1, reach.argmax(axis=1)))
+
+
+def test_pivots_divide_groups_but_not_scattered_vectors():
+    rand = np.random.default_rng(6)
+    unit = rand.normal(size=(2000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    assert len(near_vectors.choose_pivots(unit, 50, 0.2)) == 1
+    near = unit[np.arange(2000) % 40] + rand.normal(size=(2000, 64)) * 0.01
+    near /= np.linalg.norm(near, axis=1)[:, None]
+    pivots = near_vectors.choose_pivots(near, 200, 0.2)
+    assert len(pivots) == 40 and near_vectors.places(near, pivots, 0.2).sum() == 2000
+
+
 def test_classifiers_learn_from_texts():
     rand = random.Random(3)
     plain = ["".join(rand.choices("etaoin", k=5)) for _ in range(300)]
