@@ -38,8 +38,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 16,384 bytes."""
-    return packing.pack(docs, F.octet_length("text"), 16_384)
+    """Where each piece of each document goes in sequences of 16,384 tokens."""
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

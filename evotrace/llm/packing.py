@@ -9,6 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evotrace.llm import tokens
+
+#: Tokens that a training sequence holds.
+CONTEXT = 16_384
 #: Documents that one task packs together.
 SHARD = 5000
 
@@ -48,11 +52,30 @@ def pack(docs: DataFrame, length: Column, capacity: int) -> DataFrame:
     bin. Texts that differ only in the case of letters count as equal. Rows without a source
     conflict with no source; null and empty texts have length 0 and no duplicates.
     """
-    measured = docs.select(
-        "doc_id", "source", F.coalesce(length, F.lit(0)).cast("long").alias("size"),
-        F.when(F.length("text") > 0, F.xxhash64(F.lower("text"))).alias("cluster"),
-        F.xxhash64("doc_id", "text").alias("deal"))
-    shards = docs.count() // SHARD + 1
+    return _packed(docs.select("doc_id", "source", F.coalesce(length, F.lit(0)).cast("long").alias("size"), *_marks()),
+                   docs.count(), capacity)
+
+
+def pack_tokens(docs: DataFrame, capacity: int = CONTEXT, path: str | None = None) -> DataFrame:
+    """Pack documents by their length in tokens; otherwise as pack.
+
+    start, length and capacity count tokens, so long documents are cut between two tokens.
+    path: the vocabulary file, as in tokens.encode.
+    """
+    counted = tokens.count_tokens(docs.select("doc_id", "source", "text", *_marks()), path,
+                                  keep=("doc_id", "source", "cluster", "deal"))
+    return _packed(counted.withColumnRenamed("n_tokens", "size"), docs.count(), capacity)
+
+
+def _marks() -> list[Column]:
+    """What equal texts have in common, and what deals documents to shards."""
+    return [F.when(F.length("text") > 0, F.xxhash64(F.lower("text"))).alias("cluster"),
+            F.xxhash64("doc_id", "text").alias("deal")]
+
+
+def _packed(measured: DataFrame, many: int, capacity: int) -> DataFrame:
+    """Bins for many documents with doc_id, source, size, cluster and deal."""
+    shards = many // SHARD + 1
 
     def fill(table: pa.Table) -> pa.Table:
         rows = sorted(table.select(["doc_id", "source", "size", "cluster"]).to_pylist(),
@@ -82,6 +105,5 @@ def pack(docs: DataFrame, length: Column, capacity: int) -> DataFrame:
 
 
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in sequences of 16,384 bytes, for models that read bytes."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack(docs, F.octet_length("text"), 16_384)
+    """All documents in sequences of 16,384 tokens."""
+    return pack_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet"))

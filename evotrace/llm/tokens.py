@@ -132,17 +132,19 @@ def vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _mapped(docs: DataFrame, path: str | None, schema: str, row: Callable[[Encoder, bytes], tuple]) -> DataFrame:
-    """doc_id, and the columns of schema that row makes of each text's ids."""
+def _mapped(docs: DataFrame, path: str | None, schema: str, row: Callable[[Encoder, bytes], tuple],
+            keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in keep, and those of schema that row makes of each text's ids."""
     path = vocabulary(path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             rows = [row(encoder(path), ids) for ids in encoder(path).encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows))], names)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *map(pa.array, zip(*rows))], names)
 
-    names = ["doc_id", *(x.split()[0] for x in schema.split(", "))]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {schema}")
+    names = [*keep, *(x.split()[0] for x in schema.split(", "))]
+    kept = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(*keep, "text").mapInArrow(run, f"{kept}, {schema}")
 
 
 def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -156,9 +158,9 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
         ids, len(ids) // 4, encoder.decode(ids)))
 
 
-def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """doc_id and n_tokens of each row of docs; null and empty texts have none."""
-    return _mapped(docs, path, "n_tokens long", lambda _, ids: (len(ids) // 4,))
+def count_tokens(docs: DataFrame, path: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in keep and n_tokens of each row of docs; null and empty texts have none."""
+    return _mapped(docs, path, "n_tokens long", lambda _, ids: (len(ids) // 4,), keep)
 
 
 def length_histogram(counted: DataFrame) -> DataFrame:

@@ -154,6 +154,22 @@ def test_packing_has_no_conflicts(docs, empty):
     assert packing.pack(empty, F.octet_length("text"), 500).count() == 0
 
 
+def test_sequences_are_filled_by_tokens(spark, docs, tmp_path):
+    counts = {r["doc_id"]: r["n_tokens"] for r in tokens.count_tokens(docs).collect()}
+    bins = Counter()
+    pieces = {}
+    for r in packing.pack_tokens(docs, 100).collect():
+        bins[r["shard"], r["bin"]] += r["length"]
+        pieces.setdefault(r["doc_id"], []).append((r["start"], r["length"]))
+    assert max(bins.values()) == 100
+    assert {k: sum(n for _, n in found) for k, found in pieces.items()} == counts
+    assert all(start == 100 * k for found in pieces.values() for k, (start, _) in enumerate(sorted(found)))
+    table = docs.drop("score", "n_words")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (packing.documents_packed(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, table, str(tmp_path))):
+        assert {r["doc_id"]: r["length"] for r in packed.collect()} == counts
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert packing.best_fit([7, 6, 3, 3], [1, 2, 1, 4], 10) == [0, 1, 1, 0]
 
