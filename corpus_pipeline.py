@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept and returns documents with the same
 columns; the last returns where every piece of every document goes.
+
+Every row is a document of its own, also if its doc_id is null or occurs again with another
+text. Rows that are equal in every column are one document; the stages that compare documents
+return it once.
 """
 
 from __future__ import annotations
@@ -21,14 +25,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document, that with the smallest doc_id, of each group of near duplicates.
+
+    Documents without a doc_id come last in that order.
+    """
+    rows = _keyed(docs)
+    groups = near_duplicates.near_duplicates(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 35 words or more that occur elsewhere too."""
-    changed = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
-    return _with_text(docs, docs.join(changed, "doc_id", "left"), F.coalesce("rest", "text"))
+    rows = _keyed(docs)
+    changed = repeats.remove_repeats(_by_key(rows)).where("n_removed > 0").select(
+        F.col("doc_id").alias("row_key"), F.col("text").alias("rest"))
+    return _with_text(docs, rows.join(changed, "row_key", "left").dropDuplicates(["row_key"]), F.coalesce("rest", "text"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,6 +64,20 @@ STAGES = [
 ]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with row_key, a hash of all columns: only rows that are equal throughout share it.
+
+    Nulls are hashed too, or a value could move to the next column unseen. Among 100 million
+    different rows, two share a 64-bit hash in about 1 of 3,700 cases.
+    """
+    return docs.withColumn("row_key", F.xxhash64(*(x for c in docs.columns for x in (F.col(c), F.col(c).isNull()))))
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """The texts of keyed rows, with the key in place of doc_id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def _with_text(docs: DataFrame, changed: DataFrame, text: F.Column) -> DataFrame:
     """changed with the columns of docs, the new text and its length."""
     return changed.select(*(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars"

@@ -260,6 +260,24 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, tmp_path)
     assert corpus_pipeline.pack_sequences(spark, kept, str(tmp_path)).select("doc_id").distinct().count() == kept.count()
 
 
+def test_pipeline_keeps_documents_with_null_and_repeated_ids(spark):
+    rand = random.Random(8)
+    a, b, c, d, e, passage = (" ".join("".join(rand.choices("abcde", k=6)) for _ in range(60)) for _ in range(6))
+    rows = [(None, a), (None, b), (1, c), (1, c), (2, d), (2, f"{e} {passage}"), (3, f"{passage} {b} {a}"),
+            (None, d), (5, a), (4, a), (None, None), (None, None), (6, None), (6, "")]
+    table = spark.createDataFrame([(i, t, "en", "web", len(t) if t else None) for i, t in rows], SCHEMA)
+
+    def texts(docs):
+        return Counter((r["doc_id"], r["text"]) for r in docs.collect())
+
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    clean = [(None, b), (1, c), (2, d), (2, f"{e} {passage}"), (3, f"{passage} {b} {a}"), (4, a), (None, None), (6, None), (6, "")]
+    assert texts(kept) == Counter(clean)
+    cut = corpus_pipeline.cut_repeats(spark, kept.union(kept.where("doc_id = 1")), "")
+    assert texts(cut) == Counter([(None, ""), (1, c), (2, d), (2, e), (3, ""), (4, ""), (None, None), (6, None), (6, "")])
+    assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in cut.collect())
+
+
 def test_toxicity_does_not_depend_on_the_neighbours():
     labels = np.arange(40) % 2
     texts = pa.array([f"{'vile' if x else 'kind'} words number {i}" for i, x in enumerate(labels)])
