@@ -594,8 +594,8 @@ SERIES_RANK_TEST = _m_of_t() + """
 , p AS (SELECT a.series AS series_a, b.series AS series_b,
                avg(CASE WHEN a.x > b.x THEN 1.0 WHEN a.x = b.x THEN 0.5 ELSE 0.0 END) AS superiority
         FROM b AS a JOIN b ON a.series < b.series GROUP BY ALL)
-, g AS (SELECT series_a, series_b, x, count(*) AS t FROM p JOIN b ON b.series IN (series_a, series_b) GROUP BY ALL)
-, t AS (SELECT series_a, series_b, sum(t * t * t - t) AS ties FROM g GROUP BY ALL)
+, same AS (SELECT series_a, series_b, x, count(*) AS t FROM p JOIN b ON b.series IN (series_a, series_b) GROUP BY ALL)
+, t AS (SELECT series_a, series_b, sum(t * t * t - t) AS ties FROM same GROUP BY ALL)
 , s AS (SELECT p.*, a.n AS n_a, b.n AS n_b, ties, a.n + b.n AS n
         FROM p JOIN t USING (series_a, series_b) JOIN n AS a ON a.series = series_a JOIN n AS b ON b.series = series_b)
 , z AS (SELECT *, (superiority - 0.5) * n_a * n_b / nullif(sqrt(n_a * n_b / 12 * (n + 1 - ties / (n * (n - 1)))), 0) AS z FROM s)

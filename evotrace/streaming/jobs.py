@@ -3,10 +3,8 @@
 Every job reads a line table as a Parquet file stream, keeps its progress in a
 checkpoint, and writes exactly once: file sinks record committed batches in
 their own log, and ``foreachBatch`` writers add a folder for each attempt of a
-batch, of which readers take the last. A line delivered twice must count once however late it arrives, so no
-watermark is set. By default copies are dropped with state-store deduplication
-on ``(path, line_no)``; with ``dedup="on_read"``, which the jobs use where lines are many, the streams keep no per-line
-state (which grows with the input) and drop copies when the table is read.
+batch, of which readers take one. A line delivered twice must count once however late it
+arrives, so no watermark is set; ``once.each_line_once`` drops copies with a small state.
 
 The ``*_stream`` functions start a query and return it; the jobs taking
 ``(spark, tables_dir)`` run the stream over everything available, wait for it
@@ -16,6 +14,7 @@ to finish and return the table it wrote.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from evotrace.operators import points as PT
 from evotrace.session import work_dir
 from evotrace.sources.tables import CONSOLE_LINES, LINE_SCHEMA, POPULATION_LINES
 from evotrace.streaming import changelog
+from evotrace.streaming.once import each_line_once
 
 ENTRY_SCHEMA = ("path string, line_no bigint, series string, experiment string, node string, "
                 "tick bigint, step bigint, metrics map<string,double>")
@@ -37,10 +37,6 @@ MINUTE_SCHEMA = ("series string, experiment string, window_start timestamp, "
 ALERT_SCHEMA = "path string, line_no bigint, population string, epoch bigint, value double"
 PROGRESS_SCHEMA = ("series string, experiment string, latest_tick bigint, "
                    "best_at_latest double, entries bigint")
-MINUTE_ROW_SCHEMA = ("path string, line_no bigint, series string, experiment string, "
-                     "window_start timestamp, rp double")
-PROGRESS_ROW_SCHEMA = ("path string, line_no bigint, series string, experiment string, "
-                       "tick bigint, bf double")
 
 
 # --- plumbing ---------------------------------------------------------------------
@@ -72,62 +68,36 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool) ->
     return w.outputMode("append").start()
 
 
-def _batch_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool,
-                mode: str = "update", distinct: tuple[str, ...] = ()) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(list(distinct)) if distinct else batch
-        changelog.write_batch(rows, out, batch_id)
-
-    w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(write))
+def _batch_sink(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,
+                mode: str = "append") -> StreamingQuery:
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
-# --- entries ----------------------------------------------------------------------
+def _measurements(lines: DataFrame) -> DataFrame:
+    """The measurement lines of a stream of console lines, each once."""
+    return each_line_once(lines.where(E.file_filter(E.ANY_DEPTH)), F.col("line").contains("<MEASUREMENT-"))
 
-def entries_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                   dedup: str = "state") -> list[StreamingQuery]:
-    """Ingest entries into ``out/entries`` and rejected entries into ``out/rejects``.
 
-    ``dedup="state"`` drops copies with the state store, one key per accepted
-    line, and appends through file sinks. ``dedup="on_read"`` keeps no state:
-    each micro-batch drops its own copies and is written as a changelog batch,
-    and ``read_entries`` drops copies that arrived in different batches. The
-    second form keeps state bounded for inputs with billions of lines.
-    """
-    parsed_rows = E.accepted(lines, E.ENTRY_COLUMNS[2:], distinct=False)
-    rejects = E.parsed(lines).where(F.col("bad_number")).select(
+# --- entries ----------------------------------------------------------------------
+
+def entries_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> list[StreamingQuery]:
+    """Ingest entries into ``out/entries`` and rejected entries into ``out/rejects``, each once."""
+    found = _measurements(lines)
+    rejects = E.parsed(found).where(F.col("bad_number")).select(
         "path", "line_no", F.lit("bad_number").alias("reason"), "line")
-    if dedup == "on_read":
-        return [
-            _batch_sink(parsed_rows, os.path.join(out, "entries"), os.path.join(checkpoint, "entries"),
-                        available_now, mode="append", distinct=("path", "line_no")),
-            _batch_sink(rejects, os.path.join(out, "rejects"), os.path.join(checkpoint, "rejects"),
-                        available_now, mode="append", distinct=("path", "line_no")),
-        ]
-    keys = ["path", "line_no"]
-    return [
-        _file_sink(parsed_rows.dropDuplicates(keys), os.path.join(out, "entries"),
-                   os.path.join(checkpoint, "entries"), available_now),
-        _file_sink(rejects.dropDuplicates(keys), os.path.join(out, "rejects"),
-                   os.path.join(checkpoint, "rejects"), available_now),
-    ]
-
-
-def read_entries(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+    return [_file_sink(rows, os.path.join(out, name), os.path.join(checkpoint, name), available_now)
+            for name, rows in (("entries", E.accepted(found, distinct=False)), ("rejects", rejects))]
+
+
+def read_entries(spark: SparkSession, out: str) -> DataFrame:
     """The entries table written by ``entries_stream``."""
-    if dedup == "on_read":
-        rows = changelog.read_rows(spark, os.path.join(out, "entries"), ENTRY_SCHEMA)
-        return rows.drop("batch_id").dropDuplicates(["path", "line_no"])
     return spark.read.schema(ENTRY_SCHEMA).parquet(os.path.join(out, "entries"))
 
 
-def read_rejects(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
     """The rejected entries written by ``entries_stream``."""
-    if dedup == "on_read":
-        rows = changelog.read_rows(spark, os.path.join(out, "rejects"), REJECT_SCHEMA)
-        return rows.drop("batch_id").dropDuplicates(["path", "line_no"])
     return spark.read.schema(REJECT_SCHEMA).parquet(os.path.join(out, "rejects"))
 
 
@@ -135,9 +105,9 @@ def entries_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement entries written by the streaming ingest, after all input arrived."""
     base = work_dir(spark, "entries-ingest")
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
-    for q in entries_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"), True, "on_read"):
+    for q in entries_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"), True):
         q.awaitTermination()
-    return read_entries(spark, os.path.join(base, "out"), "on_read")
+    return read_entries(spark, os.path.join(base, "out"))
 
 
 # --- best fitness curve -----------------------------------------------------------
@@ -153,7 +123,7 @@ def best_fitness_stream(lines: DataFrame, out: str, checkpoint: str,
     s = E.accepted(lines, ["series", "experiment", "tick", E.metric("best_fitness").alias("value")],
                    distinct=False, where=E.metric("best_fitness").isNotNull())
     maxima = s.groupBy("series", "experiment", "tick").agg(F.max("value").alias("value"))
-    return _batch_sink(maxima, out, checkpoint, available_now)
+    return _batch_sink(maxima, lambda rows, n: changelog.write_batch(rows, out, n), checkpoint, available_now, "update")
 
 
 def read_best_fitness_curve(spark: SparkSession, out: str) -> DataFrame:
@@ -174,41 +144,26 @@ def streaming_best_fitness_curve(spark: SparkSession, tables_dir: str) -> DataFr
 
 # --- reproduction per minute --------------------------------------------------------
 
-def _minute_rows(lines: DataFrame) -> DataFrame:
-    return E.accepted(
-        lines, ["series", "experiment",
-                F.date_trunc("minute", C.utc_clock(F.col("clock_text"))).alias("window_start"),
-                E.metric("reproduction").alias("rp")],
-        distinct=False, where=E.metric("reproduction").isNotNull())
-
-
 def _minute_totals(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("series", "experiment", "window_start")
-            .agg(F.sum("rp").alias("reproduction"), F.count(F.lit(1)).alias("entries")))
+            .agg(F.sum("reproduction").alias("reproduction"), F.sum("entries").alias("entries")))
 
 
 def reproduction_minutes_stream(lines: DataFrame, out: str, checkpoint: str,
-                                available_now: bool = False, dedup: str = "state") -> StreamingQuery:
-    """Reproductions per experiment and minute of the log clock, updated in place.
-
-    With ``dedup="on_read"`` the stream keeps no per-line state: it appends the
-    entries of each micro-batch (its own copies dropped) and
-    ``read_reproduction_minutes`` totals them after dropping cross-batch copies.
-    """
-    rows = _minute_rows(lines)
-    if dedup == "on_read":
-        return _batch_sink(rows, out, checkpoint, available_now, mode="append",
-                           distinct=("path", "line_no"))
-    return _batch_sink(_minute_totals(rows.dropDuplicates(["path", "line_no"])), out, checkpoint,
-                       available_now)
-
-
-def read_reproduction_minutes(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+                                available_now: bool = False) -> StreamingQuery:
+    """Reproductions per experiment and minute of the log clock, kept current in one table."""
+    rows = E.accepted(
+        _measurements(lines),
+        ["series", "experiment", F.date_trunc("minute", C.utc_clock(F.col("clock_text"))).alias("window_start"),
+         E.metric("reproduction").alias("reproduction"), F.lit(1).cast("bigint").alias("entries")],
+        distinct=False, where=E.metric("reproduction").isNotNull()).drop("path", "line_no")
+    return _batch_sink(rows, lambda new, n: changelog.merge_batch(_minute_totals(new), out, n, _minute_totals),
+                       checkpoint, available_now)
+
+
+def read_reproduction_minutes(spark: SparkSession, out: str) -> DataFrame:
     """The per-minute table written by ``reproduction_minutes_stream``."""
-    if dedup == "on_read":
-        rows = changelog.read_rows(spark, out, MINUTE_ROW_SCHEMA).drop("batch_id")
-        return _minute_totals(rows.dropDuplicates(["path", "line_no"]))
-    return changelog.read_latest(spark, out, ["series", "experiment", "window_start"], MINUTE_SCHEMA)
+    return changelog.read_current(spark, out, MINUTE_SCHEMA)
 
 
 def streaming_reproduction_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,34 +171,23 @@ def streaming_reproduction_per_minute(spark: SparkSession, tables_dir: str) -> D
     base = work_dir(spark, "reproduction-minutes")
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
     reproduction_minutes_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
-                                True, "on_read").awaitTermination()
-    return read_reproduction_minutes(spark, os.path.join(base, "out"), "on_read")
+                                True).awaitTermination()
+    return read_reproduction_minutes(spark, os.path.join(base, "out"))
 
 
 # --- low population alerts --------------------------------------------------------
 
 def low_population_stream(lines: DataFrame, out: str, checkpoint: str, threshold: float = 10.0,
-                          available_now: bool = False, dedup: str = "state") -> StreamingQuery:
-    """Emit one alert per agents_count point below ``threshold``, each exactly once.
-
-    ``dedup="state"`` drops copies with the state store and appends through a
-    file sink; ``dedup="on_read"`` writes each micro-batch (its own copies
-    dropped) as a changelog batch and ``read_alerts`` drops cross-batch copies.
-    """
-    pts = PT.points(lines, distinct=False)
+                          available_now: bool = False) -> StreamingQuery:
+    """Emit one alert per agents_count point below ``threshold``, each exactly once."""
+    pts = PT.points(each_line_once(lines, F.col("line").contains("{agents_count,")), distinct=False)
     alerts = (pts.where((F.col("metric") == "agents_count") & (F.col("value") < threshold))
               .select("path", "line_no", "population", "epoch", "value"))
-    if dedup == "on_read":
-        return _batch_sink(alerts, out, checkpoint, available_now, mode="append",
-                           distinct=("path", "line_no"))
-    return _file_sink(alerts.dropDuplicates(["path", "line_no"]), out, checkpoint, available_now)
+    return _file_sink(alerts, out, checkpoint, available_now)
 
 
-def read_alerts(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alerts written by ``low_population_stream``."""
-    if dedup == "on_read":
-        rows = changelog.read_rows(spark, out, ALERT_SCHEMA).drop("batch_id")
-        return rows.dropDuplicates(["path", "line_no"])
     return spark.read.schema(ALERT_SCHEMA).parquet(out)
 
 
@@ -259,38 +203,24 @@ def streaming_low_population_alerts(spark: SparkSession, tables_dir: str,
 
 # --- experiment progress ----------------------------------------------------------
 
-def _progress_rows(lines: DataFrame) -> DataFrame:
-    return E.accepted(lines, ["series", "experiment", "tick", E.metric("best_fitness").alias("bf")],
-                      distinct=False)
-
-
 def _progress(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("series", "experiment")
-            .agg(F.max(F.struct("tick", "bf")).alias("last"), F.count(F.lit(1)).alias("entries"))
-            .select("series", "experiment", F.col("last.tick").alias("latest_tick"),
-                    F.col("last.bf").alias("best_at_latest"), "entries"))
+            .agg(F.max(F.struct("latest_tick", "best_at_latest")).alias("last"), F.sum("entries").alias("entries"))
+            .select("series", "experiment", "last.*", "entries"))
 
 
-def progress_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                    dedup: str = "state") -> StreamingQuery:
-    """One row per experiment: latest tick, best fitness there, entries; updated in place.
-
-    With ``dedup="on_read"`` no per-line state is kept (see ``read_progress``).
-    """
-    rows = _progress_rows(lines)
-    if dedup == "on_read":
-        return _batch_sink(rows, out, checkpoint, available_now, mode="append",
-                           distinct=("path", "line_no"))
-    return _batch_sink(_progress(rows.dropDuplicates(["path", "line_no"])), out, checkpoint,
-                       available_now)
+def progress_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Latest tick, best fitness there and entries of each experiment, kept current in one table."""
+    rows = E.accepted(_measurements(lines), [
+        "series", "experiment", F.col("tick").alias("latest_tick"), E.metric("best_fitness").alias("best_at_latest"),
+        F.lit(1).cast("bigint").alias("entries")], distinct=False).drop("path", "line_no")
+    return _batch_sink(rows, lambda new, n: changelog.merge_batch(_progress(new), out, n, _progress),
+                       checkpoint, available_now)
 
 
-def read_progress(spark: SparkSession, out: str, dedup: str = "state") -> DataFrame:
-    """The progress table written by ``progress_stream``."""
-    if dedup == "on_read":
-        rows = changelog.read_rows(spark, out, PROGRESS_ROW_SCHEMA).drop("batch_id")
-        return _progress(rows.dropDuplicates(["path", "line_no"]))
-    return changelog.read_latest(spark, out, ["series", "experiment"], PROGRESS_SCHEMA)
+def read_progress(spark: SparkSession, out: str) -> DataFrame:
+    """The progress table written by ``progress_stream``: one row for each experiment."""
+    return changelog.read_current(spark, out, PROGRESS_SCHEMA)
 
 
 def streaming_experiment_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,5 +228,5 @@ def streaming_experiment_progress(spark: SparkSession, tables_dir: str) -> DataF
     base = work_dir(spark, "progress")
     lines = read_table_stream(spark, tables_dir, CONSOLE_LINES)
     progress_stream(lines, os.path.join(base, "out"), os.path.join(base, "ckpt"),
-                    True, "on_read").awaitTermination()
-    return read_progress(spark, os.path.join(base, "out"), "on_read")
+                    True).awaitTermination()
+    return read_progress(spark, os.path.join(base, "out"))

@@ -3,12 +3,15 @@ the batch jobs, with no row lost or written twice."""
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from compare import diff, spark_rows
+from compare import diff, duck, duck_rows, spark_rows
 from evotrace.catalog import JOBS
-from evotrace.streaming import changelog
+from evotrace.plans.expected_sql import BY_STREAM_JOB
+from evotrace.streaming import changelog, once
 from evotrace.streaming import jobs as J
 
 
@@ -64,15 +67,6 @@ def test_entries_ingest_survives_restart(spark, tmp_path, odd_dir):
     assert diff(bad, spark_rows(batch.select(*cols))[0]) is None
 
 
-def test_entries_ingest_without_state_survives_restart(spark, tmp_path, odd_dir):
-    out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
-                             lambda l, o, c: J.entries_stream(l, o, c, available_now=True,
-                                                              dedup="on_read"))
-    got, cols = spark_rows(J.read_entries(spark, out, dedup="on_read"))
-    want, _ = spark_rows(JOBS["measurement_entries"](spark, odd_dir).select(*cols))
-    assert diff(got, want) is None
-
-
 def test_best_fitness_stream_survives_restart(spark, tmp_path, odd_dir):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
                              lambda l, o, c: J.best_fitness_stream(l, o, c, available_now=True))
@@ -81,38 +75,74 @@ def test_best_fitness_stream_survives_restart(spark, tmp_path, odd_dir):
     assert diff(got, want) is None
 
 
-@pytest.mark.parametrize("dedup", ["state", "on_read"])
-def test_progress_stream_survives_restart(spark, tmp_path, odd_dir, dedup):
+def test_progress_stream_survives_restart(spark, tmp_path, odd_dir):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
-                             lambda l, o, c: J.progress_stream(l, o, c, available_now=True,
-                                                               dedup=dedup))
-    got, cols = spark_rows(J.read_progress(spark, out, dedup))
+                             lambda l, o, c: J.progress_stream(l, o, c, available_now=True))
+    got, cols = spark_rows(J.read_progress(spark, out))
     batch = JOBS["streaming_experiment_progress"](spark, odd_dir)
     want, _ = spark_rows(batch.select(*cols))
     assert diff(got, want) is None
 
 
-@pytest.mark.parametrize("dedup", ["state", "on_read"])
-def test_minute_stream_survives_restart(spark, tmp_path, odd_dir, dedup):
+def test_minute_stream_survives_restart(spark, tmp_path, odd_dir):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "console_lines.parquet"),
                              lambda l, o, c: J.reproduction_minutes_stream(
-                                 l, o, c, available_now=True, dedup=dedup))
-    got, cols = spark_rows(J.read_reproduction_minutes(spark, out, dedup))
+                                 l, o, c, available_now=True))
+    got, cols = spark_rows(J.read_reproduction_minutes(spark, out))
     want, _ = spark_rows(JOBS["streaming_reproduction_per_minute"](spark, odd_dir).select(*cols))
     assert diff(got, want) is None
 
 
-@pytest.mark.parametrize("dedup", ["state", "on_read"])
-def test_alerts_are_emitted_once_across_restarts(spark, tmp_path, odd_dir, dedup):
+def test_alerts_are_emitted_once_across_restarts(spark, tmp_path, odd_dir):
     out = _run_in_two_halves(spark, tmp_path, os.path.join(odd_dir, "population_lines.parquet"),
-                             lambda l, o, c: J.low_population_stream(l, o, c, available_now=True,
-                                                                     dedup=dedup))
-    got, cols = spark_rows(J.read_alerts(spark, out, dedup))
+                             lambda l, o, c: J.low_population_stream(l, o, c, available_now=True))
+    got, cols = spark_rows(J.read_alerts(spark, out))
     from evotrace.plans import populations
     want, _ = spark_rows(populations.low_population_alerts(spark, odd_dir).select(*cols))
     assert diff(got, want) is None
 
 
+def test_intervals_hold_every_number_once():
+    rand = np.random.default_rng(1)
+    starts = ends = np.zeros(0, np.int64)
+    seen = set()
+    for _ in range(200):
+        numbers = np.unique(rand.integers(0, 1000, 20))
+        fresh = numbers[once.unseen(numbers, starts, ends)]
+        assert set(fresh.tolist()) == set(numbers.tolist()) - seen
+        seen |= set(numbers.tolist())
+        if len(fresh):
+            starts, ends = once.joined(fresh, starts, ends)
+        assert [x for a, b in zip(starts, ends) for x in range(a, b + 1)] == sorted(seen)
+        assert (starts[1:] > ends[:-1] + 1).all()
+
+
+def test_replayed_totals_count_once(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k string, n bigint"
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    assert changelog.read_current(spark, table, schema).collect() == []
+    for batch, rows in ((0, [("a", 1), ("b", 2)]), (2, [("a", 10)]), (2, [("a", 10)]), (3, [("c", 5)]), (3, [("c", 5)])):
+        changelog.merge_batch(spark.createDataFrame(rows, schema), table, batch, add)
+    assert sorted(map(tuple, changelog.read_current(spark, table, schema).collect())) == [("a", 11), ("b", 2), ("c", 5)]
+
+
+def test_late_copies_leave_totals_alone(spark, tmp_path, odd_dir):
+    """The whole table arrives twice, the second time backwards."""
+    live = tmp_path / "live"
+    live.mkdir()
+    table = pq.read_table(os.path.join(odd_dir, "console_lines.parquet"))
+    pq.write_table(table, live / "1.parquet")
+    pq.write_table(table.take(list(range(table.num_rows))[::-1]), live / "2.parquet")
+    for start, read, job in ((J.progress_stream, J.read_progress, "streaming_experiment_progress"),
+                             (J.reproduction_minutes_stream, J.read_reproduction_minutes, "streaming_reproduction_per_minute")):
+        out = str(tmp_path / job)
+        start(J.read_stream(spark, str(live), files_per_batch=1), out, out + "-ckpt", True).awaitTermination()
+        got, columns = spark_rows(read(spark, out))
+        assert diff(got, duck_rows(duck(odd_dir), BY_STREAM_JOB[job], columns)) is None
+
+
 def test_replayed_changelog_batch_counts_once(spark, tmp_path):
     table = str(tmp_path / "t")
     schema = "k string, v double"
