@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evotrace.plans import activity as AC
+from evotrace.plans import comparison as CO
 from evotrace.plans import console_charts as CC
 from evotrace.plans import experiments as EX
 from evotrace.plans import islands as IS
@@ -13,6 +15,7 @@ from evotrace.plans import metric_files as MF
 from evotrace.plans import models as MO
 from evotrace.plans import populations as PO
 from evotrace.plans import quality as QA
+from evotrace.plans import sql_functions as SF
 from evotrace.plans import throughput as TP
 from evotrace.streaming import jobs as ST
 
@@ -55,6 +58,17 @@ JOBS: dict[str, Job] = {
     "metric_name_catalog": EX.metric_name_catalog,
     "approx_best_fitness_quantiles": EX.approx_best_fitness_quantiles,
     "approx_distinct_islands": EX.approx_distinct_islands,
+    # many runs at once
+    "experiment_chart_points": CO.experiment_chart_points,
+    "best_fitness_band": CO.best_fitness_band,
+    "target_profile": CO.target_profile,
+    "measurement_totals": CO.measurement_totals,
+    "sql_metric_curve": SF.sql_metric_curve,
+    # activity of nodes and islands
+    "node_activity_sessions": AC.node_activity_sessions,
+    "island_lag": AC.island_lag,
+    "throughput_shifts": AC.throughput_shifts,
+    "error_population_context": AC.error_population_context,
     # metric files
     "metric_readings": MF.metric_readings,
     "metric_rejects": MF.metric_rejects,

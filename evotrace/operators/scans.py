@@ -108,3 +108,21 @@ def with_halo(df: DataFrame, order: str, back: int = 0, ahead: int = 0,
     return (df.withColumn("_t", F.explode(targets)).where(F.col("_t.b").isNotNull())
             .withColumn("_scan_block", F.col("_t.b")).withColumn("_own", F.col("_t.own"))
             .drop("_t"))
+
+
+def last_known(df: DataFrame, keys: list[str], time: str, value: str, out: str, block: int = BLOCK) -> DataFrame:
+    """Add ``out`` = the latest non-null ``value`` of the same keys at or before each row's ``time``.
+
+    An as-of join: unite the rows that know a value with those that ask for one, and scan. ``time``
+    is an integer. Rows of equal time see each other's value; of several, the greatest counts.
+    The last value of earlier blocks comes from one window over the per-block table.
+    """
+    staged = materialize(df.withColumn("_scan_block", _block(time, block)))
+    known = F.struct(F.col(time).alias("t"), F.col(value).alias("v"))
+    latest = F.max(F.when(F.col(value).isNotNull(), known))
+    within = Window.partitionBy(*keys, "_scan_block").orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
+    per_block = staged.groupBy(*keys, "_scan_block").agg(latest.alias("_block_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_scan_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(*keys, "_scan_block", F.max("_block_last").over(earlier).alias("_carried"))
+    return (staged.withColumn("_local", latest.over(within)).join(carried, [*keys, "_scan_block"])
+            .withColumn(out, F.coalesce("_local", "_carried")["v"]).drop("_scan_block", "_local", "_carried"))

@@ -640,7 +640,89 @@ FROM compared
 """
 
 # name -> SQL, for the jobs whose result the SQL states exactly
+_CLOCK = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}"
+_CLOCKED = f"try_cast(regexp_extract(line, '^({_CLOCK})', 1) AS TIMESTAMP)"
+_FOLDER = "regexp_replace(path, '/[^/]*$', '')"
+_FOLDER_KEYS = """split_part(substr(folder, 16), '/', 1) AS series, string_split(folder, '/')[-2] AS experiment,
+       string_split(folder, '/')[-1] AS node"""
+
+EXPERIMENT_CHART_POINTS = _m_of_t() + """
+, e AS (SELECT series, experiment, min(tick) AS f, max(tick) AS l, count(*) AS points FROM m GROUP BY ALL)
+, c AS (SELECT m.*, points, (tick - f) * 100 // (l - f + 1) AS col FROM m JOIN e USING (series, experiment))
+, r AS (SELECT *, row_number() OVER (PARTITION BY series, experiment, col ORDER BY tick) AS a,
+               row_number() OVER (PARTITION BY series, experiment, col ORDER BY tick DESC) AS b,
+               row_number() OVER (PARTITION BY series, experiment, col ORDER BY value, tick) AS lo,
+               row_number() OVER (PARTITION BY series, experiment, col ORDER BY value DESC, tick) AS hi FROM c)
+SELECT series, experiment, list(tick ORDER BY tick) AS xs, list(value ORDER BY tick) AS ys, max(points) AS points
+FROM r WHERE a = 1 OR b = 1 OR lo = 1 OR hi = 1 GROUP BY series, experiment
+"""
+
+TARGET_PROFILE = _m_of_t() + """
+, t AS (SELECT unnest([-1000.0, -500.0, -100.0, -50.0]) AS target)
+, h AS (SELECT series, experiment, target, min(tick) FILTER (WHERE value >= target) AS hit FROM m, t GROUP BY ALL)
+, k AS (SELECT DISTINCT series, tick FROM m)
+SELECT k.series, k.tick, count(*) AS pairs, count(*) FILTER (WHERE hit <= k.tick) AS reached,
+       count(*) FILTER (WHERE hit <= k.tick) / count(*) AS share
+FROM k JOIN h ON h.series = k.series GROUP BY k.series, k.tick
+"""
+
+_TOTALS = f"""count(*) AS entries, coalesce(sum({metric('reproduction')}), 0) AS reproduction,
+       avg({metric('total_energy')}) AS mean_energy, max({metric('best_fitness')}) AS best FROM ent"""
+MEASUREMENT_TOTALS = entries_cte() + f"""
+SELECT 'all' AS level, NULL AS series, NULL AS experiment, NULL AS node, NULL AS origin, {_TOTALS} HAVING count(*) > 0
+UNION ALL SELECT 'series', series, NULL, NULL, NULL, {_TOTALS} GROUP BY series
+UNION ALL SELECT 'experiment', series, experiment, NULL, NULL, {_TOTALS} GROUP BY series, experiment
+UNION ALL SELECT 'node', series, experiment, node, NULL, {_TOTALS} GROUP BY series, experiment, node
+UNION ALL SELECT 'island', series, experiment, node, origin, {_TOTALS} GROUP BY series, experiment, node, origin
+"""
+
+REPRODUCTION_CURVE = entries_cte() + f"""
+, r AS (SELECT series, experiment, tick, sum({metric('reproduction')}) AS v FROM ent GROUP BY series, experiment, tick)
+SELECT series, tick, avg(v) AS value FROM r WHERE v IS NOT NULL GROUP BY series, tick
+"""
+
+NODE_ACTIVITY_SESSIONS = f"""
+WITH l AS (SELECT DISTINCT path, line_no, {_FOLDER} AS folder, {_CLOCKED} AS c FROM console_lines),
+p AS (SELECT folder, c, lag(c) OVER (PARTITION BY folder ORDER BY c, path, line_no) AS b, path, line_no FROM l WHERE c IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN b IS NULL OR epoch_ms(c) - epoch_ms(b) >= 60000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY folder ORDER BY c, path, line_no) AS k FROM p),
+w AS (SELECT folder, k, min(c) AS start_at, max(c) AS end_at, count(*) AS lines FROM s GROUP BY folder, k)
+SELECT folder, {_FOLDER_KEYS}, start_at, end_at, lines,
+       epoch_ms(start_at) - epoch_ms(lag(end_at) OVER (PARTITION BY folder ORDER BY k)) AS silent_ms FROM w
+"""
+
+ISLAND_LAG = entries_cte(WITH_ROTATED) + f"""
+, e AS (SELECT {_FOLDER} AS folder, regexp_replace(path, '/[^/]*/[^/]*$', '') AS run, origin, tick, {_CLOCKED} AS c FROM ent)
+, k AS (SELECT *, date_trunc('minute', c) AS minute FROM e WHERE c IS NOT NULL)
+, i AS (SELECT run, folder, origin, min(minute) AS since FROM k GROUP BY ALL)
+, u AS (SELECT run, max(minute) AS until FROM k GROUP BY run)
+, grid AS (SELECT run, folder, origin, unnest(generate_series(since, until, INTERVAL 1 MINUTE)) AS minute FROM i JOIN u USING (run))
+, v AS (SELECT folder, origin, minute, arg_max(tick, (c, tick)) AS tick FROM k GROUP BY ALL)
+, t AS (SELECT grid.run, grid.folder, grid.origin, grid.minute, arg_max(v.tick, v.minute) AS tick
+        FROM grid JOIN v ON v.folder = grid.folder AND v.origin = grid.origin AND v.minute <= grid.minute GROUP BY ALL)
+, z AS (SELECT *, max(tick) OVER (PARTITION BY run, minute) AS fastest FROM t)
+SELECT folder, {_FOLDER_KEYS}, origin, minute, tick, fastest, fastest - tick AS lag FROM z
+"""
+
+ERROR_POPULATION_CONTEXT = _READINGS + f"""
+, a AS (SELECT regexp_replace(path, '/[^/]*$', '') AS folder, timestamp AS s, value FROM latest
+        WHERE metric = 'agents_count' AND NOT isnan(value) AND NOT isinf(value))
+, l AS (SELECT DISTINCT path, line_no, {_CLOCKED} AS clock,
+               regexp_extract(line, '^{_CLOCK}\\s+\\[error\\]\\s+(<\\d+\\.\\d+\\.\\d+>)(\\s|$)', 1) AS origin FROM island_lines)
+, e AS (SELECT l.*, folder, epoch_ms(clock) // 1000 AS s FROM l LEFT JOIN population_islands AS p
+        ON p.log_path = l.path AND p.origin = l.origin WHERE l.origin <> '' AND clock IS NOT NULL)
+SELECT e.path, e.line_no, e.clock, e.origin, e.folder, arg_max(a.value, a.s) AS agents_count, e.s - max(a.s) AS age
+FROM e LEFT JOIN a ON a.folder = e.folder AND a.s <= e.s GROUP BY e.path, e.line_no, e.clock, e.origin, e.folder, e.s
+"""
+
 BY_JOB: dict[str, str] = {
+    "experiment_chart_points": EXPERIMENT_CHART_POINTS,
+    "target_profile": TARGET_PROFILE,
+    "measurement_totals": MEASUREMENT_TOTALS,
+    "sql_metric_curve": REPRODUCTION_CURVE,
+    "node_activity_sessions": NODE_ACTIVITY_SESSIONS,
+    "island_lag": ISLAND_LAG,
+    "error_population_context": ERROR_POPULATION_CONTEXT,
     "best_fitness_chart": BEST_FITNESS_CHART,
     "log_message_catalog": LOG_MESSAGE_CATALOG,
     "expected_running_time": EXPECTED_RUNNING_TIME,
