@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,41 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: vocabulary's own rules on their case and on which are letters.
 _LATIN = re.compile(r"[\x21-\x7e\xa1-\u012f\u0131-\u024f]+")
 _LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\s\w]|_)+")
+#: Kinds of bytes. ODD ones make a word one that only the vocabulary's own rules can take apart.
+SPACE, LETTER, DIGIT, SIGN, ODD = range(5)
+_KIND = np.array([SPACE if words.SPACE[b] else ODD if b < 33 or b > 126 or chr(b) in "'<" else LETTER if chr(b).isalpha()
+                  else DIGIT if chr(b).isdigit() else SIGN for b in range(256)], np.uint8)
+
+
+class Parts(NamedTuple):
+    """Parts of words that are encoded on their own, and words that can't be parted by their bytes alone."""
+
+    start: np.ndarray
+    end: np.ndarray
+    odd_start: np.ndarray
+    odd_end: np.ndarray
+
+
+def parted(data: np.ndarray, offsets: np.ndarray) -> Parts:
+    """Runs of letters, single digits and runs of signs in the UTF-8 bytes of several texts."""
+    kind = np.append(_KIND[data], np.uint8(SPACE))
+    # Letters of two bytes from U+00C0 to U+00FF, without the signs for times and divided by.
+    second = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)) + 1
+    kind[second] = kind[second - 1] = LETTER
+    change = np.ones(len(kind), bool)
+    change[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
+    change[offsets] = True
+    filled = kind != SPACE
+    start = np.flatnonzero(change & filled)
+    end = np.flatnonzero(change[1:] & filled[:-1]) + 1
+    word = np.ones(len(start), bool)
+    word[1:] = start[1:] > end[:-1]
+    word |= np.isin(start, offsets)
+    first = np.flatnonzero(word)
+    odd = np.logical_or.reduceat(kind[start] == ODD, first) if len(first) else np.zeros(0, bool)
+    plain = ~np.repeat(odd, np.diff(np.r_[first, len(start)]))
+    last = np.r_[first[1:], len(start)] - 1
+    return Parts(start[plain], end[plain], start[first[odd]], end[last[odd]])
 
 
 class Encoder:
@@ -55,7 +91,11 @@ class Encoder:
         self.joined = {pair for t in plain for pair in zip(t, t[1:])}
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.symbols = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x250)}
+        self.by_byte = np.arange(256, dtype="<u4")      # symbols of the bytes of letters up to U+00FF
+        for c in range(0xC0, 0x100):
+            self.by_byte[list(chr(c).encode())] = [ord(x) for x in self.symbols[c]]
         self.known: dict[str, bytes] = {}
+        self.sizes: dict[int, int] = {}     # tokens of each part of a word, by its hash
 
     def parts(self, text: str) -> list[str]:
         """The text's pre-tokens in the vocabulary's byte symbols."""
@@ -117,6 +157,32 @@ class Encoder:
         self.learn(fresh)
         return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of tokens of each text, as encode would give them.
+
+        Words stay bytes and are told apart by 64-bit hashes; only parts that are new become strings.
+        """
+        data, offsets = words.joined(texts)
+        parts = parted(data, offsets)
+        every, which = np.unique(words.hashed(data, parts.start, parts.end, lower=True), return_inverse=True)
+        if len(self.sizes) + len(every) > KEPT_WORDS:
+            self.sizes.clear()
+        keys = every.tolist()
+        fresh = np.array([k for k, key in enumerate(keys) if key not in self.sizes], np.int64)
+        if len(fresh):
+            at = np.zeros(len(every), np.int64)
+            at[which] = np.arange(len(which))
+            raw = data.tobytes()
+            found = b"\n".join([raw[a:b] for a, b in zip(parts.start[at[fresh]].tolist(), parts.end[at[fresh]].tolist())])
+            symbols = self.by_byte[np.frombuffer(found.decode().lower().encode(), np.uint8)].tobytes().decode("utf-32-le")
+            numbers = self.ends.encode(symbols, add_special_tokens=False).word_ids
+            self.sizes.update(zip(every[fresh].tolist(), np.bincount(np.array(numbers), minlength=len(fresh)).tolist()))
+        sizes = np.array([self.sizes[key] for key in keys], np.int64)[which]
+        total = np.r_[0, np.cumsum(sizes)][np.searchsorted(parts.start, offsets)]
+        odd = [data[a:b].tobytes().decode() for a, b in zip(parts.odd_start, parts.odd_end)]
+        more = np.r_[0, np.cumsum([len(ids) // 4 for ids in self.encode(odd)], dtype=np.int64)][np.searchsorted(parts.odd_start, offsets)]
+        return np.diff(total + more)
+
     def decode(self, ids: bytes) -> str:
         """The tokens' own spelling joined by spaces."""
         return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
@@ -132,19 +198,18 @@ def vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _mapped(docs: DataFrame, path: str | None, schema: str, row: Callable[[Encoder, bytes], tuple],
-            keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns in keep, and those of schema that row makes of each text's ids."""
+def _mapped(docs: DataFrame, path: str | None, schema: str, row: Callable[[Encoder, bytes], tuple]) -> DataFrame:
+    """doc_id and the columns of schema that row makes of each text's ids."""
     path = vocabulary(path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             rows = [row(encoder(path), ids) for ids in encoder(path).encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *map(pa.array, zip(*rows))], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows))], names)
 
-    names = [*keep, *(x.split()[0] for x in schema.split(", "))]
-    kept = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, "text").mapInArrow(run, f"{kept}, {schema}")
+    names = ["doc_id", *(x.split()[0] for x in schema.split(", "))]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {schema}")
 
 
 def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -160,7 +225,15 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 def count_tokens(docs: DataFrame, path: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns in keep and n_tokens of each row of docs; null and empty texts have none."""
-    return _mapped(docs, path, "n_tokens long", lambda _, ids: (len(ids) // 4,), keep)
+    path = vocabulary(path)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches):
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(encoder(path).count(batch["text"]), pa.int64())],
+                                             [*keep, "n_tokens"])
+
+    kept = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(*keep, "text").mapInArrow(run, f"{kept}, n_tokens long")
 
 
 def length_histogram(counted: DataFrame) -> DataFrame:

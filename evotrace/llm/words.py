@@ -97,10 +97,15 @@ def split(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) ->
     edge = offsets[1:][offsets[1:] > 0] - 1
     end[edge] = ~space[edge]
     start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
+    return Words(hashed(data, start, end, lower), np.searchsorted(start, offsets), start, end, data)
+
+
+def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end. lower: hash A-Z as a-z."""
     power, inverse = powers(len(data))
     byte = _BYTE[LOWER] if lower else _BYTE
     total = np.r_[np.uint64(0), np.cumsum(byte[data] * power)]
-    return Words(mix((total[end] - total[start]) * inverse[start]), np.searchsorted(start, offsets), start, end, data)
+    return mix((total[end] - total[start]) * inverse[start])
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
