@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents without a doc_id come last in that order.
     """
-    rows = _keyed(docs)
+    rows = keyed(docs)
     groups = near_duplicates.near_duplicates(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first).select("first.row_key")
@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 35 words or more that occur elsewhere too."""
-    rows = _keyed(docs)
+    rows = keyed(docs)
     changed = repeats.remove_repeats(_by_key(rows)).where("n_removed > 0").select(
         F.col("doc_id").alias("row_key"), F.col("text").alias("rest"))
     return _with_text(docs, rows.join(changed, "row_key", "left").dropDuplicates(["row_key"]), F.coalesce("rest", "text"))
@@ -51,8 +51,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 16,384 tokens."""
-    return packing.pack_tokens(docs)
+    """Where each piece of each document goes in sequences of 16,384 tokens.
+
+    row_key names the document, also where doc_id is null or shared: see keyed.
+    """
+    return packing.pack_tokens(keyed(docs), name=("doc_id", "row_key"))
 
 
 STAGES = [
@@ -64,13 +67,22 @@ STAGES = [
 ]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """docs with row_key, a hash of all columns: only rows that are equal throughout share it.
+def _hash(docs: DataFrame, seed: int) -> F.Column:
+    """A hash of all columns. Nulls are hashed too, or a value could move to the next column unseen."""
+    return F.xxhash64(F.lit(seed), *(x for c in docs.columns for x in (F.col(c), F.col(c).isNull())))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """docs with row_key, which only rows share that are equal in every column.
 
-    Nulls are hashed too, or a value could move to the next column unseen. Among 100 million
-    different rows, two share a 64-bit hash in about 1 of 3,700 cases.
+    It is a hash of the row. Of n different rows, about n * n / 2**65 pairs share one by chance, some 40 of
+    40 billion rows; those are found by a second hash, which then is their key.
     """
-    return docs.withColumn("row_key", F.xxhash64(*(x for c in docs.columns for x in (F.col(c), F.col(c).isNull()))))
+    both = docs.withColumn("row_key", _hash(docs, 0)).withColumn("second_key", _hash(docs, 1))
+    shared_ = (both.groupBy("row_key").agg(F.min("second_key").alias("least"), F.max("second_key").alias("most"))
+               .where("least <> most").select("row_key", F.lit(True).alias("clash")))
+    key = F.when(F.col("clash"), F.col("second_key")).otherwise(F.col("row_key"))
+    return both.join(F.broadcast(shared_), "row_key", "left").select(*docs.columns, key.alias("row_key"))
 
 
 def _by_key(rows: DataFrame) -> DataFrame:

@@ -42,29 +42,30 @@ def best_fit(lengths: list[int], marks: list[int], capacity: int) -> list[int]:
     return chosen
 
 
-def pack(docs: DataFrame, length: Column, capacity: int) -> DataFrame:
+def pack(docs: DataFrame, length: Column, capacity: int, name: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Pack documents into bins of capacity so that no two of a source or with equal texts meet.
 
-    Returns doc_id, piece, start, length, shard and bin: a row for each piece of each row of
-    docs. length is a column of docs' lengths. Documents longer than capacity are cut
-    into pieces of that length and a rest, and full pieces fill bins alone. Documents are dealt
-    at random to shards of about SHARD, each packed by one task; shard and bin together name a
-    bin. Texts that differ only in the case of letters count as equal. Rows without a source
+    Returns the columns in name, piece, start, length, shard and bin: a row for each piece of each row of
+    docs. name: columns that tell documents apart, where doc_id alone doesn't. length is a column of docs' lengths.
+    Documents longer than capacity are cut into pieces of that length and a rest, and full pieces fill bins
+    alone. Documents are dealt at random to shards of about SHARD, each packed by one task; shard and bin together
+    name a bin. Texts that differ only in the case of letters count as equal. Rows without a source
     conflict with no source; null and empty texts have length 0 and no duplicates.
     """
-    return _packed(docs.select("doc_id", "source", F.coalesce(length, F.lit(0)).cast("long").alias("size"), *_marks()),
-                   docs.count(), capacity)
+    return _packed(docs.select(*name, "source", F.coalesce(length, F.lit(0)).cast("long").alias("size"), *_marks()),
+                   docs.count(), capacity, name)
 
 
-def pack_tokens(docs: DataFrame, capacity: int = CONTEXT, path: str | None = None) -> DataFrame:
+def pack_tokens(docs: DataFrame, capacity: int = CONTEXT, path: str | None = None,
+                name: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Pack documents by their length in tokens; otherwise as pack.
 
     start, length and capacity count tokens, so long documents are cut between two tokens.
     path: the vocabulary file, as in tokens.encode.
     """
-    counted = tokens.count_tokens(docs.select("doc_id", "source", "text", *_marks()), path,
-                                  keep=("doc_id", "source", "cluster", "deal"))
-    return _packed(counted.withColumnRenamed("n_tokens", "size"), docs.count(), capacity)
+    counted = tokens.count_tokens(docs.select(*name, "source", "text", *_marks()), path,
+                                  keep=(*name, "source", "cluster", "deal"))
+    return _packed(counted.withColumnRenamed("n_tokens", "size"), docs.count(), capacity, name)
 
 
 def _marks() -> list[Column]:
@@ -73,35 +74,36 @@ def _marks() -> list[Column]:
             F.xxhash64("doc_id", "text").alias("deal")]
 
 
-def _packed(measured: DataFrame, many: int, capacity: int) -> DataFrame:
-    """Bins for many documents with doc_id, source, size, cluster and deal."""
+def _packed(measured: DataFrame, many: int, capacity: int, name: tuple[str, ...]) -> DataFrame:
+    """Bins for many documents with the columns in name, source, size, cluster and deal."""
     shards = many // SHARD + 1
 
     def fill(table: pa.Table) -> pa.Table:
-        rows = sorted(table.select(["doc_id", "source", "size", "cluster"]).to_pylist(),
-                      key=lambda r: (-r["size"], r["doc_id"] is None, r["doc_id"] or 0))
-        shard = table["shard"][0].as_py()
-        often = Counter(r["cluster"] for r in rows)
+        table = table.sort_by([("size", "descending"), *((c, "ascending") for c in name)])
+        sizes, sources, clusters = (table[c].to_pylist() for c in ("size", "source", "cluster"))
+        often = Counter(clusters)
         bits: dict[tuple, int] = {}
 
         def bit(kind: str, value: object) -> int:
             return 0 if value is None else 1 << bits.setdefault((kind, value), len(bits))
 
-        pieces, full = [], []
-        for r in rows:
-            mark = bit("source", r["source"]) | (bit("cluster", r["cluster"]) if often[r["cluster"]] > 1 else 0)
-            whole, rest = divmod(r["size"], capacity)
-            full += [(r["doc_id"], k, k * capacity, capacity) for k in range(whole)]
+        pieces, marks, full = [], [], []        # row, number, start and length of each piece
+        for row, (size, source, cluster) in enumerate(zip(sizes, sources, clusters)):
+            whole, rest = divmod(size, capacity)
+            full += [(row, k, k * capacity, capacity) for k in range(whole)]
             if rest or not whole:
-                pieces.append(((r["doc_id"], whole, whole * capacity, rest), mark))
-        bins = best_fit([p[0][3] for p in pieces], [p[1] for p in pieces], capacity)
-        after = max(bins, default=-1) + 1
-        out = [(*p[0], shard, b) for p, b in zip(pieces, bins)] + [(*p, shard, after + k) for k, p in enumerate(full)]
-        return pa.table({name: pa.array([x[k] for x in out], pa.int64()) for k, name in enumerate(names)})
-
-    names = ["doc_id", "piece", "start", "length", "shard", "bin"]
+                pieces.append((row, whole, whole * capacity, rest))
+                marks.append(bit("source", source) | (bit("cluster", cluster) if often[cluster] > 1 else 0))
+        bins = best_fit([p[3] for p in pieces], marks, capacity)
+        bins += range(max(bins, default=-1) + 1, max(bins, default=-1) + 1 + len(full))
+        rows, *places = zip(*pieces, *full)
+        return pa.table([*table.select(name).take(pa.array(rows)).columns, *map(pa.array, places),
+                         pa.array([table["shard"][0].as_py()] * len(rows)), pa.array(bins)], names)
+
+    names = [*name, "piece", "start", "length", "shard", "bin"]
+    kinds = [f"{c} {measured.schema[c].dataType.simpleString()}" for c in name] + [f"{c} long" for c in names[len(name):]]
     return (measured.withColumn("shard", F.pmod("deal", F.lit(shards))).drop("deal")
-            .groupBy("shard").applyInArrow(fill, ", ".join(f"{n} long" for n in names)))
+            .groupBy("shard").applyInArrow(fill, ", ".join(kinds)))
 
 
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:

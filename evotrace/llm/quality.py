@@ -25,12 +25,12 @@ CUT = 0.3
 
 
 class Model(NamedTuple):
-    """Scaling of the features, two layers of weights, and the value at which texts become good."""
+    """Scaling of the features, two layers of weights, and the share of good texts they assume."""
 
     mean: np.ndarray
     scale: np.ndarray
     layers: list[np.ndarray]
-    cut: float
+    prior: float
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -50,6 +50,7 @@ def features(texts: pa.Array) -> np.ndarray:
 
 
 def value(model: Model, rows: np.ndarray) -> np.ndarray:
+    """How good each text is: above 0 if it is rather good than bad."""
     first, second = model.layers
     hidden = np.tanh(np.clip((rows - model.mean) / model.scale, -8, 8) @ first[:-1] + first[-1])
     return hidden @ second[:-1] + second[-1]
@@ -83,30 +84,51 @@ def train(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int
             adam.step([r - 2 * g for r, g in zip(from_rest, from_good)])
         else:
             adam.step([g - r for r, g in zip(from_rest, from_good)])
-    return Model(mean, scale, layers, 0.0)
+    return Model(mean, scale, layers, prior)
+
+
+def class_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimated share of good texts among unlabelled ones, from the values of both.
+
+    Above any cut lie all good unlabelled texts that trusted ones lead to expect, and perhaps bad ones. So
+    the least ratio of the two shares, over several cuts, bounds the prior, and comes close to it where
+    only good texts are left. Half of the trusted texts lie above every cut, which keeps chance small.
+    """
+    cuts = np.quantile(trusted, np.linspace(0.05, 0.5, 10))
+    above = [np.mean(values[:, None] >= cuts, axis=0) for values in (unlabelled, trusted)]
+    return float(np.clip((above[0] / above[1]).min(), 0.02, 0.98))
 
 
 def fitted(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Model:
-    """A model from up to rows labelled texts of each class, none of them held out.
+    """A model from up to rows texts labelled good and up to rows documents whose labels are not looked at.
 
-    Held out are the ids whose crc32 is divisible by 5. Half of the good texts are trusted.
-    All others, mixed as the labels are in the whole table, count as unlabelled web text; the
-    share of good labels is the class prior. Labels of the mixed half only set the final cut.
+    Both are chosen by hashes of doc_id, none of them held out: held out are the ids whose crc32 is
+    divisible by 5. A first model tells trusted from unlabelled texts; what it says of trusted texts
+    that it hasn't seen gives the class prior. Labels of bad texts are never used. Only features reach the driver,
+    about 50 numbers for each text. Without trusted texts, every document counts as one.
     """
-    labels = labels.where(learning.remainder(5) != 0)
-    texts, known = learning.labelled_texts(docs, labels, "quality", rows)
-    prior = labels.agg(F.avg(F.when(F.col("quality").isin(0, 1), F.col("quality")))).first()[0]
-    prior = min(max(prior if prior is not None else 0.5, 0.05), 0.95)
-    made = [features(batch["text"]) for batch in words.slices([pa.RecordBatch.from_arrays([texts], ["text"])])]
-    made = np.concatenate(made) if made else np.zeros((1, _KINDS + 4))
-    known = known if len(known) else np.ones(1)
-    good, bad = np.flatnonzero(known == 1), np.flatnonzero(known == 0)
-    good = good if len(good) else np.arange(len(made))
-    random = np.random.default_rng(3)
-    mixed = np.r_[random.choice(good[1::2] if len(good) > 1 else good, round(prior * rows)),
-                  random.choice(bad if len(bad) else good, rows - round(prior * rows))]
-    model = train(made[good[::2]], made[mixed], prior)
-    return model._replace(cut=learning.threshold(value(model, made), known)) if len(bad) else model
+    seen = learning.remainder(5) != 0
+    named = [labels.where(seen & (F.col("quality") == 1)), docs.where(seen & F.col("text").isNotNull())]
+    chosen = [ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id", F.lit(k)), "doc_id")
+              .limit(rows).withColumn("kind", F.lit(k)) for k, ids in enumerate(named)]
+
+    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["kind"], pa.array(list(features(batch["text"])))],
+                                             ["doc_id", "kind", "features"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+             .mapInArrow(measured, f"doc_id {kind}, kind int, features array<double>").toArrow()
+             .sort_by([("doc_id", "ascending"), ("kind", "ascending")]))
+    made = np.array(found["features"].to_pylist()).reshape(-1, _KINDS + 4)
+    trusted, unlabelled = (made[found["kind"].to_numpy() == k] for k in (0, 1))
+    unlabelled = unlabelled if len(unlabelled) else np.zeros((1, made.shape[1]))
+    trusted = trusted if len(trusted) > 1 else unlabelled
+    trusted = np.random.default_rng(3).permutation(trusted)
+    first = train(trusted[::2], unlabelled, 0.5, epochs=30)
+    unseen = trusted[1::2] if len(trusted) > 1 else trusted
+    return train(trusted, unlabelled, class_prior(value(first, unseen), value(first, unlabelled)))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -118,7 +140,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            scores = learning.sigmoid(value(model, features(batch["text"])) - model.cut + shift)
+            scores = learning.sigmoid(value(model, features(batch["text"])) + shift)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

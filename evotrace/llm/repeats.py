@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from evotrace.llm import shared, words
 
 #: A suffix is compared by this many hashes of consecutive parts of its first words.
-PARTS = 3
+PARTS = 2
 
 
 def _sliding(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
