@@ -65,21 +65,21 @@ def parsed(lines: DataFrame, root: str = LOG_ROOT, layout: str = ANY_DEPTH) -> D
     """
     m = P.MEASUREMENT_LINE
     line = F.col("line")
-    payload = F.regexp_extract(line, m, 7)
+    # One pass marks all fields. None before the payload can hold a line feed. The optimizer would repeat the
+    # expression in every later filter, but it moves none of them below an explode.
+    marked = F.split(F.regexp_replace(line, m + ".*", "$1 $2\n$4\n$5\n$6\n$7"), "\n", 5)
+    fields = F.col("fields")
     bag, _ = C.pair_bag(F.col("payload"), P.METRIC_PAIR)
     return (
         lines.where(file_filter(layout, root))
         .where(line.contains("<MEASUREMENT-") & line.rlike(m))
+        .select("path", "line_no", "line", F.explode(F.array(marked)).alias("fields"))
         .select(
             "path", "line_no", "line",
             *(key.alias(name) for name, key in _path_keys(root).items()),
-            F.regexp_extract(line, m, 4).alias("origin"),
-            F.concat_ws(" ", F.regexp_extract(line, m, 1), F.regexp_extract(line, m, 2))
-            .alias("clock_text"),
-            F.regexp_extract(line, m, 5).try_cast("bigint").alias("tick"),
-            F.regexp_extract(line, m, 6).try_cast("bigint").alias("step"),
-            payload.alias("payload"),
-            payload.rlike(P.BAD_METRIC_PAIR).alias("bad_number"),
+            fields[1].alias("origin"), fields[0].alias("clock_text"),
+            fields[2].try_cast("bigint").alias("tick"), fields[3].try_cast("bigint").alias("step"),
+            fields[4].alias("payload"), fields[4].rlike(P.BAD_METRIC_PAIR).alias("bad_number"),
         )
         .withColumn("metrics", bag)
     )

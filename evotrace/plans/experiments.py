@@ -15,7 +15,7 @@ from evotrace.functions import columns as C
 from evotrace.operators import curves, scans
 from evotrace.operators import entries as E
 from evotrace.plans import throughput
-from evotrace.session import materialize
+from evotrace.session import materialize, work_dir
 from evotrace.sources.tables import CONSOLE_LINES, read_lines
 
 EXPERIMENT = ["series", "experiment"]
@@ -37,8 +37,10 @@ def experiment_best(lines: DataFrame, root: str = E.LOG_ROOT) -> DataFrame:
 # --- typed tables -----------------------------------------------------------------
 
 def measurement_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed measurement entries keyed by (path, line_no) with their metric bag."""
-    return E.accepted(_lines(spark, tables_dir))
+    """The typed entries table, keyed by (path, line_no), written with its rejects beside it."""
+    out = work_dir(spark, "measurement-entries")
+    write_entries(_lines(spark, tables_dir), f"{out}/entries", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/entries")
 
 
 def rotated_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

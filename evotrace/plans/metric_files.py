@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from evotrace.functions import columns as C
 from evotrace.operators import curves, scans
 from evotrace.operators import readings as R
-from evotrace.session import materialize
+from evotrace.session import materialize, work_dir, written
 from evotrace.sources.tables import METRIC_LINES, read_lines
+from evotrace.streaming import changelog
 
 FITNESS_FLOOR = -10000.0
 EMPTY_BELOW = 10.0
@@ -22,8 +23,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- typed tables -----------------------------------------------------------------
 
 def metric_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings with path keys; malformed rows are left to metric_rejects."""
-    return R.readings(_lines(spark, tables_dir))
+    """The table of typed readings with path keys, as written; malformed rows are left to metric_rejects."""
+    return written(R.readings(_lines(spark, tables_dir)), "metric-readings")
 
 
 def metric_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,15 +32,20 @@ def metric_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rejects(_lines(spark, tables_dir))
 
 
-def metric_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (path, timestamp)-keyed table after merging all readings.
+def upsert_readings(lines: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge the readings of a batch of lines into a stored table keyed by path and timestamp.
 
-    The whole table arrives as one batch here; ``readings.merge_latest`` is the
-    same merge used batch after batch and gives this result for any split.
+    The larger line_no wins, so batches may come in any order, and again.
     """
-    r = R.readings(_lines(spark, tables_dir), distinct=False).select("path", "timestamp", "value", "line_no")
-    empty = spark.createDataFrame([], "path string, timestamp bigint, value double, line_no bigint")
-    return R.merge_latest(empty, r)
+    new = R.last_per_timestamp(R.readings(lines, distinct=False).select("path", "timestamp", "value", "line_no"))
+    changelog.merge_batch(new, table_dir, batch_id, R.last_per_timestamp)
+
+
+def metric_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored (path, timestamp)-keyed table after merging all readings, here as one batch."""
+    table = work_dir(spark, "metric-readings-upsert")
+    upsert_readings(_lines(spark, tables_dir), table, 0)
+    return changelog.read_current(spark, table, "path string, timestamp bigint, value double, line_no bigint")
 
 
 def metric_file_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:

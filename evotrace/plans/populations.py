@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evotrace.operators import points as PT
 from evotrace.operators import scans
-from evotrace.session import work_dir
+from evotrace.session import work_dir, written
 from evotrace.sources.tables import POPULATION_LINES, read_lines
 
 WRAP_DROP = 43200
@@ -25,8 +25,8 @@ def _sum_of(metric: str) -> Column:
 
 
 def population_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed point per population, counter and line."""
-    return _points(spark, tables_dir)
+    """The table of typed points, one per population, counter and line, as written."""
+    return written(_points(spark, tables_dir), "population-points")
 
 
 def timelines(points_df: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def metric_maps(timelines_df: DataFrame) -> DataFrame:
 
 def population_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counter of every population as parallel epoch and value arrays in line order."""
-    return timelines(_points(spark, tables_dir))
+    return written(timelines(_points(spark, tables_dir)), "population-timelines")
 
 
 def energy_points(lines: DataFrame, metrics: tuple[str, ...] = ("total_energy",)) -> DataFrame:
@@ -64,7 +64,7 @@ def energy_points(lines: DataFrame, metrics: tuple[str, ...] = ("total_energy",)
 
 def population_metric_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per population with the timelines of all its counters."""
-    return metric_maps(population_timelines(spark, tables_dir))
+    return written(metric_maps(timelines(_points(spark, tables_dir))), "population-metric-maps")
 
 
 def population_energy_export(spark: SparkSession, tables_dir: str,

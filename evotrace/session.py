@@ -69,6 +69,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a fresh folder below the shared one and return it as read back."""
+    out = os.path.join(work_dir(df.sparkSession, name), name)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate table that several branches of a plan read.
 

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from evotrace.operators import scans
-from evotrace.plans import activity, comparison, folders, sql_functions
+from evotrace.plans import activity, comparison, folders, metric_files, sql_functions
+from evotrace.streaming import changelog
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
@@ -132,3 +133,17 @@ def test_curves_from_sql(spark, tables):
     assert spark.sql("SELECT * FROM metric_curve()").collect() == []
     with pytest.raises(Exception, match="unknown reducer Sum"):
         spark.sql("SELECT * FROM metric_curve('x', 'Sum')").collect()
+
+
+def test_readings_are_upserted_batch_after_batch(spark, tmp_path):
+    rand = random.Random(7)
+    rows = [(f"/data/evo/results/s/e/h/n/p{k % 3}/fitness", k, f"{rand.randint(1, 40)},{k}") for k in range(300)]
+    want = {}
+    for path, k, line in rows:
+        want[path, int(line.split(",")[0])] = (float(k), k)
+    rand.shuffle(rows)
+    table = str(tmp_path / "table")
+    for batch, start in enumerate((0, 100, 200, 100)):      # the last one is a batch merged before
+        metric_files.upsert_readings(spark.createDataFrame(rows[start:start + 100], LINE_SCHEMA), table, batch)
+    found = changelog.read_current(spark, table, "path string, timestamp bigint, value double, line_no bigint").collect()
+    assert {(r.path, r.timestamp): (r.value, r.line_no) for r in found} == want and len(found) == len(want)
