@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CONSOLE_LINES = "console_lines"
 METRIC_LINES = "metric_lines"
