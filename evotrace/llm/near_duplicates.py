@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from evotrace.llm import shared, signatures, words
 
-#: Documents that one task compares with each other; larger groups are dealt out in pairs of blocks.
-BLOCK = 1000
+#: Documents, and shingles in all, that one task compares with each other; larger groups are cut into blocks.
+BLOCK, SHINGLES = 1000, 2_000_000
+#: Documents of a large group that are compared with all others of it at first.
+GUIDES = 16
+#: Tasks that the members of one group are dealt to when they are joined with its figures.
+SALTS = 32
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -23,8 +27,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
     Documents with equal sets form one class and only its smallest doc_id is looked at
     further. Signatures propose groups: documents that share a band, directly or through
-    others. Every pair inside a group is then compared on the full sets. A pair at exactly
-    75 percent shares no band in about 1 of 200,000 cases.
+    others. Every pair inside a group that no links connect yet is then compared on the full
+    sets. A pair at exactly 75 percent shares no band in about 1 of 200,000 cases.
 
     A text of fewer than size words has its whole sequence as its only shingle. Null and
     empty texts have none and link with nothing. Repeated and null doc_ids: see
@@ -61,36 +65,86 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
 
 def _candidate_groups(heads: DataFrame) -> DataFrame:
-    """(node, component) of the documents that share a band with another."""
+    """(node, component, n_shingles) of the documents that share a band with another."""
     banded = heads.select("doc_id", F.explode("bands").alias("band"))
     shared_bands = banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    return shared.components(banded.join(shared_bands, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    groups = shared.components(banded.join(shared_bands, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    return groups.join(heads.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
 
 
-def _verified(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect what the links inside each group connect.
+def _blocks(documents: F.Column, shingles: F.Column) -> F.Column:
+    """How many blocks that many documents and shingles make."""
+    return F.greatest(F.ceil(documents / BLOCK), F.ceil(shingles / SHINGLES))
+
+
+def _with_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """members with what groups says of their component; the members of one lie in up to SALTS tasks."""
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (members.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int"))
+            .join(salted, ["component", "salt"], how).drop("salt"))
+
 
-    Small groups share tasks. A group above BLOCK documents is cut into blocks, and each pair
-    of blocks is a task of its own, so no task grows with the group.
+def first_tasks(groups: DataFrame) -> DataFrame:
+    """(doc_id, part, i, j): the tasks that compare small groups whole and large ones block by block.
+
+    About GUIDES documents of a large group are in all of its blocks and connect them.
     """
-    groups = shared.cut(groups)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    tasks = groups.count() // BLOCK + 1
-    one, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    placed = groups.join(sizes, "component").withColumn(
-        "other", F.explode(F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), one))
-                           .otherwise(F.array(F.lit(0).cast("long"))))).select(
+    small = F.col("blocks").isNull()
+    tasks = groups.where(small).agg(_blocks(F.count("*"), F.sum("n_shingles"))).first()[0] or 1
+    guide = F.pmod(F.xxhash64(F.lit(1), "node"), F.ceil(F.col("members") / GUIDES)) == 0
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return groups.select(
         F.col("node").alias("doc_id"),
-        F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks))).alias("part"),
-        F.when(F.col("blocks") > 1, F.least(one, other)).otherwise(-1).alias("i"), F.greatest(one, other).alias("j"))
-    placed = placed.withColumn("j", F.when(F.col("i") < 0, 0).otherwise(F.col("j")))
+        F.when(small, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("part"),
+        F.explode(F.when(small, F.array(F.lit(-1).cast("long"))).when(guide, every)
+                  .otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks")))).alias("i"), F.lit(0).cast("long").alias("j"))
+
+
+def rest_tasks(large: DataFrame) -> DataFrame:
+    """(doc_id, part, i, j): the tasks that compare what the blocks left apart.
 
+    large has node, component, blocks, n_shingles and linked, the documents' component over the links found
+    so far. The rest of a group is all outside its largest linked part. Two documents not yet connected
+    can't both lie in that part, so block i of the rest meets block j of the whole group.
+    """
+    parts = large.groupBy("component", "linked").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("w"))
+    rests = parts.groupBy("component").agg(F.max(F.struct("n", "linked", "w")).alias("main"), F.sum("n").alias("n"), F.sum("w").alias("w"))
+    rests = rests.where("n > main.n").select("component", F.col("main.linked").alias("main"),
+                                             _blocks(F.col("n") - F.col("main.n"), F.col("w") - F.col("main.w")).alias("rest_blocks"))
+    zero, place = F.lit(0).cast("long"), F.xxhash64("node")
+    i, j = F.pmod(place, "rest_blocks"), F.pmod(place, "blocks")
+    as_member = F.transform(F.sequence(zero, F.col("rest_blocks") - 1), lambda x: F.struct(x.alias("i"), j.alias("j")))
+    as_rest = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda x: F.struct(i.alias("i"), x.alias("j")))
+    return _with_group(large, rests).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("part"),
+        F.explode(F.when(F.col("linked") == F.col("main"), as_member)
+                  .otherwise(F.array_union(as_member, as_rest))).alias("task")).select("doc_id", "part", "task.*")
+
+
+def _verified(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect what the links inside each group connect.
+
+    No task grows with a group. In a large group of near copies, nearly all are connected once each
+    block has been compared with itself; only the rest is compared with the whole group.
+    """
     def link(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         hashes, counts = signatures.shingle_sets(table["text"].combine_chunks(), size)
         return pa.table({"a": ids, "b": ids[linked(hashes, counts, percent)]})
 
-    return placed.join(texts, "doc_id").groupBy("part", "i", "j").applyInArrow(link, "a long, b long")
+    def compared(tasks: DataFrame) -> DataFrame:
+        return shared.cut(tasks.join(texts, "doc_id").groupBy("part", "i", "j").applyInArrow(link, "a long, b long").where("a <> b"))
+
+    groups = shared.cut(groups)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    groups = shared.cut(_with_group(groups, sizes.where("blocks > 1"), "left"))
+    edges = compared(first_tasks(groups))
+    large = groups.where("blocks is not null")
+    if large.isEmpty():
+        return edges
+    found = shared.components(edges).select("node", F.col("component").alias("linked"))
+    large = shared.cut(large.join(found, "node", "left").withColumn("linked", F.coalesce("linked", "node")))
+    return edges.union(compared(rest_tasks(large)))
 
 
 def linked(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:

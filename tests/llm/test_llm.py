@@ -91,6 +91,27 @@ def test_near_duplicates_match_brute_force(docs, empty, block, monkeypatch):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_groups_grow_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "GUIDES", 2)
+
+    def dealt(n):       # a group of n documents, of which the first 10 are not connected to the others yet
+        columns = "node long, component long, n_shingles long, members long, blocks long, linked long"
+        group = spark.createDataFrame([(i, 0, 9, n, n // 20, i if i < 10 else 10) for i in range(n)], columns)
+        rows = near_duplicates.first_tasks(group).collect(), near_duplicates.rest_tasks(group).collect()
+        tasks = {}
+        for r in rows[1]:
+            tasks.setdefault((r["part"], r["i"], r["j"]), set()).add(r["doc_id"])
+        met = {(a, b) for members in tasks.values() for a in members if a < 10 for b in members}
+        assert met == {(a, b) for a in range(10) for b in range(n)}
+        assert max(map(len, tasks.values())) < 60
+        assert {r["doc_id"] for r in rows[0]} == set(range(n))
+        return sum(map(len, rows))
+
+    few, many = dealt(400), dealt(1600)
+    assert many < 5 * few
+
+
 def test_components_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(shared, "EDGES", 10)
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 102), (102, 101)], "a long, b long").repartition(8)
