@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evotrace.session import written
+
 Inner = Callable[[Column], Column]
 
 
@@ -50,6 +52,11 @@ def ordered(curve: DataFrame, *keys: str) -> DataFrame:
     return curve.orderBy(*keys)
 
 
+def chart(curve: DataFrame, name: str, *keys: str) -> DataFrame:
+    """A chart's table, written in the order of its keys below the shared folder and returned as read back."""
+    return ordered(written(ordered(curve, *keys), name), *keys)
+
+
 def to_chart_series(curve: DataFrame, series: str = "series", x: str = "tick",
                     value: str = "value") -> DataFrame:
     """One record per series with parallel ``xs`` and ``ys`` arrays sorted by x.

@@ -45,20 +45,20 @@ def energy_mean_curve(lines: DataFrame, root: str = E.LOG_ROOT) -> DataFrame:
 
 def best_fitness_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry-point chart: best fitness per series and tick, experiments weighted equally."""
-    return curves.ordered(best_fitness_curve(read_lines(spark, tables_dir, CONSOLE_LINES)),
-                          "series", "tick")
+    return curves.chart(best_fitness_curve(read_lines(spark, tables_dir, CONSOLE_LINES)),
+                        "best-fitness", "series", "tick")
 
 
 def best_fitness_pooled_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled best fitness from logs at the fixed folder depth."""
-    return curves.ordered(best_fitness_pooled_curve(read_lines(spark, tables_dir, CONSOLE_LINES)),
-                          "series", "tick")
+    return curves.chart(best_fitness_pooled_curve(read_lines(spark, tables_dir, CONSOLE_LINES)),
+                        "best-fitness-pooled", "series", "tick")
 
 
 def energy_pooled_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled mean energy from logs at the fixed folder depth."""
-    return curves.ordered(energy_pooled_curve(read_lines(spark, tables_dir, CONSOLE_LINES)),
-                          "series", "tick")
+    return curves.chart(energy_pooled_curve(read_lines(spark, tables_dir, CONSOLE_LINES)),
+                        "energy-pooled", "series", "tick")
 
 
 def energy_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def fitness_floor_curve(lines: DataFrame, floor: float = FITNESS_FLOOR,
 
 def min_fitness_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric-file fitness chart, ordered by series and second."""
-    return curves.ordered(fitness_floor_curve(_lines(spark, tables_dir)), "series", "tick")
+    return curves.chart(fitness_floor_curve(_lines(spark, tables_dir)), "min-fitness", "series", "tick")
 
 
 def agents_panel(lines: DataFrame, root: str = R.RESULTS_ROOT) -> DataFrame:
@@ -108,7 +108,7 @@ def agents_count_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agents_count_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four population-size curves side by side, ordered by series and second."""
-    return curves.ordered(agents_panel(_lines(spark, tables_dir)), "series", "tick")
+    return curves.chart(agents_panel(_lines(spark, tables_dir)), "agents-count", "series", "tick")
 
 
 def _panel_column(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
@@ -151,8 +151,8 @@ def empty_populations_curve(lines: DataFrame, below: float = EMPTY_BELOW,
 def empty_populations_chart(spark: SparkSession, tables_dir: str,
                             below: float = EMPTY_BELOW) -> DataFrame:
     """Empty-populations chart, ordered by series and second."""
-    return curves.ordered(empty_populations_curve(_lines(spark, tables_dir), below),
-                          "series", "tick")
+    return curves.chart(empty_populations_curve(_lines(spark, tables_dir), below),
+                        "empty-populations", "series", "tick")
 
 
 # --- per file ---------------------------------------------------------------------

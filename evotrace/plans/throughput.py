@@ -59,7 +59,7 @@ def throughput_curve(lines: DataFrame, root: str = E.LOG_ROOT) -> DataFrame:
 def reproduction_throughput_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean reproductions per second for each cluster size, ordered numerically."""
     lines = read_lines(spark, tables_dir, CONSOLE_LINES)
-    return curves.ordered(throughput_curve(lines), "nodes_count")
+    return curves.chart(throughput_curve(lines), "reproduction-throughput", "nodes_count")
 
 
 def throughput_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,12 +5,21 @@ import os
 import pytest
 
 from evotrace.catalog import JOBS
+from evotrace.operators import curves
+from evotrace.plans import metric_files, populations
 
 BATCH_JOBS = sorted(n for n in JOBS if not n.startswith(("streaming_", "entries_stream")))
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas")
 
 
+@pytest.fixture(autouse=True)
+def tables_are_not_written(monkeypatch):
+    """Jobs that write their table return the plan that makes it, not one that reads it back."""
+    for module in (curves, metric_files, populations):
+        monkeypatch.setattr(module, "written", lambda df, name: df)
+
+
 def _plan(df, capsys):
     capsys.readouterr()
     df.explain(mode="formatted")
