@@ -136,6 +136,7 @@ def _verified(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         return shared.cut(tasks.join(texts, "doc_id").groupBy("part", "i", "j").applyInArrow(link, "a long, b long").where("a <> b"))
 
     groups = shared.cut(groups)
+    texts = shared.cut(texts.join(groups.select(F.col("node").alias("doc_id")), "doc_id"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     groups = shared.cut(_with_group(groups, sizes.where("blocks > 1"), "left"))
     edges = compared(first_tasks(groups))
