@@ -15,8 +15,6 @@ from evotrace.llm import shared, signatures, words
 BLOCK, SHINGLES = 1000, 2_000_000
 #: Documents of a large group that are compared with all others of it at first.
 GUIDES = 16
-#: Tasks that the members of one group are dealt to when they are joined with its figures.
-SALTS = 32
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -54,12 +52,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
     signed = shared.cut(texts.mapInArrow(
         sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
-    classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("head"))
+    classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
     groups = _candidate_groups(signed.join(classes.select(F.col("head").alias("doc_id")), "doc_id"))
     links = _verified(groups, texts, size, percent)
     found = shared.components(links).select(F.col("node").alias("head"), "component")
-    classes = classes.join(found, "head", "left").select("set_a", "set_b", F.coalesce("component", "head").alias("component"))
-    return (signed.drop("bands").join(classes, ["set_a", "set_b"], "left")
+    classes = (classes.join(found, "head", "left").where("copies > 1 or component is not null")
+               .select("set_a", "set_b", F.coalesce("component", "head").alias("component")))
+    return (shared.with_group(signed.drop("bands"), classes, ["set_a", "set_b"], "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
@@ -77,13 +76,6 @@ def _blocks(documents: F.Column, shingles: F.Column) -> F.Column:
     return F.greatest(F.ceil(documents / BLOCK), F.ceil(shingles / SHINGLES))
 
 
-def _with_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-    """members with what groups says of their component; the members of one lie in up to SALTS tasks."""
-    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (members.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int"))
-            .join(salted, ["component", "salt"], how).drop("salt"))
-
-
 def first_tasks(groups: DataFrame) -> DataFrame:
     """(doc_id, part, i, j): the tasks that compare small groups whole and large ones block by block.
 
@@ -115,7 +107,7 @@ def rest_tasks(large: DataFrame) -> DataFrame:
     i, j = F.pmod(place, "rest_blocks"), F.pmod(place, "blocks")
     as_member = F.transform(F.sequence(zero, F.col("rest_blocks") - 1), lambda x: F.struct(x.alias("i"), j.alias("j")))
     as_rest = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda x: F.struct(i.alias("i"), x.alias("j")))
-    return _with_group(large, rests).select(
+    return shared.with_group(large, rests, ["component"], "node").select(
         F.col("node").alias("doc_id"), F.col("component").alias("part"),
         F.explode(F.when(F.col("linked") == F.col("main"), as_member)
                   .otherwise(F.array_union(as_member, as_rest))).alias("task")).select("doc_id", "part", "task.*")
@@ -138,7 +130,7 @@ def _verified(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     groups = shared.cut(groups)
     texts = shared.cut(texts.join(groups.select(F.col("node").alias("doc_id")), "doc_id"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
-    groups = shared.cut(_with_group(groups, sizes.where("blocks > 1"), "left"))
+    groups = shared.cut(shared.with_group(groups, sizes.where("blocks > 1"), ["component"], "node", "left"))
     edges = compared(first_tasks(groups))
     large = groups.where("blocks is not null")
     if large.isEmpty():

@@ -14,6 +14,8 @@ from evotrace.llm import shared, words
 
 #: A suffix is compared by this many hashes of consecutive parts of its first words.
 PARTS = 2
+#: One document in SAMPLE is searched for frequent anchors, of which up to FREQUENT are kept.
+SAMPLE, FREQUENT = 64, 100_000
 
 
 def _sliding(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
@@ -47,7 +49,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
     Most suffixes are unique and never leave their task: equal windows have an equal anchor,
     the least hash among the short runs inside, and only windows whose anchor occurs twice
-    enter the trees.
+    enter the trees. An anchor that already occurs twice in a sample needs no count over all
+    texts, so the documents that hold a very frequent one are never brought together.
     """
     span = window - max(1, window // 3) + 1
 
@@ -69,7 +72,12 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                  pa.array(np.diff(np.r_[first, len(at)]))], ["anchor", "doc_id", "times"])
 
     keys = texts.mapInArrow(anchors, "anchor long, doc_id long, times long")
-    known = (keys.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).where("n > 1")
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).mapInArrow(anchors, keys.schema)
+    frequent = (sample.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
+                .orderBy(F.desc("n")).limit(FREQUENT).select("anchor", F.lit(True).alias("frequent")))
+    together = Window.partitionBy("anchor", F.when(F.col("frequent"), F.xxhash64("doc_id")))
+    known = (keys.join(F.broadcast(frequent), "anchor", "left")
+             .withColumn("n", F.sum("times").over(together)).where("frequent or n > 1")
              .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +148,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     hashed = (docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .select("doc_id", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("text"))
               .groupBy("doc_id").agg(F.max("text").alias("text")).select("doc_id", "text.*"))
-    copies = hashed.groupBy("a", "b").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
-    copies = shared.cut(hashed.join(copies, ["a", "b"]).select("doc_id", "copies", (F.col("doc_id") == F.col("head")).alias("first")))
+    copies = hashed.groupBy("a", "b").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies")).where("copies > 1")
+    copies = shared.cut(shared.with_group(hashed, copies, ["a", "b"], "doc_id", "left").select(
+        "doc_id", F.coalesce("copies", F.lit(1)).alias("copies"), (F.col("doc_id") == F.coalesce("head", "doc_id")).alias("first")))
     texts = words.one_per_id(docs)
     places = repeated_windows(texts.join(copies.where("first").select("doc_id"), "doc_id"), window)
     texts = texts.join(copies, "doc_id")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Edges that one task joins at a time.
 EDGES = 500_000
+#: Tasks that the members of one group are dealt to when they are joined with its figures.
+SALTS = 16
 
 
 def folder(spark: SparkSession) -> str:
@@ -38,6 +40,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_group(members: DataFrame, groups: DataFrame, keys: list[str], member: str, how: str = "inner") -> DataFrame:
+    """members joined with the one row that groups has for their keys.
+
+    member is a column that differs within a group. It deals the members of one group to SALTS tasks, so
+    groups should hold few rows: leave out those of groups with one member and join with how="left".
+    """
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (members.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(SALTS)).cast("int"))
+            .join(salted, [*keys, "salt"], how).drop("salt"))
+
+
 def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over one partition's edges: an edge from each node to its smallest."""
     parent: dict[int, int] = {}

@@ -46,8 +46,9 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-@pytest.mark.parametrize("coalesce", ["true", "false"])     # false: equal suffixes lie in several tasks
-def test_repeats_match_brute_force(spark, docs, empty, coalesce, request):
+@pytest.mark.parametrize("coalesce,sample", [("true", 64), ("false", 2)])   # false: equal suffixes lie in several tasks
+def test_repeats_match_brute_force(spark, docs, empty, coalesce, sample, request, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE", sample)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     request.addfinalizer(lambda: spark.conf.unset(setting))
     spark.conf.set(setting, coalesce)
