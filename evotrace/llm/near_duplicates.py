@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from evotrace.llm import shared, signatures, words
 
 #: Documents, and shingles in all, that one task compares with each other; larger groups are cut into blocks.
-BLOCK, SHINGLES = 1000, 2_000_000
+BLOCK, SHINGLES = 1000, 500_000
 #: Documents of a large group that are compared with all others of it at first.
 GUIDES = 16
 
@@ -121,7 +121,8 @@ def _verified(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     """
     def link(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
-        hashes, counts = signatures.shingle_sets(table["text"].combine_chunks(), size)
+        sets = [signatures.shingle_sets(batch["text"], size) for batch in words.slices(table.to_batches())]
+        hashes, counts = (np.concatenate(x) for x in zip(*sets))
         return pa.table({"a": ids, "b": ids[linked(hashes, counts, percent)]})
 
     def compared(tasks: DataFrame) -> DataFrame:
