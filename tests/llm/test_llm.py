@@ -245,6 +245,25 @@ def test_near_vectors_lose_no_link_between_many_pivots(spark, width, monkeypatch
         zip(linked.sum(axis=1) - 1, reach.argmax(axis=1)))
 
 
+def test_near_vectors_compare_only_within_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 100)
+    compared = []
+    rand = np.random.default_rng(9)
+    unit = rand.normal(size=(2000, 64))
+    unit[1000:1300] = unit[:300] + rand.normal(size=(300, 64)) * 0.15
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    made = near_vectors.sketches(unit, 5, 0.2)
+    for cells in made.cells(unit).T:
+        compared.append((np.unique(cells, return_counts=True)[1] ** 2).sum())
+    assert sum(compared) < 2000 ** 2
+    frame = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(unit)], "vec_id long, embedding array<double>, label long")
+    linked = unit @ unit.T >= 0.98
+    assert linked.sum() > 2400
+    close = near_vectors.close_groups(frame.withColumnRenamed("vec_id", "node"), 0.2)
+    assert close.count() < 700      # scattered vectors are not searched at all
+    assert [r["n_links"] for r in near_vectors.near_vectors(frame).orderBy("vec_id").collect()] == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_pivots_divide_groups_but_not_scattered_vectors():
     rand = np.random.default_rng(6)
     unit = rand.normal(size=(2000, 64))
