@@ -1,10 +1,9 @@
-"""What the text classifiers share: labelled samples, optimisation and thresholds."""
+"""What the text classifiers share: the held-out rows, optimisation and thresholds."""
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -13,18 +12,6 @@ def remainder(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[pa.Array, np.ndarray]:
-    """Up to rows texts of each class, chosen by a hash of doc_id, and their labels.
-
-    The ids are chosen from the narrow label table, so only the chosen texts move.
-    """
-    usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
-    chosen = [usable.where(f"label = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
-    found = docs.select("doc_id", "text").where("text is not null").join(
-        F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return found["text"].combine_chunks(), found["label"].to_numpy().astype(np.float64)
-
-
 class Adam:
     """Adam steps for a list of arrays, which are changed in place."""
 
@@ -44,10 +31,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def threshold(values: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the best balanced accuracy, midway in the gap around it."""
+def threshold(values: np.ndarray, labels: np.ndarray, many: np.ndarray | None = None) -> float:
+    """The cut with the best balanced accuracy, midway in the gap around it; many is how often each pair occurs."""
     order = np.argsort(values, kind="stable")
-    values, labels = values[order], labels[order]
-    below = np.cumsum(1 - labels) / max(1, (1 - labels).sum()) - np.cumsum(labels) / max(1, labels.sum())
+    values, labels, many = values[order], labels[order], np.ones(len(values)) if many is None else many[order]
+    clean, marked = np.cumsum(many * (1 - labels)), np.cumsum(many * labels)
+    below = clean / max(1, clean[-1]) - marked / max(1, marked[-1])
     at = int(np.argmax(np.where(np.r_[np.diff(values) > 0, False], below, -1)))
     return float((values[at] + values[min(at + 1, len(values) - 1)]) / 2)

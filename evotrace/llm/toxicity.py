@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evotrace.llm import learning, words
+from evotrace.session import written
 
 BUCKETS, SIZE, WIDTHS, FILTERS = 2**17, 8, (1, 2, 3), 8
 #: Frequent words that tell the language of a text.
@@ -22,6 +23,8 @@ LANGUAGES = (
 )
 #: A text is toxic from this score on.
 CUT = 0.7
+#: Characters of text that one task trains on.
+PART = 2 ** 23
 
 
 class Model(NamedTuple):
@@ -70,35 +73,57 @@ def _pooled(model: Model, buckets: np.ndarray, first: np.ndarray) -> tuple[np.nd
     return np.concatenate(best, axis=1), places, padded
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, batch: int = 32) -> Model:
-    """Fit the network; every fifth text is kept back to set the cuts.
+class Texts(NamedTuple):
+    """Buckets of all words of some texts, where each text starts, and each text's language."""
+
+    buckets: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+
+    def of(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.buckets[self.first[i]: self.first[i + 1]], self.first[i: i + 2] - self.first[i]
+
+
+def read(texts: pa.Array) -> Texts:
+    made = [_buckets(part["text"]) for part in words.slices([pa.RecordBatch.from_arrays([texts], ["text"])])] or [_buckets(texts)]
+    return Texts(np.concatenate([m[0].astype(np.int32) for m in made]),
+                 np.r_[0, np.cumsum(np.concatenate([np.diff(m[1]) for m in made]))], np.concatenate([m[2] for m in made]))
+
+
+def count(texts: Texts, labels: np.ndarray) -> np.ndarray:
+    """Clean and toxic texts (rows) that hold each bucket; the last column counts all texts."""
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
+    for i, label in enumerate(labels):
+        counts[int(label), np.r_[np.unique(texts.of(i)[0]), BUCKETS]] += 1
+    return counts
+
+
+def begin(counts: np.ndarray) -> Model:
+    """The network before its first step.
 
     The first coordinate of the embeddings starts from how much more often a bucket's words
     stand in toxic texts, shrunk for rare words, so max pooling looks at telling words at once.
     """
     random = np.random.default_rng(7)
-    made = [_buckets(part["text"]) for part in words.slices([pa.RecordBatch.from_arrays([texts], ["text"])])] or [_buckets(texts)]
-    buckets = np.concatenate([m[0].astype(np.int32) for m in made])
-    language = np.concatenate([m[2] for m in made])
-    first = np.r_[0, np.cumsum(np.concatenate([np.diff(m[1]) for m in made]))]
-    del made
-    back = np.arange(len(labels)) % 5 == 0
-    fit = np.flatnonzero(~back)
-    counts = np.zeros((2, BUCKETS), np.int64)
-    for i in fit:
-        counts[int(labels[i]), np.unique(buckets[first[i]: first[i + 1]])] += 1
-    share = [c / max(1, (labels[fit] == k).sum()) for k, c in enumerate(counts)]
+    share = counts[:, :-1] / np.maximum(1, counts[:, -1:])
     table = random.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32)
-    smooth = 3 / max(1, len(fit) / 2)
+    smooth = 3 / max(1, counts[:, -1].sum() / 2)
     table[:, 0] = np.log((share[1] + smooth) / (share[0] + smooth))
     filters = [random.normal(0, 0.1, (width, SIZE, FILTERS)).astype(np.float32) for width in WIDTHS]
     for f in filters:
         f[:, 0] += 0.5 / len(f)
     out = np.r_[np.full(len(WIDTHS) * FILTERS, 0.1), -1].astype(np.float32)
-    model = Model(table, filters, out, np.zeros(len(LANGUAGES)))
+    return Model(table, filters, out, np.zeros(len(LANGUAGES)))
+
+
+def fit(model: Model, texts: Texts, labels: np.ndarray, epochs: int = 6, batch: int = 32) -> None:
+    """Improve the model, in place, on some labelled texts."""
+    random = np.random.default_rng(8)
+    table, filters, out, _ = model
+    buckets, first, _ = texts
     adam = learning.Adam([*filters, out], 0.01)
     for _ in range(epochs):
-        for part in np.array_split(random.permutation(fit), max(1, len(fit) // batch)):
+        for part in np.array_split(random.permutation(len(labels)), max(1, len(labels) // batch)):
             rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in part] or [np.zeros(0, np.int64)])
             begin = np.r_[0, np.cumsum(np.diff(first)[part])]
             top, places, padded = _pooled(model, buckets[rows], begin)
@@ -115,15 +140,35 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, batch: int = 32)
                     for column in range(2 if len(rows) else 0):
                         np.add.at(table, buckets[rows][at, column].reshape(-1), -step.reshape(-1, SIZE))
             adam.step([*slopes, np.r_[top.T @ error, error.sum()].astype(np.float32)])
-    values = np.concatenate([logits(model, buckets[first[i]: first[i + 1]], first[i: i + 2] - first[i])
-                             for i in range(len(labels))] or [np.zeros(0)])      # text by text, to save memory
-    every = learning.threshold(values[back], labels[back]) if len(set(labels[back])) == 2 else 0.0
+
+
+def values(model: Model, texts: Texts) -> np.ndarray:
+    """The logit of each text, text by text to save memory."""
+    return np.array([logits(model, *texts.of(i))[0] for i in range(len(texts.language))], float)
+
+
+def with_cuts(model: Model, found: np.ndarray, labels: np.ndarray, language: np.ndarray, many: np.ndarray) -> Model:
+    """The model with the best cut for each language.
+
+    many says how many texts share a logit (found), label and language.
+    """
+    every = learning.threshold(found, labels, many) if len(set(labels)) == 2 else 0.0
+    cuts = np.zeros(len(LANGUAGES))
     for k in range(len(LANGUAGES)):
-        own = back & (language == k)
-        many = min(labels[own].sum(), (1 - labels[own]).sum())
-        cut = learning.threshold(values[own], labels[own]) if many else every
-        model.cuts[k] = (many * cut + 10 * every) / (many + 10)     # few texts: close to the common cut
-    return model
+        own = language == k
+        fewer = min((many * labels)[own].sum(), (many * (1 - labels))[own].sum())
+        cut = learning.threshold(found[own], labels[own], many[own]) if fewer else every
+        cuts[k] = (fewer * cut + 10 * every) / (fewer + 10)     # few texts: close to the common cut
+    return model._replace(cuts=cuts)
+
+
+def train(texts: pa.Array, labels: np.ndarray) -> Model:
+    """A model from texts in memory; every fifth text is kept back to set the cuts."""
+    back = np.arange(len(labels)) % 5 == 0
+    made, kept = read(texts.filter(pa.array(~back))), read(texts.filter(pa.array(back)))
+    model = begin(count(made, labels[~back]))
+    fit(model, made, labels[~back])
+    return with_cuts(model, values(model, kept), labels[back], kept.language, np.ones(back.sum()))
 
 
 def logits(model: Model, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -160,12 +205,74 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def fitted(docs: DataFrame, labels: DataFrame, rows: int = 2000) -> Model:
-    """A model from up to rows labelled texts of each class, none of them held out.
+def _rows(model: Model) -> np.ndarray:
+    """All weights as rows of SIZE numbers, those of the buckets first."""
+    rest = np.concatenate([*(f.reshape(-1) for f in model.filters), model.out])
+    return np.vstack([model.table, np.pad(rest, (0, -len(rest) % SIZE)).reshape(-1, SIZE)])
 
-    Held out are the ids whose crc32 has the remainder 1 modulo 3.
+
+def _from_rows(rows: np.ndarray) -> Model:
+    rest, filters = rows[BUCKETS:].reshape(-1), []
+    for width in WIDTHS:
+        filters.append(rest[:width * SIZE * FILTERS].reshape(width, SIZE, FILTERS))
+        rest = rest[width * SIZE * FILTERS:]
+    return Model(rows[:BUCKETS], filters, rest[:len(WIDTHS) * FILTERS + 1], np.zeros(len(LANGUAGES)))
+
+
+def fitted(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from all labelled texts, none of them held out.
+
+    Held out are the ids whose crc32 has the remainder 1 modulo 3. Of the others, a fifth sets the cuts. The
+    rest are counted, then dealt to parts of about PART characters. Each part trains the same first model, and the mean
+    of the weights that the parts changed is the result. Only counts and weights reach the driver.
     """
-    return train(*learning.labelled_texts(docs, labels.where(learning.remainder(3) != 1), "toxic", rows))
+    # Read back from files, the labels have a known size: while they are few, texts needn't move to meet them.
+    known = written(labels.where((learning.remainder(3) != 1) & F.col("toxic").isin(0, 1))
+                    .select("doc_id", F.col("toxic").cast("int").alias("label")), "labels")
+    texts = written(docs.select("doc_id", "text").where((learning.remainder(3) != 1) & F.col("text").isNotNull()).join(known, "doc_id")
+                       .withColumn("back", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), "labelled-texts")
+    learned = texts.where("not back")
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, BUCKETS + 1), np.int64)
+        for batch in words.slices(batches):
+            total += count(read(batch["text"]), batch["label"].to_numpy())
+        some = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(t[some]) for t in total)], ["bucket", "clean", "toxic"])
+
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
+    found = (learned.select("text", "label").mapInArrow(counted, "bucket long, clean long, toxic long")
+             .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    counts[:, found["bucket"].to_numpy()] = [found["clean"].to_numpy(), found["toxic"].to_numpy()]
+    start = begin(counts)
+    columns = [f"w{k}" for k in range(SIZE)]
+
+    def improved(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        before = _rows(start)
+        model = _from_rows(before.copy())
+        fit(model, read(table["text"].combine_chunks()), table["label"].to_numpy().astype(float))
+        after = _rows(model)
+        changed = np.flatnonzero((after != before).any(axis=1))
+        return pa.table([pa.array(changed), *(pa.array(after[changed, k]) for k in range(SIZE))], ["row", *columns])
+
+    parts = (learned.agg(F.sum(F.length("text"))).first()[0] or 0) // PART + 1
+    mean = (learned.groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"))
+            .applyInArrow(improved, ", ".join(["row long", *(f"{c} float" for c in columns)]))
+            .groupBy("row").agg(*(F.avg(c).alias(c) for c in columns)).toArrow())
+    rows = _rows(start)
+    rows[mean["row"].to_numpy()] = np.stack([mean[c].to_numpy() for c in columns], axis=1)
+    model = _from_rows(rows)
+
+    def valued(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches):
+            made = read(batch["text"])
+            yield pa.RecordBatch.from_arrays([pa.array(values(model, made).round(2)), batch["label"], pa.array(made.language)],
+                                             ["value", "label", "language"])
+
+    kept = (texts.where("back").select("text", "label").mapInArrow(valued, "value double, label int, language long")
+            .groupBy("value", "label", "language").count().toArrow().sort_by([(c, "ascending") for c in ("value", "label", "language")]))
+    return with_cuts(model, *(kept[c].to_numpy() for c in ("value", "label", "language", "count")))
 
 
 def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,22 @@ def test_classifiers_never_see_held_out_labels(spark, marked, model, parts, rest
     assert len(right) > 80 and np.mean(right) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART", 60_000)
+    seen, begin = [], toxicity.begin
+    monkeypatch.setattr(toxicity, "begin", lambda counts: seen.append(counts) or begin(counts))
+    cuts, with_cuts = [], toxicity.with_cuts
+    monkeypatch.setattr(toxicity, "with_cuts", lambda *args: cuts.append(args[-1].sum()) or with_cuts(*args))
+    rand = random.Random(5)     # the texts are made up for this test
+    docs = [(i, " ".join(rand.choices(["calm", "warm", "kind", "mild"], k=8)) + (f" nasty{i % 5}" if i % 2 else "")) for i in range(9000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    model = toxicity.fitted(frame, spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id long, toxic int"))
+    open_ids = [i for i, _ in docs if zlib.crc32(str(i).encode()) % 3 != 1]
+    assert seen[0][:, -1].sum() + cuts[0] == len(open_ids) > 5000
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(frame, model).collect()}
+    assert np.mean([(scores[i] >= toxicity.CUT) == i % 2 for i, _ in docs]) > 0.99
+
+
 def test_quality_never_uses_bad_labels(spark, marked):
     docs, labels = marked
     schema = "doc_id long, quality int, toxic int"
