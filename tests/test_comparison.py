@@ -147,3 +147,13 @@ def test_readings_are_upserted_batch_after_batch(spark, tmp_path):
         metric_files.upsert_readings(spark.createDataFrame(rows[start:start + 100], LINE_SCHEMA), table, batch)
     found = changelog.read_current(spark, table, "path string, timestamp bigint, value double, line_no bigint").collect()
     assert {(r.path, r.timestamp): (r.value, r.line_no) for r in found} == want and len(found) == len(want)
+
+
+def test_upsert_deals_many_readings_to_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("evotrace.sources.tables.TASK_ROWS", 50)
+    path = "/data/evo/results/s/e/h/n/p/fitness"
+    rows = [(path, i, f"{1000 + i // 2},{i}") for i in range(1000)]
+    metric_files.upsert_readings(spark.createDataFrame(rows, LINE_SCHEMA), str(tmp_path / "t"), 0)
+    stored = changelog.read_current(spark, str(tmp_path / "t"), "path string, timestamp bigint, value double, line_no bigint")
+    assert sorted(r["value"] for r in stored.collect()) == list(range(1, 1000, 2))
+    assert len(stored.inputFiles()) > 10
