@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evotrace.llm import learning, words
-from evotrace.session import written
 
 BUCKETS, SIZE, WIDTHS, FILTERS = 2**17, 8, (1, 2, 3), 8
 #: Frequent words that tell the language of a text.
@@ -223,14 +223,19 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from all labelled texts, none of them held out.
 
     Held out are the ids whose crc32 has the remainder 1 modulo 3. Of the others, a fifth sets the cuts. The
-    rest are counted, then dealt to parts of about PART characters. Each part trains the same first model, and the mean
-    of the weights that the parts changed is the result. Only counts and weights reach the driver.
+    rest are counted, then trained on in parts of about PART characters. Each part trains the same first model, and the
+    mean of the weights that the parts changed is the result. Only counts and weights reach the driver.
+
+    Texts move once, to the task of their part, and meet their labels there. They stay on its disk until the model is done.
     """
-    # Read back from files, the labels have a known size: while they are few, texts needn't move to meet them.
-    known = written(labels.where((learning.remainder(3) != 1) & F.col("toxic").isin(0, 1))
-                    .select("doc_id", F.col("toxic").cast("int").alias("label")), "labels")
-    texts = written(docs.select("doc_id", "text").where((learning.remainder(3) != 1) & F.col("text").isNotNull()).join(known, "doc_id")
-                       .withColumn("back", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), "labelled-texts")
+    known = labels.where((learning.remainder(3) != 1) & F.col("toxic").isin(0, 1)).select(
+        "doc_id", F.col("toxic").cast("int").alias("label"))
+    usable = docs.select("doc_id", "text").where((learning.remainder(3) != 1) & F.col("text").isNotNull())
+    back = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    sizes = usable.where(~back).select("doc_id", F.length("text").alias("size")).join(known, "doc_id")
+    parts = (sizes.agg(F.sum("size")).first()[0] or 0) // PART + 1
+    texts = (usable.repartition(parts, "doc_id").join(known.repartition(parts, "doc_id"), "doc_id")
+             .withColumn("back", back).persist(StorageLevel.DISK_ONLY))
     learned = texts.where("not back")
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,18 +252,19 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     start = begin(counts)
     columns = [f"w{k}" for k in range(SIZE)]
 
-    def improved(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def improved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = list(batches)
+        if not own:
+            return
+        table = pa.Table.from_batches(own).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         before = _rows(start)
         model = _from_rows(before.copy())
         fit(model, read(table["text"].combine_chunks()), table["label"].to_numpy().astype(float))
         after = _rows(model)
         changed = np.flatnonzero((after != before).any(axis=1))
-        return pa.table([pa.array(changed), *(pa.array(after[changed, k]) for k in range(SIZE))], ["row", *columns])
+        yield pa.RecordBatch.from_arrays([pa.array(changed), *(pa.array(after[changed, k]) for k in range(SIZE))], ["row", *columns])
 
-    parts = (learned.agg(F.sum(F.length("text"))).first()[0] or 0) // PART + 1
-    mean = (learned.groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"))
-            .applyInArrow(improved, ", ".join(["row long", *(f"{c} float" for c in columns)]))
+    mean = (learned.select("doc_id", "text", "label").mapInArrow(improved, ", ".join(["row long", *(f"{c} float" for c in columns)]))
             .groupBy("row").agg(*(F.avg(c).alias(c) for c in columns)).toArrow())
     rows = _rows(start)
     rows[mean["row"].to_numpy()] = np.stack([mean[c].to_numpy() for c in columns], axis=1)
@@ -272,6 +278,7 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
 
     kept = (texts.where("back").select("text", "label").mapInArrow(valued, "value double, label int, language long")
             .groupBy("value", "label", "language").count().toArrow().sort_by([(c, "ascending") for c in ("value", "label", "language")]))
+    texts.unpersist()
     return with_cuts(model, *(kept[c].to_numpy() for c in ("value", "label", "language", "count")))
 
 

@@ -1,10 +1,12 @@
 """Held-out labels, digests of results and keys that clash. All texts, labels and credentials are made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -63,6 +65,14 @@ def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
     assert np.mean([(scores[i] >= toxicity.CUT) == i % 2 for i, _ in docs]) > 0.99
 
 
+def test_toxicity_leaves_no_copy_of_its_texts(spark, marked):
+    docs, labels = marked
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = sorted(os.listdir(folder))
+    toxicity.fitted(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert sorted(os.listdir(folder)) == before
+
+
 def test_quality_never_uses_bad_labels(spark, marked):
     docs, labels = marked
     schema = "doc_id long, quality int, toxic int"
