@@ -38,10 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 35 words or more that occur elsewhere too."""
-    rows = keyed(docs)
-    changed = repeats.remove_repeats(_by_key(rows)).where("n_removed > 0").select(
-        F.col("doc_id").alias("row_key"), F.col("text").alias("rest"))
-    return _with_text(docs, rows.join(changed, "row_key", "left").dropDuplicates(["row_key"]), F.coalesce("rest", "text"))
+    return _with_text(docs, repeats.without_repeats(keyed(docs), "row_key"), F.col("text"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

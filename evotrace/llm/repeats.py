@@ -136,6 +136,41 @@ def _deep_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows_of(row, pa.array([[row[k][0].as_py() for k in range(PARTS)]], edges))
 
 
+def _found(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """For each doc_id, how many texts equal its own (copies); where repeated windows start (places).
+
+    Of texts with exact copies only the first is searched, so the others have no places.
+    """
+    hashed = (docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+              .select("doc_id", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("text"))
+              .groupBy("doc_id").agg(F.max("text").alias("text")).select("doc_id", "text.*"))
+    copies = hashed.groupBy("a", "b").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies")).where("copies > 1")
+    copies = shared.cut(shared.with_group(hashed, copies, ["a", "b"], "doc_id", "left").select(
+        "doc_id", F.coalesce("copies", F.lit(1)).alias("copies"), (F.col("doc_id") == F.coalesce("head", "doc_id")).alias("first")))
+    places = repeated_windows(words.one_per_id(docs).join(copies.where("first").select("doc_id"), "doc_id"), window)
+    return copies, places
+
+
+def _rests(batch: pa.RecordBatch, window: int) -> list[tuple[int, int, list[list[int]], str]]:
+    """Words, removed words, cut passages and kept words of each text, from its copies and places."""
+    found = words.split(batch["text"])
+    opened = np.zeros(len(found.hash) + 1, np.int64)
+    every = np.repeat(batch["copies"].to_numpy() > 1, found.counts) & (found.left() >= window)
+    listed = batch["places"].fill_null([])
+    at = (np.repeat(found.first[:-1], pc.list_value_length(listed).to_numpy())
+          + listed.flatten().to_numpy())
+    starts = np.union1d(at, np.flatnonzero(every)).astype(np.int64)
+    np.add.at(opened, starts, 1)
+    np.add.at(opened, starts + window, -1)
+    gone = np.cumsum(opened[:-1]) > 0
+    rows = []
+    for a, b in zip(found.first, found.first[1:]):
+        cut = np.flatnonzero(np.diff(np.r_[False, gone[a:b], False]))
+        kept = [found.data[s:e].tobytes() for s, e in zip(found.start[a:b][~gone[a:b]], found.end[a:b][~gone[a:b]])]
+        rows.append((b - a, int(gone[a:b].sum()), cut.reshape(-1, 2).tolist(), b" ".join(kept).decode()))
+    return rows
+
+
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Cut every passage of at least window words that also occurs elsewhere.
 
@@ -145,42 +180,41 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     text are looked at once. Null, empty and short texts lose nothing. Repeated and null
     doc_ids: see words.one_per_id. Only doc_id and text are read, so other columns can't clash.
     """
-    hashed = (docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .select("doc_id", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("text"))
-              .groupBy("doc_id").agg(F.max("text").alias("text")).select("doc_id", "text.*"))
-    copies = hashed.groupBy("a", "b").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies")).where("copies > 1")
-    copies = shared.cut(shared.with_group(hashed, copies, ["a", "b"], "doc_id", "left").select(
-        "doc_id", F.coalesce("copies", F.lit(1)).alias("copies"), (F.col("doc_id") == F.coalesce("head", "doc_id")).alias("first")))
-    texts = words.one_per_id(docs)
-    places = repeated_windows(texts.join(copies.where("first").select("doc_id"), "doc_id"), window)
-    texts = texts.join(copies, "doc_id")
+    copies, places = _found(docs, window)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            found = words.split(batch["text"])
-            opened = np.zeros(len(found.hash) + 1, np.int64)
-            every = np.repeat(batch["copies"].to_numpy() > 1, found.counts) & (found.left() >= window)
-            listed = batch["places"].fill_null([])
-            at = (np.repeat(found.first[:-1], pc.list_value_length(listed).to_numpy())
-                  + listed.flatten().to_numpy())
-            starts = np.union1d(at, np.flatnonzero(every)).astype(np.int64)
-            np.add.at(opened, starts, 1)
-            np.add.at(opened, starts + window, -1)
-            gone = np.cumsum(opened[:-1]) > 0
-            rows = []
-            for a, b in zip(found.first, found.first[1:]):
-                cut = np.flatnonzero(np.diff(np.r_[False, gone[a:b], False]))
-                kept = [found.data[s:e].tobytes() for s, e in zip(found.start[a:b][~gone[a:b]], found.end[a:b][~gone[a:b]])]
-                rows.append((b - a, int(gone[a:b].sum()), cut.reshape(-1, 2).tolist(), b" ".join(kept).decode()))
+            rows = _rests(batch, window)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                     (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.string())))],
                 ["doc_id", "n_words", "n_removed", "spans", "text"])
 
-    return texts.join(places, "doc_id", "left").mapInArrow(
+    return words.one_per_id(docs).join(copies, "doc_id").join(places, "doc_id", "left").mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, spans array<array<long>>, text string")
 
 
+def without_repeats(docs: DataFrame, key: str, window: int = 35) -> DataFrame:
+    """docs with all their columns, without the passages that remove_repeats cuts.
+
+    key names a column of integers, none null, that only equal rows share; one of them is returned. Texts that lose
+    nothing stay as they are, white space included. The other columns travel with the text, so it moves
+    once and needs no join afterwards.
+    """
+    copies, places = _found(docs.select(F.col(key).alias("doc_id"), "text"), window)
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    rows = docs.select(F.col(key).alias("doc_id"), "text", rest)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches):
+            changed = pa.array([text if removed else None for _, removed, _, text in _rests(batch, window)], pa.string())
+            yield pa.RecordBatch.from_arrays([pc.coalesce(changed, batch["text"]), batch["rest"]], ["text", "rest"])
+
+    return (rows.join(copies, "doc_id").join(places, "doc_id", "left").dropDuplicates(["doc_id"])
+            .mapInArrow(keep, rows.select("text", "rest").schema)
+            .select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns)))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -326,3 +326,15 @@ def test_toxicity_does_not_depend_on_the_neighbours():
     together = toxicity._scores(model, pa.array(["kind words", "vile things", "", "kind words"]))
     alone = [toxicity._scores(model, pa.array([t]))[0] for t in ("kind words", "vile things", "", "kind words")]
     assert np.allclose(together, alone) and together[0] < together[1]
+
+
+def test_cut_texts_are_not_moved_again(spark):
+    # The texts are made up for this test.
+    passage = " ".join(f"w{k}" for k in range(40))
+    rows = [(1, f"a  {passage}", "en", "web", 0), (2, f"b {passage}  c", "en", "web", 0), (3, "two  spaces", None, "web", 0), (4, None, "en", "web", 0)]
+    docs = spark.createDataFrame([*rows, rows[2]], "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert sorted(map(tuple, cut.collect())) == [
+        (1, "a", "en", "web", 1), (2, "b c", "en", "web", 3), (3, "two  spaces", None, "web", 11), (4, None, "en", "web", None)]
+    after_cutting = cut._jdf.queryExecution().sparkPlan().toString().split("MapInArrow")[0]
+    assert "Join" not in after_cutting and "Aggregate" not in after_cutting
