@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from evotrace.operators import scans
-from evotrace.plans import activity, comparison, folders, metric_files, sql_functions
+from evotrace.plans import activity, comparison, experiments, folders, metric_files, sql_functions
 from evotrace.streaming import changelog
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -157,3 +157,23 @@ def test_upsert_deals_many_readings_to_many_tasks(spark, tmp_path, monkeypatch):
     stored = changelog.read_current(spark, str(tmp_path / "t"), "path string, timestamp bigint, value double, line_no bigint")
     assert sorted(r["value"] for r in stored.collect()) == list(range(1, 1000, 2))
     assert len(stored.inputFiles()) > 10
+
+
+def test_summary_combines_entries_without_sorting_them(spark, tables):
+    rand = random.Random(9)
+    files, seen = {}, []
+    for node, origin in (("n0", "<0.1.0>"), ("n0", "<0.2.0>"), ("n1", "<0.1.0>")):
+        for _ in range(150):
+            tick, best = rand.randint(3, 90), rand.choice([None, -rand.randint(1, 99)])
+            seen.append((tick, best))
+            payload = "{total_energy,1}" if best is None else f"{{best_fitness,{best}}}"
+            files.setdefault(f"1/run/{node}/console.log", []).append(entry(tick, tick, payload, origin))
+    folder = tables(files)
+    lines = spark.read.parquet(f"{folder}/console_lines.parquet")
+    lines.union(lines.limit(100)).write.parquet(f"{folder}/twice/console_lines.parquet")
+    summary = experiments.experiment_summary(spark, f"{folder}/twice")
+    last = max(t for t, _ in seen)
+    final = max((b for t, b in seen if t == last and b is not None), default=None)
+    assert list(map(tuple, summary.collect())) == [("1", "run", 2, 3, 450, min(t for t, _ in seen), last, len({t for t, _ in seen}),
+                                                    final, max(b for _, b in seen if b is not None))]
+    assert "SortAggregate" not in summary._jdf.queryExecution().sparkPlan().toString()
