Population metric maps: gather timelines in small tasks

Symptom: population_metric_maps spilled to disk, since each task sorted all entries of a file split and then all of their points.
Evidence: On 6.0 million lines, two runs spilled 902 and 785 MB, with up to 352 MB of execution memory in a task; most of it went when points were gathered into lists.
Fix: Lines are first dealt in runs of 8192 lines of a file to tasks of about 50,000 lines, so copies are removed and long pieces of few timelines gathered there. A cheap count of the lines sets the number of tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 556 -> 556 s, shuffle 1.52 -> 1.27 GB, spill 0.13 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 268 -> 38 MB; at 6 GB of input CPU 2581 -> 2158 s, shuffle 9.61 -> 7.67 GB, spill 5.09 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 538 -> 549 s, shuffle 1.52 -> 1.27 GB, spill 0.13 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -23,10 +23,10 @@ MONITOR_ROOT = "/data/evo/monitor"
 POINT_COLUMNS = ["path", "line_no", "population", "metric", "epoch", "value"]
 
 
-def monitor_entries(lines: DataFrame, distinct: bool = True) -> DataFrame:
-    """Population entries: path, line_no, population, epoch, counters.
+def monitor_entries(lines: DataFrame, distinct: bool = True, keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """Population entries: the keys of their line, population, epoch, counters.
 
-    With ``distinct`` copies of a line are removed (the last step, after parsing).
+    With ``distinct`` copies of a line, equal in ``keys``, are removed (the last step, after parsing).
     """
     m = P.POPULATION_LINE
     line = F.col("line")
@@ -35,14 +35,14 @@ def monitor_entries(lines: DataFrame, distinct: bool = True) -> DataFrame:
              + F.regexp_extract(line, m, 3).cast("bigint"))
     bag, _ = C.pair_bag(F.regexp_extract(line, m, 5), P.COUNTER_PAIR)
     out = lines.where(line.rlike(m)).select(
-        "path", "line_no", F.regexp_extract(line, m, 4).alias("population"),
+        *keys, F.regexp_extract(line, m, 4).alias("population"),
         epoch.alias("epoch"), bag.alias("counters"))
-    return distinct_lines(out) if distinct else out
+    return distinct_lines(out, keys) if distinct else out
 
 
-def points(lines: DataFrame, distinct: bool = True) -> DataFrame:
+def points(lines: DataFrame, distinct: bool = True, keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """One row per entry and counter name: path, line_no, population, metric, epoch, value."""
-    e = monitor_entries(lines, distinct)
+    e = monitor_entries(lines, distinct, keys)
     return e.select("path", "line_no", "population", "epoch",
                     F.explode("counters").alias("metric", "value")).select(*POINT_COLUMNS)
 

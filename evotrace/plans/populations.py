@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from evotrace.operators import points as PT
 from evotrace.operators import scans
 from evotrace.session import work_dir, written
-from evotrace.sources.tables import POPULATION_LINES, read_lines
+from evotrace.sources.tables import POPULATION_LINES, RUN_KEYS, in_runs, read_lines
 
 WRAP_DROP = 43200
 COUNTERS = ("reproduction", "fight", "death", "migration", "received_agents", "node_migration")
 
 
-def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PT.points(read_lines(spark, tables_dir, POPULATION_LINES))
+def _points(spark: SparkSession, tables_dir: str, gathered: bool = False) -> DataFrame:
+    """All points; for jobs that gather them into arrays, in small tasks of neighbouring lines."""
+    lines = read_lines(spark, tables_dir, POPULATION_LINES)
+    return PT.points(in_runs(lines), keys=RUN_KEYS) if gathered else PT.points(lines)
 
 
 def _sum_of(metric: str) -> Column:
@@ -64,7 +66,7 @@ def energy_points(lines: DataFrame, metrics: tuple[str, ...] = ("total_energy",)
 
 def population_metric_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per population with the timelines of all its counters."""
-    return written(metric_maps(timelines(_points(spark, tables_dir))), "population-metric-maps")
+    return written(metric_maps(timelines(_points(spark, tables_dir, gathered=True))), "population-metric-maps")
 
 
 def population_energy_export(spark: SparkSession, tables_dir: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CONSOLE_LINES = "console_lines"
 METRIC_LINES = "metric_lines"
@@ -22,6 +23,12 @@ LINE_SCHEMA = "path string, line_no bigint, line string"
 #: Rows that one task aggregates when nearly every row has a key of its own.
 TASK_ROWS = 250_000
 
+#: Lines that one task takes when each becomes several rows that are gathered into arrays.
+TASK_LINES = 50_000
+
+#: Keys of a line among those of ``in_runs``.
+RUN_KEYS = ("path", "run", "line_no")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a line table inside a tables folder (``<dir>/<name>.parquet``)."""
@@ -50,3 +57,13 @@ def in_small_tasks(df: DataFrame, *keys: str) -> DataFrame:
     rows would keep a whole split in memory before its shuffle; on rows dealt this way it needs no other one.
     """
     return df.repartition(df.count() // TASK_ROWS + 1, *keys)
+
+
+def in_runs(lines: DataFrame) -> DataFrame:
+    """Lines with their ``run``, 8192 lines of a file, dealt by it to tasks of about TASK_LINES lines.
+
+    For jobs that gather what lines hold into arrays. A task has few arrays and long pieces of them, and keeps
+    little in memory; a long file goes to many tasks. Copies of a line meet and are removed by ``RUN_KEYS``.
+    """
+    runs = lines.withColumn("run", F.shiftright("line_no", 13))
+    return runs.repartition(lines.count() // TASK_LINES + 1, "path", "run")

@@ -3,12 +3,13 @@
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 
 from evotrace.operators import scans
-from evotrace.plans import activity, comparison, experiments, folders, metric_files, sql_functions
+from evotrace.plans import activity, comparison, experiments, folders, metric_files, populations, sql_functions
 from evotrace.streaming import changelog
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -177,3 +178,20 @@ def test_summary_combines_entries_without_sorting_them(spark, tables):
     assert list(map(tuple, summary.collect())) == [("1", "run", 2, 3, 450, min(t for t, _ in seen), last, len({t for t, _ in seen}),
                                                     final, max(b for _, b in seen if b is not None))]
     assert "SortAggregate" not in summary._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_metric_maps_are_gathered_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("evotrace.sources.tables.TASK_LINES", 4000)
+    monkeypatch.setattr(populations, "written", lambda df, name: df)
+    path = "/data/evo/monitor/1/mon/n0/console.log"
+    rows = [(path, k, f"2026-03-01 00:{k // 600:02}:00.000 [info] <0.{k % 3}.0> [{{fight,{k}}},{{death,{k % 7}}},{{x,-1}}]")
+            for k in range(20_000)]
+    rows += [*rows[::40], (path, 20_000, "2026-03-01 00:00:00.000 [info] <0.9.0> []"), (path, 20_001, "no entry")]
+    random.Random(3).shuffle(rows)
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{tmp_path}/population_lines.parquet")
+    maps = populations.population_metric_maps(spark, str(tmp_path))
+    found = {(r.path, r.population): {k: (v.xs, v.ys) for k, v in r.metrics.items()} for r in maps.collect()}
+    lines = {str(p): range(p, 20_000, 3) for p in range(3)}
+    assert found == {(path, p): {"fight": ([k // 600 * 60 for k in ks], list(ks)),
+                                 "death": ([k // 600 * 60 for k in ks], [k % 7 for k in ks])} for p, ks in lines.items()}
+    assert re.search(r"hashpartitioning\(path#\d+, run#\d+L?, 6\)", maps._jdf.queryExecution().sparkPlan().toString())
