Metric name catalogue: count entries without sorting all pairs

Symptom: metric_name_catalog spilled to disk, since it removed copies by sorting every pair of metric and value, with its texts, both before and after a shuffle.
Evidence: On 5.8 million lines it shuffled 27.4 million pairs (510 MB), spilled 637 MB and held up to 739 MB of execution memory in a task.
Fix: Pairs are combined at once by blocks of 64 lines of a file, where bits mark the lines that hold a metric. Copies set the same bit, and plain numbers are aggregated by hashing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 968 s, shuffle 2.46 -> 0.14 GB, spill 0.87 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 98 -> 78 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 7860 -> 5054 s, shuffle 15.12 -> 0.85 GB, spill 7.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 147 -> 112 s, peak JVM execution memory of a task 1711 -> 370 MB; with hot keys, at 1 GB of input CPU 1452 -> 952 s, shuffle 2.46 -> 0.14 GB, spill 0.87 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 97 -> 77 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -333,15 +333,21 @@ def series_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_name_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metric names seen in payloads per series: entries, experiments, value range."""
+    """Metric names seen in payloads per series: entries, experiments, value range.
+
+    Entries are combined at once by blocks of 64 lines of a file. Bits mark the lines that hold a metric, so copies
+    count once, and only numbers are aggregated, which Spark does by hashing instead of sorting all pairs.
+    """
     e = E.parsed(_lines(spark, tables_dir)).where(~F.col("bad_number"))
     pairs = e.select("path", "line_no", "series", "experiment",
                      F.explode("metrics").alias("metric", "value"))
-    pairs = pairs.dropDuplicates(["path", "line_no", "metric"])
-    return pairs.groupBy("series", "metric").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct("experiment").alias("experiments"),
+    blocks = pairs.groupBy("path", "series", "experiment", "metric", F.shiftright("line_no", 6).alias("lines_from")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(line_no & 63))")).alias("lines"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    return blocks.groupBy("series", "metric").agg(
+        F.sum(F.bit_count("lines")).alias("entries"),
+        F.count_distinct("experiment").alias("experiments"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
 
 
 def node_clock_drift(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -195,3 +195,17 @@ def test_metric_maps_are_gathered_in_small_tasks(spark, tmp_path, monkeypatch):
     assert found == {(path, p): {"fight": ([k // 600 * 60 for k in ks], list(ks)),
                                  "death": ([k // 600 * 60 for k in ks], [k % 7 for k in ks])} for p, ks in lines.items()}
     assert re.search(r"hashpartitioning\(path#\d+, run#\d+L?, 6\)", maps._jdf.queryExecution().sparkPlan().toString())
+
+
+def test_metric_names_are_counted_without_sorting_pairs(spark, tables):
+    files = {f"1/{run}/n{node}/console.log": [
+        entry(k % 60, k, f"{{best_fitness,-{k}}},{{x,{k}}},{{x,{k + node}}}" if k % 2 else "{X,.5}") for k in range(200)]
+        for run, node in (("a", 0), ("a", 1), ("b", 0))}
+    files["2/a/n0/console.log"] = [entry(0, 1, "{x,1}"), entry(0, 2, "{x,1-2},{y,3}"), entry(0, 3, "none"), "no entry"]
+    folder = tables(files)
+    lines = spark.read.parquet(f"{folder}/console_lines.parquet")
+    lines.union(lines.limit(150)).write.parquet(f"{folder}/twice/console_lines.parquet")
+    found = experiments.metric_name_catalog(spark, f"{folder}/twice")
+    assert sorted(map(tuple, found.collect())) == [
+        ("1", "X", 300, 2, 0.5, 0.5), ("1", "best_fitness", 300, 2, -199.0, -1.0), ("1", "x", 300, 2, 1.0, 200.0), ("2", "x", 1, 1, 1.0, 1.0)]
+    assert "SortAggregate" not in found._jdf.queryExecution().sparkPlan().toString()
