Rejected entries: leave good ones out before they are parsed and numbered

Symptom: log_folder_chart sent the text of every measurement entry through the join with line numbers and parsed it there, to report the few that it rejects.
Evidence: On 3.0 million lines of raw logs, 2.2 million entries (152 MB) were shuffled into that join, and 71,000 of them were rejected.
Fix: Two tests of the whole line, made while the files are read, show that an entry is fine. Only the others are joined and parsed; the reason is found as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3047 -> 2174 s, shuffle 5.48 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 15.44 -> 15.44 GB, longest task 51 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 15439 -> 11837 s, shuffle 33.79 -> 24.89 GB, spill 9.61 -> 9.54 GB, read 92.75 -> 92.75 GB, longest task 102 -> 77 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2830 -> 2417 s, shuffle 5.48 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 15.44 -> 15.44 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -7,10 +7,11 @@
 # Measurement entry: date, time, [level], origin, <MEASUREMENT-n>, <STEP-m>, [payload]
 # with the payload running to the line's last ']' and any text allowed after it.
 # Groups: 1 date, 2 time, 3 level, 4 origin, 5 tick, 6 step, 7 payload.
-MEASUREMENT_LINE = (
+MEASUREMENT_HEAD = (
     r"(?s)^(\S+)\s+(\S+)\s+\[([^\]\s]*)\]\s+(\S+)\s+"
-    r"<MEASUREMENT-(\d+)>\s+<STEP-(\d+)>\s+\[(.+)\]"
+    r"<MEASUREMENT-(\d+)>\s+<STEP-(\d+)>\s+"
 )
+MEASUREMENT_LINE = MEASUREMENT_HEAD + r"\[(.+)\]"
 
 # Population monitor entry: date, time with milliseconds, [level], <a.b.c>, [payload];
 # the payload directly follows the process id and may be empty.
@@ -38,6 +39,11 @@ def pair_value(name: str, number: str = "[-.0-9]+") -> str:
     return r"\{" + quote(name) + "," + "(" + number + r")\}"
 
 
+def entry_with(name: str) -> str:
+    """Pattern of a measurement entry whose payload holds a pair of that name."""
+    return MEASUREMENT_HEAD + r"\[.*?" + pair_value(name) + r".*\]"
+
+
 def quote(text: str) -> str:
     """``text`` as a regex matching itself literally."""
     return "".join(ch if (ch.isalnum() or ch == "_") else "\\" + ch for ch in text)

@@ -133,12 +133,16 @@ def reject_reasons(lines: DataFrame, root: str = LOG_ROOT, layout: str = ANY_DEP
 
     ``bad_number`` when any pair holds a number that is not a valid decimal,
     otherwise ``missing_<required>`` when no pair carries that name. The reason
-    is computed before deduplication, so only rejected lines are shuffled.
+    is computed before deduplication, so only rejected lines are shuffled. Most
+    entries are fine: the whole line shows it, and they are left out before they
+    are parsed or, in raw files, joined with their line numbers.
     """
+    line = F.col("line")
+    suspect = ~line.rlike(P.entry_with(required)) | line.rlike(P.BAD_METRIC_PAIR)
     reason = (F.when(F.col("bad_number"), F.lit("bad_number"))
               .when(metric(required).isNull(),
                     F.lit("missing_" + required)))
-    out = (parsed(lines, root, layout)
+    out = (parsed(lines.where(suspect), root, layout)
            .select("path", "line_no", reason.alias("reason"), "line")
            .where(F.col("reason").isNotNull()))
     return distinct_lines(out)

@@ -8,8 +8,9 @@ import re
 import numpy as np
 import pytest
 
-from evotrace.operators import scans
+from evotrace.operators import entries, scans
 from evotrace.plans import activity, comparison, experiments, folders, metric_files, populations, sql_functions
+from evotrace.sources.files import read_log_tree
 from evotrace.streaming import changelog
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -209,3 +210,19 @@ def test_metric_names_are_counted_without_sorting_pairs(spark, tables):
     assert sorted(map(tuple, found.collect())) == [
         ("1", "X", 300, 2, 0.5, 0.5), ("1", "best_fitness", 300, 2, -199.0, -1.0), ("1", "x", 300, 2, 1.0, 200.0), ("2", "x", 1, 1, 1.0, 1.0)]
     assert "SortAggregate" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_only_rejected_lines_of_raw_files_are_joined_with_their_numbers(spark, tmp_path):
+    good, bad, missing = None, "bad_number", "missing_best_fitness"
+    payloads = [("{best_fitness,-1.5},{x,2}", good), ("{x,2},{best_fitness,.5}] more [{y,1}", good), ("{x,1}] [{best_fitness,3}", good),
+                ("{best_fitness,1},{x,1-2}", bad), ("{best_fitness,1},{best_fitness,-}", bad), ("{x,1.2.3}", bad),
+                ("{x,1}", missing), ("{best_fitness,high}", missing), ("{Best_fitness,1}", missing), ("{my_best_fitness,1}", missing)]
+    lines = [(entry(0, 1, payload), reason) for payload, reason in payloads]
+    lines += [(entry(0, 1, "{x,1}") + " {best_fitness,1}", missing), (entry(0, 1, "{best_fitness,1}") + " {x,1-2}", good),
+              (entry(0, 1, "{x,1}", "{best_fitness,1}"), missing), ("no entry {x,1-2}", good), ("", good)]
+    os.makedirs(tmp_path / "1/run/n0")
+    (tmp_path / "1/run/n0/console.log").write_text("".join(line + "\n" for line, _ in lines))
+    rejects = entries.reject_reasons(read_log_tree(spark, str(tmp_path)), root=str(tmp_path))
+    assert sorted((r.line_no, r.reason, r.line) for r in rejects.collect()) == [
+        (k, reason, line) for k, (line, reason) in enumerate(lines) if reason]
+    assert "best_fitness" in rejects._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftOuter")[2]
